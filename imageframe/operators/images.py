@@ -57,7 +57,7 @@ def map_images(
     Returning ``None`` from ``fn`` drops the row.
     """
     keep = list(keep)
-    args = [a for a in args if a not in keep]
+    args = list(args)
     out_struct = StructType([df.schema[c] for c in keep] + list(outputs))
     arrow_schema = to_arrow_schema(out_struct)
     out_types = [arrow_schema.field(f.name).type for f in outputs]
