@@ -98,6 +98,15 @@ def map_images(
     return df.select(*inputs).mapInArrow(run, out_struct)
 
 
+def _content_key(keep) -> str | None:
+    """The column that identifies a row's bytes, when there is one.
+
+    Listing rows sharing a ``file_id`` are identical copies, so their
+    results can be reused; other keys (an archive id) do not identify bytes.
+    """
+    return "file_id" if "file_id" in keep else None
+
+
 def _hashable(value):
     return tuple(value) if isinstance(value, list) else value
 
@@ -130,8 +139,7 @@ def decode_summary(df: DataFrame, keep: Sequence[str] = ("file_id",), content: s
     Bytes that are not a complete image give ``ok = false`` and nulls.  Sums
     are taken after making the image RGB (grey replicated, alpha dropped).
     """
-    key = keep[0] if keep else None
-    return map_images(df, _decode_summary, DECODE_FIELDS, content=content, keep=keep, cache_key=key)
+    return map_images(df, _decode_summary, DECODE_FIELDS, content=content, keep=keep, cache_key=_content_key(keep))
 
 
 def decodable_rows(df: DataFrame, content: str = "content") -> DataFrame:
@@ -159,8 +167,7 @@ def features_of(
             return None
         return fn(to_rgb(pixels), row_args)
 
-    key = keep[0] if keep else None
-    return map_images(df, apply, outputs, content=content, keep=keep, args=args, cache_key=key)
+    return map_images(df, apply, outputs, content=content, keep=keep, args=args, cache_key=_content_key(keep))
 
 
 # Common output field helpers.
