@@ -212,19 +212,21 @@ def archive_models(spark: SparkSession, data_dir: str, cnn_version: int = 2, tin
 
 
 def classified_members(
-    spark: SparkSession, data_dir: str, partitions: int = 8, batch_size: int = BATCH_SIZE, loaded: Observation | None = None
+    spark: SparkSession, data_dir: str, partitions: int = 8, batch_size: int = BATCH_SIZE, loaded: Observation | None = None,
+    models: list | None = None,
 ) -> DataFrame:
     """Decodable members of tar-suffixed readable archives with a class per model (lazy plan)."""
+    models = models or archive_models(spark, data_dir)
     m = members(spark, data_dir, suffix_only=True)
     if loaded is not None:
         m = m.observe(loaded, F.count(F.lit(1)).alias("images_loaded"))
     m = rebalance(m, partitions)
     scored = score_images(
-        m, archive_models(spark, data_dir), keep=("archive_id", "member_index", "member_name"),
-        batch_size=batch_size, with_logits=False,
+        m, models, keep=("archive_id", "member_index", "member_name"), batch_size=batch_size, with_logits=False,
     )
     return scored.select(
-        "archive_id", "member_index", "member_name", "cnn_pred", "tint_pred", F.spark_partition_id().alias("shard")
+        "archive_id", "member_index", "member_name", *[f"{s.name}_pred" for s in models],
+        F.spark_partition_id().alias("shard"),
     )
 
 
@@ -263,6 +265,7 @@ def run_archive_job(
     partitions: int = 8,
     batch_size: int = BATCH_SIZE,
     record_table: str | None = None,
+    models: list | None = None,
 ) -> RunRecord:
     """The full archive job: classify, time a complete write, count, log ten sample lines, store the record.
 
@@ -272,7 +275,7 @@ def run_archive_job(
     """
     target = output or fresh_path(spark, "archive-predictions")
     loaded = Observation("archive_loaded")
-    plan = classified_members(spark, data_dir, partitions, batch_size, loaded)
+    plan = classified_members(spark, data_dir, partitions, batch_size, loaded, models)
     start = time.perf_counter()
     plan.write.mode("overwrite").parquet(target)
     seconds = time.perf_counter() - start
@@ -280,7 +283,9 @@ def run_archive_job(
     per_shard = written.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()
     scored = sum(r["n"] for r in per_shard)
     batches = sum(math.ceil(r["n"] / batch_size) for r in per_shard)
-    lines = [r["line"] for r in prediction_lines(written.orderBy("archive_id", "member_index").limit(10)).collect()]
+    lines = []
+    if {"cnn_pred", "tint_pred"} <= set(written.columns):
+        lines = [r["line"] for r in prediction_lines(written.orderBy("archive_id", "member_index").limit(10)).collect()]
     for line in lines:
         log.info(line)
     record = RunRecord(
@@ -333,3 +338,24 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_scoring_run(spark: SparkSession, data_dir: str, partitions: int = 4, batch_size: int = BATCH_SIZE) -> DataFrame:
     """One timed run of the two-model archive scoring, as a run record."""
     return record_frame(spark, run_archive_job(spark, data_dir, partitions=partitions, batch_size=batch_size))
+
+
+def full_size_models(seed: int = 7, side: int = 224) -> list:
+    """The original job's pair at full size with seeded weights: the small CNN and a ResNet-50.
+
+    The CNN takes the ``archive_cnn`` recipe and ResNet-50 the normalised
+    ``archive_resnet`` recipe, both at 224 x 224.  Seeded weights are enough
+    to time the work; they say nothing about accuracy.
+    """
+    from imageframe.functions import nets
+
+    return [
+        ModelSpec("cnn", "cnn", nets.cnn_init(seed, side), "archive_cnn", side),
+        ModelSpec("resnet", "resnet", nets.resnet_init(seed), "archive_resnet", side),
+    ]
+
+
+def full_size_scoring_run(spark: SparkSession, data_dir: str, partitions: int = 4, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Time the archive job with the full-size CNN and ResNet-50 over every decodable member."""
+    return record_frame(spark, run_archive_job(spark, data_dir, partitions=partitions, batch_size=batch_size,
+                                               models=full_size_models()))
