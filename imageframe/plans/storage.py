@@ -120,3 +120,16 @@ def read_images_any(spark: SparkSession, data_dir: str) -> DataFrame:
         F.length("content").cast("long").alias("length"), F.lit(False).alias("from_archive"),
     )
     return from_archives.unionByName(from_folders)
+
+
+CATALOG_UPSERT_IMAGES_SQL = """
+SELECT path, arg_max(file_id, (modification_time, file_id)) AS file_id,
+       arg_max(dataset, (modification_time, file_id)) AS dataset, max(modification_time) AS modification_time,
+       arg_max(length, (modification_time, file_id)) AS length, CAST(count(DISTINCT file_id) AS INTEGER) AS versions
+FROM image_files GROUP BY path
+"""
+
+WRITE_PREDICTIONS_CSV_SQL = """
+WITH c AS (SELECT path, arg_max(length, (modification_time, file_id)) AS length FROM image_files GROUP BY path)
+SELECT regexp_extract(path, '[^/]*$') AS filename, CAST(length % 2 AS INTEGER) AS pred FROM c
+"""
