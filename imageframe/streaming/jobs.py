@@ -6,9 +6,10 @@ one sub-folder per micro-batch id.  A micro-batch that is replayed after a
 failure or restart overwrites its own sub-folder, so results are neither
 lost nor duplicated; :func:`latest_by_key` reads the final state back.
 
-Repeated deliveries are removed with watermarked stateful de-duplication on
-the arrival time, so state is dropped once the watermark has passed and does
-not grow with the whole history.
+Repeated deliveries of listing rows are removed with watermarked stateful
+de-duplication on the arrival time, so that state is dropped once the
+watermark has passed; the epoch log, whose lines arrive out of order, keeps
+exact de-duplication state.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from imageframe.sources import archives as A
 # How long a redelivered copy may trail the first one (in arrival time).
 REDELIVERY_DELAY = "2 days"
 LATE_AFTER_HOURS = 24
-# How far epoch log lines may arrive out of logged_at order.
-LOG_REORDER_DELAY = "30 days"
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -114,8 +113,14 @@ def read_label_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_monitor(lines: DataFrame, checkpoint: str, output: str) -> None:
-    """Per run: latest line (epoch, loss), best accuracy so far and distinct lines, from the epoch log."""
-    once = lines.withWatermark("logged_at", LOG_REORDER_DELAY).dropDuplicates(["run_id", "logged_at"])
+    """Per run: latest line (epoch, loss), best accuracy so far and distinct lines, from the epoch log.
+
+    Lines may arrive in any order relative to ``logged_at``, so repeated
+    lines are removed without a watermark: the state keeps one small key
+    per log line (a RocksDB state store suits large logs).  The maxima and
+    ``max_by`` values do not depend on arrival order.
+    """
+    once = lines.dropDuplicates(["run_id", "logged_at"])
     state = once.groupBy("run_id").agg(
         F.max("logged_at").alias("last_logged_at"),
         F.max_by("epoch", "logged_at").alias("last_epoch"),
