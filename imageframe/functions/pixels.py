@@ -61,8 +61,9 @@ def resize_antialias(rgb: np.ndarray, height: int, width: int) -> np.ndarray:
     img = rgb.astype(np.float64)
     wy = _triangle_weights(img.shape[0], height)
     wx = _triangle_weights(img.shape[1], width)
-    out = np.einsum("oh,hwc->owc", wy, img)
-    out = np.einsum("pw,owc->opc", wx, out)
+    h, w, c = img.shape
+    rows = (wy @ img.reshape(h, w * c)).reshape(height, w, c)
+    out = np.matmul(wx, rows)
     return _round8(out)
 
 
