@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 )
 
 from imageframe.functions import codec
-from imageframe.session import ship_package
+from imageframe.session import ship_package, spread
 from imageframe.functions.codec import to_rgb
 
 _CACHE_ENTRIES = 4096
@@ -95,7 +95,7 @@ def map_images(
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     ship_package(df.sparkSession)
-    return df.select(*inputs).mapInArrow(run, out_struct)
+    return spread(df.select(*inputs)).mapInArrow(run, out_struct)
 
 
 def _content_key(keep) -> str | None:

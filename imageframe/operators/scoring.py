@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, StructField, StructType
 
 from imageframe.functions import codec, nets, pixels
-from imageframe.session import ship_package
+from imageframe.session import ship_package, spread
 
 
 @dataclass(frozen=True)
@@ -137,4 +137,4 @@ def score_images(
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     ship_package(spark)
-    return df.select(*dict.fromkeys(keep + [content])).mapInArrow(run, out_struct)
+    return spread(df.select(*dict.fromkeys(keep + [content]))).mapInArrow(run, out_struct)

@@ -21,7 +21,7 @@ from imageframe.functions import paths as P
 from imageframe.operators import images as I
 from imageframe.operators.ranking import group_rank
 from imageframe.operators.scoring import ModelSpec, score_images
-from imageframe.plans.common import cnn_weights, input_size_of, tint_weights
+from imageframe.plans.common import stored_model
 from imageframe.session import fresh_path, read_table
 from imageframe.sources import archives as A
 
@@ -203,11 +203,11 @@ def rebalance_partitions(spark: SparkSession, data_dir: str, partitions: int = 8
 
 def archive_models(spark: SparkSession, data_dir: str, cnn_version: int = 2, tint_version: int = 1):
     """The two stored models of the archive job, each with its recipe and input side."""
+    cnn = stored_model(spark, data_dir, "cnn", cnn_version)
+    tint = stored_model(spark, data_dir, "tint", tint_version)
     return [
-        ModelSpec("cnn", "cnn", cnn_weights(spark, data_dir, cnn_version), "archive_cnn",
-                  input_size_of(spark, data_dir, "cnn", cnn_version)),
-        ModelSpec("tint", "linear", tint_weights(spark, data_dir, tint_version), "archive_cnn",
-                  input_size_of(spark, data_dir, "tint", tint_version)),
+        ModelSpec("cnn", "cnn", cnn["tensors"], "archive_cnn", cnn["input_size"] or 8),
+        ModelSpec("tint", "linear", tint["tensors"], "archive_cnn", tint["input_size"] or 8),
     ]
 
 

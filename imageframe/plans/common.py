@@ -40,11 +40,10 @@ def cnn_weights(spark: SparkSession, data_dir: str, version: int = 2) -> dict:
     return W.load_table(spark, data_dir, "cnn", version)
 
 
+def stored_model(spark: SparkSession, data_dir: str, model: str, version: int | None = None) -> dict:
+    """A validated stored model version with its input side and recipe (one small job)."""
+    return W.load_model(read_table(spark, data_dir, "model_weights"), model, version)
+
+
 def input_size_of(spark: SparkSession, data_dir: str, model: str, version: int) -> int:
-    row = (
-        read_table(spark, data_dir, "model_weights")
-        .where((F.col("model") == model) & (F.col("version") == version))
-        .agg(F.max("input_size"))
-        .first()
-    )
-    return int(row[0]) if row and row[0] is not None else 8
+    return stored_model(spark, data_dir, model, version)["input_size"] or 8

@@ -107,3 +107,16 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy stage at least one task per core.
+
+    A large table scans into many partitions and is returned unchanged (no
+    shuffle).  A small one, such as a single Parquet row group, would
+    otherwise be decoded by a single worker, so it is spread round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from imageframe.functions import paths as P
-from imageframe.session import ship_package
+from imageframe.session import ship_package, spread
 
 GZIP_MAGIC = b"\x1f\x8b"
 # Output batches of member rows are cut at about this many content bytes.
@@ -140,7 +140,7 @@ def archive_status(df: DataFrame, keep=("archive_id", "path", "length")) -> Data
             yield pa.RecordBatch.from_arrays(cols, schema=schema)
 
     ship_package(df.sparkSession)
-    return df.select(*dict.fromkeys(keep + ["content"])).mapInArrow(run, out)
+    return spread(df.select(*dict.fromkeys(keep + ["content"]))).mapInArrow(run, out)
 
 
 MEMBER_FIELDS = [
@@ -214,7 +214,7 @@ def explode_archives(
             yield flush()
 
     ship_package(df.sparkSession)
-    return df.select(*dict.fromkeys(keep + ["content"])).mapInArrow(run, out)
+    return spread(df.select(*dict.fromkeys(keep + ["content"]))).mapInArrow(run, out)
 
 
 def archive_sources(df: DataFrame) -> DataFrame:

@@ -62,24 +62,59 @@ class InvalidWeights(ValueError):
     """A stored model version does not match its architecture."""
 
 
-def load(weights: DataFrame, model: str, version: int | None = None) -> dict[str, np.ndarray]:
-    """Validated tensors of one model version as float32 arrays; newest valid version when None."""
-    report = validate(weights.where(F.col("model") == model))
+def _version_problems(model: str, tensors: list) -> tuple[int, int, int]:
+    """(bad, missing, extra) tensors of one stored version, by the rules of :func:`validate`."""
+    arch = ARCHITECTURES.get(model, {})
+    names = {t["name"] for t in tensors}
+    bad = 0
+    for t in tensors:
+        product = int(np.prod(t["shape"])) if len(t["shape"]) else 1
+        expected = arch.get(t["name"])
+        if len(t["values"]) != product or (expected is not None and tuple(t["shape"]) != tuple(expected)):
+            bad += 1
+    return bad, len(set(arch) - names), len(names - set(arch))
+
+
+def load_model(weights: DataFrame, model: str, version: int | None = None) -> dict:
+    """Validated tensors of one model version (the newest valid one when None), with its metadata.
+
+    The stored rows of one model are a fixed-size set (its versions times its
+    tensors), so they are collected once and checked on the driver with the
+    same rules as :func:`validate`.  Returns ``{"tensors", "version",
+    "input_size", "recipe"}``.
+    """
+    rows = (
+        weights.where(F.col("model") == model)
+        .select("version", "name", "shape", "values", "input_size", "recipe")
+        .collect()
+    )
+    by_version: dict[int, list] = {}
+    for r in rows:
+        by_version.setdefault(r["version"], []).append(r)
+    valid = sorted(v for v, ts in by_version.items() if _version_problems(model, ts) == (0, 0, 0))
     if version is None:
-        best = report.where("valid").agg(F.max("version")).first()[0]
-        if best is None:
+        if not valid:
             raise InvalidWeights(f"model {model!r} has no valid version")
-        version = best
-    status = report.where(F.col("version") == version).first()
-    if status is None:
+        version = valid[-1]
+    if version not in by_version:
         raise InvalidWeights(f"model {model!r} has no version {version}")
-    if not status["valid"]:
+    bad, missing, extra = _version_problems(model, by_version[version])
+    if (bad, missing, extra) != (0, 0, 0):
         raise InvalidWeights(
-            f"model {model!r} version {version} is invalid: {status['bad_tensors']} bad, "
-            f"{status['missing']} missing, {status['extra']} extra tensors"
+            f"model {model!r} version {version} is invalid: {bad} bad, {missing} missing, {extra} extra tensors"
         )
-    rows = weights.where((F.col("model") == model) & (F.col("version") == version)).select("name", "shape", "values").collect()
-    return {r["name"]: np.asarray(r["values"], np.float32).reshape(r["shape"]) for r in rows}
+    chosen = by_version[version]
+    return {
+        "tensors": {r["name"]: np.asarray(r["values"], np.float32).reshape(r["shape"]) for r in chosen},
+        "version": version,
+        "input_size": max((r["input_size"] or 0) for r in chosen) or None,
+        "recipe": chosen[0]["recipe"],
+    }
+
+
+def load(weights: DataFrame, model: str, version: int | None = None) -> dict[str, np.ndarray]:
+    """Validated tensors of one model version as float32 arrays; newest valid version when None."""
+    return load_model(weights, model, version)["tensors"]
 
 
 def load_table(spark: SparkSession, data_dir: str, model: str, version: int | None = None) -> dict[str, np.ndarray]:
