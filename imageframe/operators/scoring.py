@@ -82,12 +82,16 @@ def score_images(
     content: str = "content",
     batch_size: int = 8,
     with_logits: bool = True,
+    keep_partitioning: bool = False,
 ) -> DataFrame:
     """Decode once, score every model, and drop rows that do not decode.
 
     Adds ``<name>_logits`` (array<float>, when ``with_logits``) and
     ``<name>_pred`` per model.  Results do not depend on ``batch_size`` or
-    on partitioning: every row is scored independently.
+    on partitioning: every row is scored independently.  With
+    ``keep_partitioning`` the caller's partitions are scored as they are
+    (batches then form within them); otherwise a small input is spread over
+    all cores first.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
@@ -137,4 +141,7 @@ def score_images(
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     ship_package(spark)
-    return spread(df.select(*dict.fromkeys(keep + [content]))).mapInArrow(run, out_struct)
+    source = df.select(*dict.fromkeys(keep + [content]))
+    if not keep_partitioning:
+        source = spread(source)
+    return source.mapInArrow(run, out_struct)

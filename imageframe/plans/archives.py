@@ -223,6 +223,7 @@ def classified_members(
     m = rebalance(m, partitions)
     scored = score_images(
         m, models, keep=("archive_id", "member_index", "member_name"), batch_size=batch_size, with_logits=False,
+        keep_partitioning=True,
     )
     return scored.select(
         "archive_id", "member_index", "member_name", *[f"{s.name}_pred" for s in models],
