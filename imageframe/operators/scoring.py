@@ -83,6 +83,7 @@ def score_images(
     batch_size: int = 8,
     with_logits: bool = True,
     keep_partitioning: bool = False,
+    keep_undecodable: bool = False,
 ) -> DataFrame:
     """Decode once, score every model, and drop rows that do not decode.
 
@@ -91,7 +92,8 @@ def score_images(
     on partitioning: every row is scored independently.  With
     ``keep_partitioning`` the caller's partitions are scored as they are
     (batches then form within them); otherwise a small input is spread over
-    all cores first.
+    all cores first.  With ``keep_undecodable`` rows that do not decode are
+    kept with null predictions, so one pass serves both results and rejects.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
@@ -111,10 +113,12 @@ def score_images(
         weights = shipped.value
         for batch in batches:
             contents = batch.column(content).to_pylist()
-            rows, inputs = [], {m.name: [] for m in specs}
+            rows, inputs, rejected = [], {m.name: [] for m in specs}, []
             for i, data in enumerate(contents):
                 decoded = codec.decode(data)
                 if decoded is None:
+                    if keep_undecodable:
+                        rejected.append(i)
                     continue
                 rgb = codec.to_rgb(decoded)
                 made = {}
@@ -124,8 +128,9 @@ def score_images(
                         made[key] = _model_input(rgb, m)
                     inputs[m.name].append(made[key])
                 rows.append(i)
-            passed = batch.select(keep).take(pa.array(rows, pa.int64()))
+            passed = batch.select(keep).take(pa.array(rows + rejected, pa.int64()))
             columns = [passed.column(j) for j in range(len(keep))]
+            pad = [None] * len(rejected)
             for m in specs:
                 if rows:
                     stacked = np.stack(inputs[m.name])
@@ -136,8 +141,8 @@ def score_images(
                     logits = np.zeros((0, 2))
                 if with_logits:
                     typ = arrow_schema.field(f"{m.name}_logits").type
-                    columns.append(pa.array([list(map(float, r)) for r in logits.astype(np.float32)], type=typ))
-                columns.append(pa.array(nets.predict(logits), type=pa.int32()))
+                    columns.append(pa.array([list(map(float, r)) for r in logits.astype(np.float32)] + pad, type=typ))
+                columns.append(pa.array(nets.predict(logits).tolist() + pad, type=pa.int32()))
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     ship_package(spark)

@@ -114,10 +114,14 @@ def read_images_any(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("path").alias("source"), F.col("member_name").alias("name"), F.col("size").alias("length"),
         F.lit(True).alias("from_archive"),
     )
-    cur = current_files(image_files(spark, data_dir).select("file_id", "path", "modification_time", "content"))
+    # Only the byte count is needed, so it is taken in the scan and no bytes reach the shuffle.
+    listing = image_files(spark, data_dir).select(
+        "file_id", "path", "modification_time", F.length("content").cast("long").alias("byte_count")
+    )
+    cur = current_files(listing)
     from_folders = cur.where(P.matches_flat_glob("path")).select(
         P.folder_of("path").alias("source"), P.base_name("path").alias("name"),
-        F.length("content").cast("long").alias("length"), F.lit(False).alias("from_archive"),
+        F.col("byte_count").alias("length"), F.lit(False).alias("from_archive"),
     )
     return from_archives.unionByName(from_folders)
 
