@@ -33,8 +33,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job outputs and checkpoints.
 
     It is the folder named by ``spark.checkpoint.dir`` or set with
-    ``SparkContext.setCheckpointDir``.  Every executor must be able to reach
-    it, so a machine-local temporary folder is never chosen here.
+    ``SparkContext.setCheckpointDir``.  When neither is set, a folder below
+    the session's warehouse directory (shared storage on a cluster) is
+    named as the checkpoint folder and used from then on; a machine-local
+    temporary folder is never chosen.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -42,10 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "No shared folder: set spark.checkpoint.dir (or call "
-        "SparkContext.setCheckpointDir) to a folder every executor can reach"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/imageframe-shared")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
