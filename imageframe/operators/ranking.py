@@ -1,4 +1,4 @@
-"""Exact ranks and medians within groups, safe for skewed groups.
+"""Exact ranks, medians and ordered scans within groups, safe for skewed groups.
 
 ``row_number() over (partition by g order by o)`` sends every row of a group
 to one task, so a group holding a third of the data lands on one executor.
@@ -149,3 +149,168 @@ def group_median(df: DataFrame, group_cols: Sequence[str], value: str, key: str,
     middle = joined.where((F.col("_r") == lo) | (F.col("_r") == hi))
     result = middle.groupBy(*groups).agg(F.avg(value).alias(out))
     return result.drop("_median_all") if not group_cols else result
+
+
+_SCAN_KINDS = ("lag", "sum", "max_before")
+
+
+def group_scan(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column | str],
+    scans: dict[str, tuple[str, str]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Ordered scans within groups, safe for skewed groups.
+
+    ``scans`` maps an output column to ``(input column, kind)``:
+
+    * ``lag`` - the input of the previous row of the group (null on its first row);
+    * ``sum`` - running sum of the input up to and including the row;
+    * ``max_before`` - largest input over the earlier rows of the group (null if none).
+
+    Rows are range-partitioned on (group, order) like :func:`group_rank`;
+    each task scans its own sorted run, and a per-partition carry (one row
+    per partition, broadcast) continues each group across partition
+    boundaries.  ``order_cols`` must order rows totally within a group.
+    """
+    for _name, (_col, kind) in scans.items():
+        if kind not in _SCAN_KINDS:
+            raise ValueError(f"unknown scan {kind!r}")
+    spark = df.sparkSession
+    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    order_names = [f"_scan_o{i}" for i in range(len(order_exprs))]
+    group_cols = list(group_cols)
+    base = df.select("*", *[e.alias(n) for e, n in zip(order_exprs, order_names)])
+    keys = group_cols + order_names
+    ranged = base.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    value_type = {name: df.schema[col].dataType for name, (col, _k) in scans.items()}
+    extra = [
+        StructField(_PID, IntegerType(), False),
+        StructField(_POS, LongType(), False),
+        StructField(_LOCAL, LongType(), False),
+        StructField(_FIRST, BooleanType(), False),
+    ]
+    for name, (col, kind) in scans.items():
+        extra.append(StructField(name, value_type[name], True))
+        if kind == "max_before":
+            # The running maximum including the row, for the carry to the next partition.
+            extra.append(StructField(f"_scan_incl_{name}", value_type[name], True))
+        if kind == "lag":
+            extra.append(StructField(f"_scan_last_{name}", value_type[name], True))
+    out_schema = StructType(list(ranged.schema.fields) + extra)
+
+    def scan(batches):
+        from pyspark import TaskContext
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        schema = to_arrow_schema(out_schema)
+        pid = TaskContext.get().partitionId()
+        first_key = prev_key = None
+        count = pos = 0
+        state: dict = {}
+        for batch in batches:
+            cols = [batch.column(g).to_pylist() for g in group_cols]
+            inputs = {name: batch.column(col).to_pylist() for name, (col, _k) in scans.items()}
+            n = batch.num_rows
+            local, first = [], []
+            outs = {name: [] for name in scans}
+            incl = {name: [] for name, (_c, k) in scans.items() if k == "max_before"}
+            lasts = {name: [] for name, (_c, k) in scans.items() if k == "lag"}
+            for i in range(n):
+                key = tuple(c[i] for c in cols)
+                if prev_key is None or not _same_key(key, prev_key):
+                    if prev_key is None:
+                        first_key = key
+                    count = 0
+                    state = {name: None for name in scans}
+                count += 1
+                prev_key = key
+                local.append(count)
+                first.append(_same_key(key, first_key))
+                for name, (_col, kind) in scans.items():
+                    v = inputs[name][i]
+                    if kind == "lag":
+                        outs[name].append(state[name])
+                        lasts[name].append(v)
+                        state[name] = v
+                    elif kind == "sum":
+                        total = (state[name] or 0) + (v or 0)
+                        state[name] = total
+                        outs[name].append(total)
+                    else:
+                        outs[name].append(state[name])
+                        if v is not None and (state[name] is None or v > state[name]):
+                            state[name] = v
+                        incl[name].append(state[name])
+            arrays = list(batch.columns) + [
+                pa.array([pid] * n, pa.int32()),
+                pa.array(range(pos, pos + n), pa.int64()),
+                pa.array(local, pa.int64()),
+                pa.array(first, pa.bool_()),
+            ]
+            for name, (_col, kind) in scans.items():
+                arrays.append(pa.array(outs[name], type=schema.field(name).type))
+                if kind == "max_before":
+                    arrays.append(pa.array(incl[name], type=schema.field(f"_scan_incl_{name}").type))
+                if kind == "lag":
+                    arrays.append(pa.array(lasts[name], type=schema.field(f"_scan_last_{name}").type))
+            pos += n
+            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+    ship_package(spark)
+    local_df = cut_lineage(ranged.mapInArrow(scan, out_schema))
+
+    group_struct = F.struct(*[F.col(g) for g in group_cols]) if group_cols else F.lit(0)
+    last_values = []
+    for name, (_col, kind) in scans.items():
+        source = {"lag": f"_scan_last_{name}", "sum": name, "max_before": f"_scan_incl_{name}"}[kind]
+        last_values.append(F.max_by(F.col(source), F.col(_POS)).alias(f"last_{name}"))
+    stats = (
+        local_df.groupBy(_PID)
+        .agg(
+            F.min_by(group_struct, F.col(_POS)).alias("first_g"),
+            F.max_by(group_struct, F.col(_POS)).alias("last_g"),
+            *last_values,
+        )
+        .orderBy(_PID)
+        .collect()
+    )
+    # Per partition, the state of its first group carried in from earlier partitions.
+    carries, prev = [], None
+    for row in stats:
+        carry = {name: None for name in scans}
+        if prev is not None and prev["last_g"] == row["first_g"]:
+            chained = prev["first_g"] == prev["last_g"]
+            for name, (_col, kind) in scans.items():
+                mine, before = prev[f"last_{name}"], prev["carry"][name] if chained else None
+                if kind == "lag":
+                    carry[name] = mine
+                elif kind == "sum":
+                    carry[name] = (mine or 0) + (before or 0)
+                else:
+                    vals = [v for v in (mine, before) if v is not None]
+                    carry[name] = max(vals) if vals else None
+        prev = {"first_g": row["first_g"], "last_g": row["last_g"], "carry": carry,
+                **{f"last_{name}": row[f"last_{name}"] for name in scans}}
+        carries.append((row[_PID], *[carry[name] for name in scans]))
+    carry_schema = StructType([StructField(_PID, IntegerType())] + [
+        StructField(f"_carry_{name}", value_type[name], True) for name in scans
+    ])
+    carry_df = spark.createDataFrame(carries or [(0, *[None] * len(scans))], carry_schema)
+    joined = local_df.join(F.broadcast(carry_df), _PID, "left")
+    in_first = F.col(_FIRST)
+    for name, (_col, kind) in scans.items():
+        c = F.col(f"_carry_{name}")
+        if kind == "lag":
+            value = F.when(in_first & (F.col(_LOCAL) == 1), c).otherwise(F.col(name))
+        elif kind == "sum":
+            value = F.col(name) + F.when(in_first, F.coalesce(c, F.lit(0))).otherwise(F.lit(0))
+        else:
+            value = F.when(in_first & c.isNotNull(), F.greatest(F.col(name), c)).otherwise(F.col(name))
+        joined = joined.withColumn(name, value)
+    helpers = [f"_scan_incl_{n}" for n, (_c, k) in scans.items() if k == "max_before"]
+    helpers += [f"_scan_last_{n}" for n, (_c, k) in scans.items() if k == "lag"]
+    helpers += [f"_carry_{n}" for n in scans]
+    return joined.drop(_PID, _POS, _LOCAL, _FIRST, *helpers, *order_names)

@@ -3,19 +3,19 @@
 Log lines can be shipped twice (identical), runs can be stopped and resumed
 (epoch numbers restart, with later ``logged_at``), and lines are only
 roughly in time order.  Every report first collapses repeated lines on
-``(run_id, logged_at)``.  Per-run ordering uses windows partitioned by
-``run_id``: a run holds at most its planned epochs times its restarts, so
-one run is always a small group.  Per-configuration medians use the
-distributed exact median, because a configuration can hold a large share
-of all lines.
+``(run_id, logged_at)``.  Ordered work within a run (the previous line's
+epoch, restart counts, the running best) uses the skew-safe grouped scan
+rather than windows partitioned by ``run_id``, and per-configuration
+medians use the distributed exact median, so a run or configuration that
+holds a large share of all lines is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imageframe.operators.ranking import group_median
+from imageframe.operators.ranking import group_median, group_scan
 from imageframe.session import read_table
 
 
@@ -24,18 +24,17 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_epochs").dropDuplicates(["run_id", "logged_at"])
 
 
-def _run_order():
-    return Window.partitionBy("run_id").orderBy("logged_at")
+def _with_restarts(lines: DataFrame) -> DataFrame:
+    """Add ``prev_epoch`` and ``restart`` (epoch not above the previous line's) in logged_at order."""
+    lagged = group_scan(lines, ["run_id"], ["logged_at"], {"prev_epoch": ("epoch", "lag")})
+    return lagged.withColumn("restart", F.coalesce(F.col("epoch") <= F.col("prev_epoch"), F.lit(False)))
 
 
 def _with_segments(lines: DataFrame) -> DataFrame:
-    """Add ``restart`` (epoch not above the previous line's) and 1-based ``segment``."""
-    w = _run_order()
-    restart = F.coalesce(F.col("epoch") <= F.lag("epoch").over(w), F.lit(False))
-    return lines.withColumn("restart", restart).withColumn(
-        "segment",
-        (F.sum(F.col("restart").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) + 1).cast("int"),
-    )
+    """Add 1-based ``segment``: a new one starts at every restart."""
+    flagged = _with_restarts(lines).withColumn("_restart_n", F.col("restart").cast("long"))
+    counted = group_scan(flagged, ["run_id"], ["logged_at"], {"_restarts_so_far": ("_restart_n", "sum")})
+    return counted.withColumn("segment", (F.col("_restarts_so_far") + 1).cast("int")).drop("_restart_n", "_restarts_so_far")
 
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +79,10 @@ def checkpoint_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     each segment; a line saves when its accuracy is strictly above it.
     """
     seg = _with_segments(distinct_lines(spark, data_dir))
-    w = Window.partitionBy("run_id", "segment").orderBy("logged_at").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.greatest(F.coalesce(F.max("val_accuracy").over(w), F.lit(0.0)), F.lit(0.0))
+    best = group_scan(seg, ["run_id", "segment"], ["logged_at"], {"_best_before": ("val_accuracy", "max_before")})
+    prev = F.greatest(F.coalesce(F.col("_best_before"), F.lit(0.0)), F.lit(0.0))
     return (
-        seg.withColumn("previous_best", prev)
+        best.withColumn("previous_best", prev)
         .where(F.col("val_accuracy") > F.col("previous_best"))
         .select("run_id", "logged_at", "segment", "epoch", "val_accuracy", "previous_best")
     )
@@ -100,9 +99,7 @@ SELECT run_id, logged_at, segment, epoch, val_accuracy, previous_best FROM p WHE
 
 def resumed_run_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose epoch numbering restarts: count, first restart and the epoch reached before it."""
-    w = _run_order()
-    lines = distinct_lines(spark, data_dir).withColumn("prev_epoch", F.lag("epoch").over(w))
-    lines = lines.withColumn("restart", F.coalesce(F.col("epoch") <= F.col("prev_epoch"), F.lit(False)))
+    lines = _with_restarts(distinct_lines(spark, data_dir))
     first = F.min_by(F.struct("logged_at", "prev_epoch"), F.when(F.col("restart"), F.col("logged_at")))
     return (
         lines.groupBy("run_id")

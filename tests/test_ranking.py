@@ -35,3 +35,25 @@ def test_exact_median_matches_pandas(spark):
     got = {r["g"]: r["median"] for r in group_median(df, ["g"], "x", "k").collect()}
     want = pd.DataFrame(rows, columns=["g", "x", "k"]).groupby("g")["x"].median().to_dict()
     assert got == want
+
+
+def test_scans_match_windows_with_a_dominant_group(spark):
+    from imageframe.operators.ranking import group_scan
+
+    rows = [("hot" if i % 4 else f"g{i % 5}", i, float((i * 37) % 101), (i * 13) % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, t int, v double, k int").repartition(3)
+    got = group_scan(df, ["g"], ["t"], {"prev_v": ("v", "lag"), "run_k": ("k", "sum"), "best": ("v", "max_before")},
+                     partitions=6)
+    w = Window.partitionBy("g").orderBy("t")
+    want = df.select(
+        "g", "t",
+        F.lag("v").over(w).alias("w_prev"),
+        F.sum("k").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("w_run"),
+        F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("w_best"),
+    )
+    j = got.join(want, ["g", "t"])
+    bad = j.where(
+        ~F.col("prev_v").eqNullSafe(F.col("w_prev")) | (F.col("run_k") != F.col("w_run"))
+        | ~F.col("best").eqNullSafe(F.col("w_best"))
+    ).count()
+    assert got.count() == 2000 and bad == 0
