@@ -28,8 +28,13 @@ LATE_AFTER_HOURS = 24
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of a landing folder in arrival order."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    """Stream the Parquet files of a landing folder in arrival order.
+
+    Files may sit directly in the folder or one level down (one sub-folder
+    per delivery, as Spark's writers produce).
+    """
+    pattern = f"{folder.rstrip('/')}/*"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
 
 
 def _batch_writer(output: str):
