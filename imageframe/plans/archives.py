@@ -22,7 +22,7 @@ from imageframe.operators import images as I
 from imageframe.operators.ranking import group_rank
 from imageframe.operators.scoring import ModelSpec, score_images
 from imageframe.plans.common import stored_model
-from imageframe.session import fresh_path, read_table
+from imageframe.session import cut_lineage, fresh_path, read_table
 from imageframe.sources import archives as A
 
 log = logging.getLogger("imageframe")
@@ -59,39 +59,47 @@ def explode_tar_members(spark: SparkSession, data_dir: str, unreadable_report: s
     """One row per regular member of every readable archive: index, stored name, size and MD5.
 
     Archives that cannot be read to their end are written to
-    ``unreadable_report`` (a fresh folder when not given).
+    ``unreadable_report`` (a fresh folder when not given).  Both outputs
+    come from one read of each archive.
     """
-    status = A.archive_status(archives(spark, data_dir), keep=("archive_id", "path"))
+    rows = cut_lineage(
+        A.explode_archives(archives(spark, data_dir), keep=("archive_id", "path"), with_content=False, with_status=True)
+    )
+    status = rows.where(F.col("entry_kind") == "archive")
     status.where(~F.col("readable")).select("archive_id", "path", "kind").write.mode("overwrite").parquet(
         unreadable_report or fresh_path(spark, "unreadable-archives")
     )
-    m = members(spark, data_dir, with_content=False)
-    return m.select("archive_id", "member_index", "member_name", "size", "md5")
+    return rows.where(F.col("entry_kind") == "file").select("archive_id", "member_index", "member_name", "size", "md5")
 
 
-def count_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archives read and unreadable; members loaded, decoded, dropped; sidecars."""
-    status = A.archive_status(archives(spark, data_dir), keep=("archive_id",)).agg(
-        F.sum(F.col("readable").cast("long")).alias("archives_read"),
-        F.sum((~F.col("readable")).cast("long")).alias("archives_unreadable"),
+def _decoded_entries(spark, data_dir, keep=("archive_id",)) -> DataFrame:
+    """Status rows and decoded regular members of every archive, from one read of each archive."""
+    rows = A.explode_archives(archives(spark, data_dir), keep=keep, with_status=True)
+    decoded = I.decode_summary(rows, keep=(*keep, "entry_kind", "readable", "member_name", "size"))
+    return decoded.withColumn("is_member", F.col("entry_kind") == "file").withColumn(
+        "is_status", F.col("entry_kind") == "archive"
     )
-    counts = decoded_members(spark, data_dir).agg(
-        F.count(F.lit(1)).alias("members_loaded"),
-        F.sum(F.col("ok").cast("long")).alias("images_decoded"),
-        F.sum(F.col("is_sidecar").cast("long")).alias("sidecars"),
+
+
+def count_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives read and unreadable; members loaded, decoded, dropped; sidecars (one pass over the archives)."""
+    d = _decoded_entries(spark, data_dir)
+    member, status = F.col("is_member"), F.col("is_status")
+    agg = d.agg(
+        F.sum((status & F.col("readable")).cast("long")).alias("archives_read"),
+        F.sum((status & ~F.col("readable")).cast("long")).alias("archives_unreadable"),
+        F.sum(member.cast("long")).alias("members_loaded"),
+        F.sum((member & F.col("ok")).cast("long")).alias("images_decoded"),
+        F.sum((member & P.is_sidecar("member_name")).cast("long")).alias("sidecars"),
     )
-    # Both sides are single-row aggregates; the constant key pairs them.
-    return (
-        status.withColumn("_one", F.lit(1))
-        .join(counts.withColumn("_one", F.lit(1)), "_one")
-        .select(
-            F.coalesce("archives_read", F.lit(0)).alias("archives_read"),
-            F.coalesce("archives_unreadable", F.lit(0)).alias("archives_unreadable"),
-            "members_loaded",
-            F.coalesce("images_decoded", F.lit(0)).alias("images_decoded"),
-            (F.col("members_loaded") - F.coalesce("images_decoded", F.lit(0))).alias("members_dropped"),
-            F.coalesce("sidecars", F.lit(0)).alias("sidecars"),
-        )
+    zero = F.lit(0).cast("long")
+    return agg.select(
+        F.coalesce("archives_read", zero).alias("archives_read"),
+        F.coalesce("archives_unreadable", zero).alias("archives_unreadable"),
+        F.coalesce("members_loaded", zero).alias("members_loaded"),
+        F.coalesce("images_decoded", zero).alias("images_decoded"),
+        (F.coalesce("members_loaded", zero) - F.coalesce("images_decoded", zero)).alias("members_dropped"),
+        F.coalesce("sidecars", zero).alias("sidecars"),
     )
 
 
@@ -137,21 +145,23 @@ def fixed_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SI
 
 
 def archive_member_summary(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Per archive: readable, members, decodable images, sidecars, empty members, batches."""
-    status = A.archive_status(archives(spark, data_dir), keep=("archive_id", "path"))
-    per = decoded_members(spark, data_dir).groupBy("archive_id").agg(
-        F.count(F.lit(1)).alias("m"),
-        F.sum(F.col("ok").cast("int")).alias("i"),
-        F.sum(F.col("is_sidecar").cast("int")).alias("s"),
-        F.sum((F.col("size") == 0).cast("int")).alias("e"),
+    """Per archive: readable, members, decodable images, sidecars, empty members, batches (one pass)."""
+    d = _decoded_entries(spark, data_dir, keep=("archive_id", "path"))
+    member = F.col("is_member")
+    per = d.groupBy("archive_id").agg(
+        F.first("path").alias("path"),
+        F.max(F.when(F.col("is_status"), F.col("readable"))).alias("readable"),
+        F.sum(member.cast("int")).alias("m"),
+        F.sum((member & F.col("ok")).cast("int")).alias("i"),
+        F.sum((member & P.is_sidecar("member_name")).cast("int")).alias("s"),
+        F.sum((member & (F.col("size") == 0)).cast("int")).alias("e"),
     )
-    j = status.join(per, "archive_id", "left")
     readable = F.col("readable")
 
     def count(c):
         return F.when(readable, F.coalesce(F.col(c), F.lit(0))).cast("int")
 
-    return j.select(
+    return per.select(
         "archive_id",
         "path",
         "readable",

@@ -144,9 +144,9 @@ def archive_status(df: DataFrame, keep=("archive_id", "path", "length")) -> Data
 
 
 MEMBER_FIELDS = [
-    StructField("entry_index", IntegerType(), False),
+    StructField("entry_index", IntegerType(), True),
     StructField("member_index", IntegerType(), True),
-    StructField("member_name", StringType(), False),
+    StructField("member_name", StringType(), True),
     StructField("entry_kind", StringType(), False),
     StructField("size", LongType(), True),
     StructField("md5", StringType(), True),
@@ -158,6 +158,7 @@ def explode_archives(
     keep=("archive_id",),
     with_content: bool = True,
     regular_only: bool = True,
+    with_status: bool = False,
 ) -> DataFrame:
     """One row per entry of every readable archive, in archive order.
 
@@ -165,11 +166,18 @@ def explode_archives(
     (null for directories and links); ``entry_index`` counts all entries.
     With ``regular_only`` only regular files are returned.  ``md5`` is the
     lower-case hex digest of the member bytes.
+
+    With ``with_status`` every archive row also yields one status row
+    (``entry_kind = 'archive'``, with ``readable`` and ``kind``), so a query
+    that needs both the archive-level status and the members reads and
+    decompresses each archive once.
     """
     keep = list(keep)
     fields = list(MEMBER_FIELDS)
     if with_content:
         fields.append(StructField("content", BinaryType(), True))
+    if with_status:
+        fields += [StructField("readable", BooleanType(), True), StructField("kind", StringType(), True)]
     out = StructType([df.schema[c] for c in keep] + fields)
     schema = to_arrow_schema(out)
 
@@ -187,6 +195,16 @@ def explode_archives(
             kept = {c: batch.column(c).to_pylist() for c in keep}
             for i, data in enumerate(batch.column("content").to_pylist()):
                 listed = read_tar(data)
+                if with_status:
+                    for c in keep:
+                        buffer[c].append(kept[c][i])
+                    for name in ("entry_index", "member_index", "member_name", "size", "md5"):
+                        buffer[name].append(None)
+                    buffer["entry_kind"].append("archive")
+                    if with_content:
+                        buffer["content"].append(None)
+                    buffer["readable"].append(listed is not None)
+                    buffer["kind"].append(kind_of(data))
                 if listed is None:
                     continue
                 member = 0
@@ -205,6 +223,9 @@ def explode_archives(
                     if with_content:
                         buffer["content"].append(payload)
                         held += len(payload or b"")
+                    if with_status:
+                        buffer["readable"].append(True)
+                        buffer["kind"].append(None)
                     if regular:
                         member += 1
                     if held >= _BATCH_BYTES:

@@ -146,12 +146,16 @@ def explode_archives_stream(archives: DataFrame, checkpoint: str, output: str, u
     """Members of newly landed tar archives, once each; unreadable archives listed on the side."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        src = A.archive_sources(batch)
-        status = A.archive_status(src, keep=("archive_id", "path"))
+        from imageframe.session import cut_lineage
+
+        # One read of each archive gives both its status row and its members.
+        rows = cut_lineage(A.explode_archives(A.archive_sources(batch), keep=("archive_id", "path"),
+                                              with_content=False, with_status=True))
+        status = rows.where(F.col("entry_kind") == "archive")
         status.where(~F.col("readable")).select("archive_id", "path", "kind").write.mode("overwrite").parquet(
             f"{unreadable_output}/batch_id={batch_id}"
         )
-        members = A.explode_archives(src, keep=("archive_id",), with_content=False).select(
+        members = rows.where(F.col("entry_kind") == "file").select(
             "archive_id", "member_index", "member_name", "size", P.is_sidecar("member_name").alias("is_sidecar")
         )
         members.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")

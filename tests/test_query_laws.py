@@ -112,3 +112,40 @@ def test_csv_reads_back_the_written_names(spark, data_dir):
     back = storage.write_predictions_csv(spark, data_dir).collect()
     names = sorted(r[0] for r in _duck(data_dir, "SELECT DISTINCT regexp_extract(path, '[^/]*$') FROM image_files"))
     assert sorted({r["filename"] or "" for r in back}) == sorted(set(names))
+
+
+def _brute_force_archives(data_dir):
+    import math as _m
+
+    import pyarrow.parquet as pq
+
+    from imageframe.functions import codec
+    from imageframe.sources.archives import read_tar
+
+    table = pq.read_table(f"{data_dir}/archives.parquet", columns=["archive_id", "content"]).to_pylist()
+    summary = {}
+    for row in table:
+        entries = read_tar(row["content"])
+        if entries is None:
+            summary[row["archive_id"]] = None
+            continue
+        files = [(name, payload) for kind, name, payload in entries if kind == "file"]
+        images = sum(codec.decode(p) is not None for _, p in files)
+        sidecars = sum(name.rsplit("/", 1)[-1].startswith("._") for name, _ in files)
+        empty = sum(len(p) == 0 for _, p in files)
+        summary[row["archive_id"]] = (len(files), images, sidecars, empty, _m.ceil(images / 8))
+    return summary
+
+
+def test_archive_counts_match_a_plain_python_walk(spark, data_dir):
+    want = _brute_force_archives(data_dir)
+    got = {r["archive_id"]: None if not r["readable"] else (r["members"], r["images"], r["sidecars"], r["empty"], r["batches"])
+           for r in archives.archive_member_summary(spark, data_dir).collect()}
+    assert got == want
+    c = archives.count_images(spark, data_dir).first()
+    readable = [v for v in want.values() if v is not None]
+    assert c["archives_read"] == len(readable) and c["archives_unreadable"] == len(want) - len(readable)
+    assert c["members_loaded"] == sum(v[0] for v in readable) and c["images_decoded"] == sum(v[1] for v in readable)
+    assert c["sidecars"] == sum(v[2] for v in readable)
+    batches = {r["batch_size"]: r["batches"] for r in archives.count_batches(spark, data_dir).collect()}
+    assert batches[8] == sum(v[4] for v in readable)
