@@ -149,3 +149,94 @@ def test_archive_counts_match_a_plain_python_walk(spark, data_dir):
     assert c["sidecars"] == sum(v[2] for v in readable)
     batches = {r["batch_size"]: r["batches"] for r in archives.count_batches(spark, data_dir).collect()}
     assert batches[8] == sum(v[4] for v in readable)
+
+
+def _tree_label(path):
+    name = path.rsplit("/", 1)[-1].lower()
+    parent = path.rsplit("/", 2)[-2].lower() if path.count("/") >= 1 else ""
+    if name.startswith("cat") or "cat" in parent:
+        return 0
+    if name.startswith("dog") or "dog" in parent:
+        return 1
+    return None
+
+
+def test_tint_metrics_match_a_plain_python_pass(spark, data_dir):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from imageframe.functions import codec
+    from imageframe.plans import evaluation
+
+    rows = pq.read_table(f"{data_dir}/image_files.parquet").to_pylist()
+    latest = {}
+    for r in rows:
+        key = (r["modification_time"], r["file_id"])
+        if r["path"] not in latest or key > latest[r["path"]][0]:
+            latest[r["path"]] = (key, r)
+    weights = {r["name"]: np.asarray(r["values"], np.float64).reshape(r["shape"])
+               for r in pq.read_table(f"{data_dir}/model_weights.parquet").to_pylist()
+               if r["model"] == "tint" and r["version"] == 1}
+    tp = fp = fn = tn = 0
+    losses = []
+    for _, r in latest.values():
+        label = _tree_label(r["path"])
+        pixels = codec.decode(r["content"])
+        if label is None or pixels is None:
+            continue
+        m = codec.to_rgb(pixels).reshape(-1, 3).mean(axis=0) / 255.0
+        logits = weights["fc.weight"] @ m + weights["fc.bias"]
+        pred = 1 if logits[1] > logits[0] else 0
+        tp += pred == 1 and label == 1
+        fp += pred == 1 and label == 0
+        fn += pred == 0 and label == 1
+        tn += pred == 0 and label == 0
+        top = logits.max()
+        losses.append(top + np.log(np.exp(logits - top).sum()) - logits[label])
+    n = tp + fp + fn + tn
+    acc = evaluation.accuracy(spark, data_dir).first()
+    assert acc["rows"] == n and acc["correct"] == tp + tn
+    prec = evaluation.precision_dog(spark, data_dir).first()
+    assert (prec["tp"], prec["fp"]) == (tp, fp)
+    assert abs(prec["precision"] - (tp / (tp + fp) if tp + fp else 0.0)) < 1e-12
+    loss = evaluation.mean_cross_entropy(spark, data_dir).first()
+    assert loss["rows"] == n and abs(loss["loss"] - float(np.mean(losses))) < 1e-9
+    per = evaluation.confusion_by_dataset(spark, data_dir).collect()
+    assert sum(r["tp"] + r["fp"] + r["fn"] + r["tn"] for r in per) == n
+
+
+def test_decode_and_bulk_labels_match_a_plain_python_pass(spark, data_dir):
+    import re
+
+    import pyarrow.parquet as pq
+
+    from imageframe.functions import codec
+    from imageframe.plans import models
+    from imageframe.sources.archives import read_tar
+
+    rows = pq.read_table(f"{data_dir}/image_files.parquet").to_pylist()
+    want = {}
+    for r in rows:
+        px = codec.decode(r["content"])
+        if px is None:
+            want[r["file_id"]] = (False, None, None, None, None)
+        else:
+            want[r["file_id"]] = (True, px.shape[0], px.shape[1], px.shape[2], int(codec.to_rgb(px).sum()))
+    got = {r["file_id"]: (r["ok"], r["height"], r["width"], r["channels"], r["pixel_sum"])
+           for r in pixels.decode_images(spark, data_dir).collect()}
+    assert got == want
+
+    latest = {}
+    for r in rows:
+        key = (r["modification_time"], r["file_id"])
+        if r["path"] not in latest or key > latest[r["path"]][0]:
+            latest[r["path"]] = (key, r)
+    flat = [r for _, r in latest.values()
+            if re.fullmatch(r"(?s).*\.jp.*g", r["path"].rsplit("/", 1)[-1]) and codec.decode(r["content"]) is not None]
+    members = 0
+    for a in pq.read_table(f"{data_dir}/archives.parquet").to_pylist():
+        if not a["path"].endswith((".tar", ".tgz", ".tar.gz")):
+            continue
+        for kind, _name, payload in read_tar(a["content"]) or []:
+            members += kind == "file" and codec.decode(payload) is not None
+    assert models.label_images_csv(spark, data_dir).count() == len(flat) + members
