@@ -10,9 +10,7 @@ the shuffle that picks versions only carries a few small columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from imageframe.functions import paths as P
 from imageframe.operators.versions import current_file_ids
 from imageframe.session import read_table
 from imageframe.sources import weights as W
@@ -28,22 +26,11 @@ def keep_current(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFra
     return rows.join(winners.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id"])
 
 
-def with_tree_label(df: DataFrame, path: str = "path") -> DataFrame:
-    return df.withColumn("label", P.label_by_name_or_parent(path))
-
-
 def tint_weights(spark: SparkSession, data_dir: str, version: int = 1) -> dict:
     return W.load_table(spark, data_dir, "tint", version)
 
 
-def cnn_weights(spark: SparkSession, data_dir: str, version: int = 2) -> dict:
-    return W.load_table(spark, data_dir, "cnn", version)
-
-
 def stored_model(spark: SparkSession, data_dir: str, model: str, version: int | None = None) -> dict:
     """A validated stored model version with its input side and recipe (one small job)."""
     return W.load_model(read_table(spark, data_dir, "model_weights"), model, version)
 
-
-def input_size_of(spark: SparkSession, data_dir: str, model: str, version: int) -> int:
-    return stored_model(spark, data_dir, model, version)["input_size"] or 8
