@@ -17,7 +17,7 @@ from imageframe.functions import pixels as K
 from imageframe.operators import images as I
 from imageframe.operators.scoring import argmax_first
 from imageframe.operators.versions import distinct_files
-from imageframe.plans.common import image_files
+from imageframe.plans.common import image_bytes
 from imageframe.session import cut_lineage, fresh_path
 
 SEED, EPOCH = 123, 1
@@ -25,7 +25,7 @@ OUT_SIDE = 224
 
 
 def _decoded(spark: SparkSession, data_dir: str, keep=("file_id",)) -> DataFrame:
-    return I.decode_summary(image_files(spark, data_dir), keep=keep)
+    return I.decode_summary(image_bytes(spark, data_dir), keep=keep)
 
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def drop_undecodable(spark: SparkSession, data_dir: str, observation: Observatio
 
 def channel_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct decodable file: pixel count and mean of each RGB channel."""
-    m = I.channel_means(image_files(spark, data_dir), keep=("file_id", "dataset", "path"))
+    m = I.channel_means(image_bytes(spark, data_dir), keep=("file_id", "dataset", "path"))
     return distinct_files(m).select("file_id", "dataset", "path", "pixels", "r_mean", "g_mean", "b_mean")
 
 
@@ -101,7 +101,7 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str, output: str | None
     Both tables are written below ``output`` (``good`` and ``quarantine``);
     the quarantine is returned.
     """
-    files = image_files(spark, data_dir).withColumn("byte_count", F.length("content"))
+    files = image_bytes(spark, data_dir).withColumn("byte_count", F.length("content"))
     d = I.decode_summary(files, keep=("file_id", "path", "length", "byte_count", "dataset"))
     d = distinct_files(d)
     name = P.base_name("path")
@@ -132,7 +132,7 @@ def _resized_means(spark, data_dir, kernel):
         out = kernel(rgb, OUT_SIDE, OUT_SIDE).reshape(-1, 3).mean(axis=0, dtype=np.float64)
         return (float(out[0]), float(out[1]), float(out[2]))
 
-    m = I.features_of(image_files(spark, data_dir), means, [I.double("r_mean"), I.double("g_mean"), I.double("b_mean")])
+    m = I.features_of(image_bytes(spark, data_dir), means, [I.double("r_mean"), I.double("g_mean"), I.double("b_mean")])
     return distinct_files(m)
 
 
@@ -174,7 +174,7 @@ def to_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
         return ([3, rgb.shape[0], rgb.shape[1]], float(t.sum()), float(t @ positions))
 
     shape = StructField("shape", ArrayType(IntegerType(), False), True)
-    m = I.features_of(image_files(spark, data_dir), tensor_stats, [shape, I.double("value_sum"), I.double("checksum")])
+    m = I.features_of(image_bytes(spark, data_dir), tensor_stats, [shape, I.double("value_sum"), I.double("checksum")])
     return distinct_files(m)
 
 
@@ -187,7 +187,7 @@ def normalize_channels(spark: SparkSession, data_dir: str) -> DataFrame:
         return (float(m[0]), float(m[1]), float(m[2]), float(t[0].min()))
 
     fields = [I.double("r_mean"), I.double("g_mean"), I.double("b_mean"), I.double("r_min")]
-    return distinct_files(I.features_of(image_files(spark, data_dir), normalized, fields))
+    return distinct_files(I.features_of(image_bytes(spark, data_dir), normalized, fields))
 
 
 DETERMINISTIC_RECIPES = ("archive_cnn", "archive_resnet", "eval")
@@ -200,7 +200,7 @@ def preprocess_recipe(spark: SparkSession, data_dir: str, recipes=DETERMINISTIC_
     def run_all(rgb, _args):
         return ([float(K.run_recipe(rgb, r, size=OUT_SIDE).sum(dtype=np.float64)) for r in recipes],)
 
-    sums = I.features_of(image_files(spark, data_dir), run_all, [I.doubles("value_sums")])
+    sums = I.features_of(image_bytes(spark, data_dir), run_all, [I.doubles("value_sums")])
     exploded = distinct_files(sums).select("file_id", F.posexplode("value_sums").alias("i", "value_sum"))
     names = F.array(*[F.lit(r) for r in recipes])
     return exploded.select(
@@ -224,7 +224,7 @@ def random_flip(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int
         return (flipped, int((img[:, :, 0].astype(np.int64) * weights[None, :]).sum()))
 
     fields = [StructField("flipped", BooleanType(), True), I.long("r_checksum")]
-    return distinct_files(I.features_of(image_files(spark, data_dir), flip, fields, args=("file_id",)))
+    return distinct_files(I.features_of(image_bytes(spark, data_dir), flip, fields, args=("file_id",)))
 
 
 def random_resized_crop(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int = EPOCH) -> DataFrame:
@@ -236,7 +236,7 @@ def random_resized_crop(spark: SparkSession, data_dir: str, seed: int = SEED, ep
         return (top, left, bh, bw)
 
     fields = [I.integer("top"), I.integer("left"), I.integer("box_h"), I.integer("box_w")]
-    return distinct_files(I.features_of(image_files(spark, data_dir), box, fields, args=("file_id",)))
+    return distinct_files(I.features_of(image_bytes(spark, data_dir), box, fields, args=("file_id",)))
 
 
 def color_jitter(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int = EPOCH) -> DataFrame:
@@ -253,7 +253,7 @@ def color_jitter(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: in
         StructField("hue", DoubleType(), True),
         StructField("apply_order", ArrayType(StringType(), False), True),
     ]
-    return distinct_files(I.features_of(image_files(spark, data_dir), draws, fields, args=("file_id",)))
+    return distinct_files(I.features_of(image_bytes(spark, data_dir), draws, fields, args=("file_id",)))
 
 
 def augment_recipe(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int = EPOCH) -> DataFrame:
@@ -276,7 +276,7 @@ def augment_recipe(spark: SparkSession, data_dir: str, seed: int = SEED, epoch:
             maxs.append(float(t.max()))
         return (mins, maxs)
 
-    m = distinct_files(I.features_of(image_files(spark, data_dir), augment, [I.doubles("mins"), I.doubles("maxs")],
+    m = distinct_files(I.features_of(image_bytes(spark, data_dir), augment, [I.doubles("mins"), I.doubles("maxs")],
                                      args=("file_id",)))
     z = m.select("file_id", F.posexplode(F.arrays_zip("mins", "maxs")).alias("i", "z"))
     names = F.array(*[F.lit(r) for r in recipes])

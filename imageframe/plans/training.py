@@ -19,7 +19,7 @@ from imageframe.functions import nets
 from imageframe.functions import paths as P
 from imageframe.operators import images as I
 from imageframe.operators import training as T
-from imageframe.plans.common import image_files, keep_current
+from imageframe.plans.common import image_bytes, keep_current
 from imageframe.plans.evaluation import confusion
 from imageframe.plans.sampling import split_by_hash
 from imageframe.session import cut_lineage, fresh_path, read_table
@@ -30,7 +30,7 @@ SEED = 123
 
 
 def _labelled_inputs(spark, data_dir, recipe="archive_cnn", size=CNN_INPUT) -> DataFrame:
-    inputs = T.model_inputs(image_files(spark, data_dir), recipe, size, keep=("file_id", "path"))
+    inputs = T.model_inputs(image_bytes(spark, data_dir), recipe, size, keep=("file_id", "path"))
     cur = keep_current(spark, data_dir, inputs).withColumn("label", P.label_by_name_or_parent("path"))
     return cur.where(F.col("label").isNotNull())
 
@@ -48,7 +48,7 @@ def cnn_gradient_step(spark: SparkSession, data_dir: str, version: int = 2) -> D
 
 def _colour_features(spark, data_dir) -> DataFrame:
     """Current decodable files with channel means scaled to [0, 1] and their tree label."""
-    m = I.channel_means(image_files(spark, data_dir), keep=("file_id", "path", "modification_time"))
+    m = I.channel_means(image_bytes(spark, data_dir), keep=("file_id", "path", "modification_time"))
     cur = keep_current(spark, data_dir, m).withColumn("label", P.label_by_name_or_parent("path"))
     return cur.select(
         "file_id", "label", *[(F.col(f"{c}_mean") / 255.0).alias(c) for c in ("r", "g", "b")]
@@ -96,7 +96,7 @@ def predict_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flat_train_candidates(spark, data_dir, dataset):
-    files = image_files(spark, data_dir).where(F.col("dataset") == dataset)
+    files = image_bytes(spark, data_dir).where(F.col("dataset") == dataset)
     return files.where(P.matches_flat_glob("path"))
 
 
@@ -170,7 +170,7 @@ def _backbone_features(spark, data_dir, weights, keep=("file_id",)) -> DataFrame
         f = nets.resnet_features(shipped.value, x, BACKBONE_BLOCKS)[0]
         return ([float(v) for v in f],)
 
-    return I.features_of(image_files(spark, data_dir), features, [I.floats("features")], keep=keep)
+    return I.features_of(image_bytes(spark, data_dir), features, [I.floats("features")], keep=keep)
 
 
 def extract_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
