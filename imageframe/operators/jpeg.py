@@ -121,12 +121,14 @@ def transcode_jpeg(df: DataFrame, key: str = "file_id", content: str = "content"
     """
     spark = df.sparkSession
     tagged = df.withColumn("_jpeg_id", F.sha2(F.concat_ws(":", F.col(key).cast("string"), F.md5(content)), 256))
-    jpegs = tagged.where(is_jpeg(content))
+    # Rows without bytes are not JPEG; they must pass through, not vanish with a null test.
+    flag = F.coalesce(is_jpeg(content), F.lit(False))
+    jpegs = tagged.where(flag)
     folder = fresh_path(spark, "jpeg-staging")
     # Staging must finish before the image source lists the folder; the row
     # id to file mapping stays in shared storage, not on the driver.
     staged = cut_lineage(_stage(jpegs.dropDuplicates(["_jpeg_id"]), key, content, folder))
-    others = tagged.where(~is_jpeg(content)).drop("_jpeg_id")
+    others = tagged.where(~flag).drop("_jpeg_id")
     if staged.isEmpty():
         return others.unionByName(jpegs.drop("_jpeg_id"))
     decoded = _to_png(spark.read.format("image").option("dropInvalid", "false").load(folder))

@@ -35,11 +35,21 @@ def archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def members(spark: SparkSession, data_dir: str, suffix_only: bool = False, with_content: bool = True) -> DataFrame:
-    """Regular-file members of every readable archive (only tar-suffixed paths when ``suffix_only``)."""
+    """Regular-file members of every readable archive (only tar-suffixed paths when ``suffix_only``).
+
+    With ``spark.imageframe.jpeg=jvm`` complete JPEG members are decoded by
+    Spark's JVM image reader (see :mod:`imageframe.operators.jpeg`).
+    """
+    from imageframe.operators import jpeg
+
     src = archives(spark, data_dir)
     if suffix_only:
         src = A.archive_sources(src)
-    return A.explode_archives(src, keep=("archive_id",), with_content=with_content)
+    rows = A.explode_archives(src, keep=("archive_id",), with_content=with_content)
+    if with_content and jpeg.enabled(rows):
+        keyed = rows.withColumn("_member_key", F.concat_ws(":", "archive_id", "member_index"))
+        rows = jpeg.transcode_jpeg(keyed, key="_member_key").drop("_member_key")
+    return rows
 
 
 def decoded_members(spark: SparkSession, data_dir: str, suffix_only: bool = False) -> DataFrame:
@@ -74,7 +84,12 @@ def explode_tar_members(spark: SparkSession, data_dir: str, unreadable_report: s
 
 def _decoded_entries(spark, data_dir, keep=("archive_id",)) -> DataFrame:
     """Status rows and decoded regular members of every archive, from one read of each archive."""
+    from imageframe.operators import jpeg
+
     rows = A.explode_archives(archives(spark, data_dir), keep=keep, with_status=True)
+    if jpeg.enabled(rows):
+        keyed = rows.withColumn("_member_key", F.concat_ws(":", "archive_id", "entry_index"))
+        rows = jpeg.transcode_jpeg(keyed, key="_member_key").drop("_member_key")
     decoded = I.decode_summary(rows, keep=(*keep, "entry_kind", "readable", "member_name", "size"))
     return decoded.withColumn("is_member", F.col("entry_kind") == "file").withColumn(
         "is_status", F.col("entry_kind") == "archive"

@@ -56,3 +56,18 @@ def test_queries_use_the_jvm_path_when_enabled(spark, data_root):
     finally:
         spark.conf.unset("spark.imageframe.jpeg")
     assert with_jvm == plain
+
+
+def test_archive_members_use_the_jvm_path_when_enabled(spark, data_root):
+    import os
+
+    from imageframe.plans import archives
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    plain = (archives.count_batches(spark, data_dir).collect(), archives.count_images(spark, data_dir).collect())
+    spark.conf.set("spark.imageframe.jpeg", "jvm")
+    try:
+        with_jvm = (archives.count_batches(spark, data_dir).collect(), archives.count_images(spark, data_dir).collect())
+    finally:
+        spark.conf.unset("spark.imageframe.jpeg")
+    assert with_jvm == plain
