@@ -76,7 +76,7 @@ def explode_tar_members(spark: SparkSession, data_dir: str, unreadable_report: s
         A.explode_archives(archives(spark, data_dir), keep=("archive_id", "path"), with_content=False, with_status=True)
     )
     status = rows.where(F.col("entry_kind") == "archive")
-    status.where(~F.col("readable")).select("archive_id", "path", "kind").write.mode("overwrite").parquet(
+    status.where(~F.col("readable")).select("archive_id", "path", "kind").write.mode("errorifexists").parquet(
         unreadable_report or fresh_path(spark, "unreadable-archives")
     )
     return rows.where(F.col("entry_kind") == "file").select("archive_id", "member_index", "member_name", "size", "md5")
@@ -303,7 +303,7 @@ def run_archive_job(
     loaded = Observation("archive_loaded")
     plan = classified_members(spark, data_dir, partitions, batch_size, loaded, models)
     start = time.perf_counter()
-    plan.write.mode("overwrite").parquet(target)
+    plan.write.mode("errorifexists").parquet(target)
     seconds = time.perf_counter() - start
     written = spark.read.parquet(target)
     per_shard = written.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()

@@ -66,7 +66,7 @@ def label_by_name_or_parent(spark: SparkSession, data_dir: str, quarantine: str
     """
     labelled = _distinct_paths(spark, data_dir).select("path", P.label_by_name_or_parent("path").alias("label"))
     target = quarantine or fresh_path(spark, "unlabelled-paths")
-    labelled.where(F.col("label").isNull()).select("path").write.mode("overwrite").parquet(target)
+    labelled.where(F.col("label").isNull()).select("path").write.mode("errorifexists").parquet(target)
     return labelled
 
 

@@ -117,8 +117,8 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str, output: str | None
     # two writes below do not decode the listing twice.
     checked = cut_lineage(d.withColumn("reason", reason))
     target = output or fresh_path(spark, "quarantine_bad_files")
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{target}/good")
-    checked.where(F.col("reason").isNotNull()).select("file_id", "path", "reason").write.mode("overwrite").parquet(
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{target}/good")
+    checked.where(F.col("reason").isNotNull()).select("file_id", "path", "reason").write.mode("errorifexists").parquet(
         f"{target}/quarantine"
     )
     return spark.read.parquet(f"{target}/quarantine")

@@ -178,7 +178,7 @@ def extract_features(spark: SparkSession, data_dir: str, output: str | None = No
     from imageframe.operators.versions import distinct_files
 
     target = output or fresh_path(spark, "features")
-    distinct_files(_backbone_features(spark, data_dir, backbone_weights())).write.mode("overwrite").parquet(target)
+    distinct_files(_backbone_features(spark, data_dir, backbone_weights())).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
