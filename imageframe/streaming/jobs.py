@@ -2,9 +2,11 @@
 
 Every job reads a folder of Parquet files as they land, keeps its progress
 and state in a checkpoint folder, and writes through ``foreachBatch`` into
-one sub-folder per micro-batch id.  A micro-batch that is replayed after a
-failure or restart overwrites its own sub-folder, so results are neither
-lost nor duplicated; :func:`latest_by_key` reads the final state back.
+one sub-folder per micro-batch id and attempt.  A micro-batch replayed after
+a failure or restart writes a new attempt next to the old one (nothing is
+overwritten); its rows are the same, and readers keep one attempt per batch
+id, so results are neither lost nor duplicated.  :func:`latest_by_key`
+reads the final state back.
 
 Repeated deliveries of listing rows are removed with watermarked stateful
 de-duplication on the arrival time, so that state is dropped once the
@@ -14,6 +16,9 @@ exact de-duplication state.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,9 +42,22 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
 
 
+def attempt_path(output: str, batch_id: int) -> str:
+    """A new folder for one attempt at one micro-batch."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+    return f"{output}/batch_id={batch_id}/attempt={attempt}"
+
+
+def committed(spark: SparkSession, output: str) -> DataFrame:
+    """All rows of a per-batch output, one attempt per batch id (the first one written)."""
+    rows = spark.read.parquet(output)
+    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def _batch_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(attempt_path(output, batch_id))
 
     return write
 
@@ -56,14 +74,14 @@ def run_to_end(stream: DataFrame, checkpoint: str, output: str, mode: str = "upd
 
 def latest_by_key(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
     """Final state: per key, the row from the newest micro-batch that updated it."""
-    rows = spark.read.parquet(output)
+    rows = committed(spark, output)
     value_cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("v"))
     return latest.select(*keys, "v.*")
 
 
 def all_rows(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).drop("batch_id")
+    return committed(spark, output).drop("batch_id")
 
 
 # ---------------------------------------------------------------- the jobs
@@ -94,15 +112,14 @@ def label_counts_windowed(files: DataFrame, checkpoint: str, output: str, late_o
     tagged = once.withColumn("late", delay > LATE_AFTER_HOURS * 3_600_000_000)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where("late").select("file_id", "path", "modification_time", "scanned_at").write.mode("overwrite").parquet(
-            f"{late_output}/batch_id={batch_id}"
-        )
+        batch.where("late").select("file_id", "path", "modification_time", "scanned_at").write.mode(
+            "errorifexists").parquet(attempt_path(late_output, batch_id))
         counts = (
             batch.where(~F.col("late"))
             .groupBy(P.utc_hour_start("modification_time").alias("window_start"), P.label_by_name_or_parent("path").alias("label"))
             .agg(F.count(F.lit(1)).alias("files"))
         )
-        counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        counts.write.mode("errorifexists").parquet(attempt_path(output, batch_id))
 
     query = (
         tagged.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -113,7 +130,7 @@ def label_counts_windowed(files: DataFrame, checkpoint: str, output: str, late_o
 
 def read_label_counts(spark: SparkSession, output: str) -> DataFrame:
     """Per (hour, label) the sum over micro-batches (each file is counted in exactly one batch)."""
-    rows = spark.read.parquet(output)
+    rows = committed(spark, output)
     return rows.groupBy("window_start", "label").agg(F.sum("files").alias("files"))
 
 
@@ -152,13 +169,13 @@ def explode_archives_stream(archives: DataFrame, checkpoint: str, output: str, u
         rows = cut_lineage(A.explode_archives(A.archive_sources(batch), keep=("archive_id", "path"),
                                               with_content=False, with_status=True))
         status = rows.where(F.col("entry_kind") == "archive")
-        status.where(~F.col("readable")).select("archive_id", "path", "kind").write.mode("overwrite").parquet(
-            f"{unreadable_output}/batch_id={batch_id}"
+        status.where(~F.col("readable")).select("archive_id", "path", "kind").write.mode("errorifexists").parquet(
+            attempt_path(unreadable_output, batch_id)
         )
         members = rows.where(F.col("entry_kind") == "file").select(
             "archive_id", "member_index", "member_name", "size", P.is_sidecar("member_name").alias("is_sidecar")
         )
-        members.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        members.write.mode("errorifexists").parquet(attempt_path(output, batch_id))
 
     query = (
         archives.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
@@ -168,20 +185,21 @@ def explode_archives_stream(archives: DataFrame, checkpoint: str, output: str, u
 
 def classify_images_stream(files: DataFrame, model: ModelSpec, checkpoint: str, output: str, quarantine: str) -> None:
     """Classify each arriving file version once; undecodable files go to a quarantine table."""
-    from imageframe.operators.images import decode_summary
-
     once = files.withWatermark("scanned_at", REDELIVERY_DELAY).dropDuplicates(["file_id", "scanned_at"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("file_id", "path", "scanned_at", "content")
-        checked = decode_summary(batch, keep=("file_id", "path", "scanned_at"))
-        checked.where(~F.col("ok")).select("file_id", "path", "scanned_at").write.mode("overwrite").parquet(
-            f"{quarantine}/batch_id={batch_id}"
+        from imageframe.session import cut_lineage
+
+        # One decode per file: undecodable rows come back with a null class.
+        scored = cut_lineage(score_images(batch.select("file_id", "path", "scanned_at", "content"), [model],
+                                          keep=("file_id", "path", "scanned_at"), with_logits=False,
+                                          keep_undecodable=True))
+        pred = F.col(f"{model.name}_pred")
+        scored.where(pred.isNull()).select("file_id", "path", "scanned_at").write.mode("errorifexists").parquet(
+            attempt_path(quarantine, batch_id)
         )
-        scored = score_images(batch, [model], keep=("file_id", "path", "scanned_at"), with_logits=False)
-        scored.select("file_id", "path", "scanned_at", F.col(f"{model.name}_pred").alias("pred")).withColumn(
-            "batch_id", F.lit(batch_id)
-        ).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        scored.where(pred.isNotNull()).select("file_id", "path", "scanned_at", pred.alias("pred")).write.mode(
+            "errorifexists").parquet(attempt_path(output, batch_id))
 
     query = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -48,7 +48,7 @@ def test_dedupe_and_windowed_counts_survive_a_restart(spark, tmp_path):
     assert final == {1: 3, 2: 1, 3: 1, 4: 2}
     counts = {(r["window_start"].hour, r["label"]): r["files"] for r in J.read_label_counts(spark, out2).collect()}
     assert counts == {(8, 0): 1, (8, 1): 1}
-    late_ids = sorted(r["file_id"] for r in spark.read.parquet(late).collect())
+    late_ids = sorted(r["file_id"] for r in J.all_rows(spark, late).collect())
     assert late_ids == [3, 4]
 
 
@@ -83,4 +83,13 @@ def test_archive_stream_emits_members_once(spark, tmp_path):
                                   f"{base}/ck", f"{base}/out", f"{base}/bad")
     members = sorted((r["archive_id"], r["member_index"], r["is_sidecar"]) for r in J.all_rows(spark, f"{base}/out").collect())
     assert members == [(1, 0, True), (1, 1, False)]
-    assert [r["archive_id"] for r in spark.read.parquet(f"{base}/bad").collect()] == [2]
+    assert [r["archive_id"] for r in J.all_rows(spark, f"{base}/bad").collect()] == [2]
+
+
+def test_a_replayed_batch_is_read_once(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    for _attempt in range(2):
+        rows.write.mode("errorifexists").parquet(J.attempt_path(out, 0))
+    spark.createDataFrame([(3, "c")], "k long, v string").write.parquet(J.attempt_path(out, 1))
+    assert sorted(r.k for r in J.all_rows(spark, out).collect()) == [1, 2, 3]
