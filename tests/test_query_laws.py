@@ -240,3 +240,21 @@ def test_decode_and_bulk_labels_match_a_plain_python_pass(spark, data_dir):
         for kind, _name, payload in read_tar(a["content"]) or []:
             members += kind == "file" and codec.decode(payload) is not None
     assert models.label_images_csv(spark, data_dir).count() == len(flat) + members
+
+
+def test_scores_do_not_depend_on_batching_or_partitioning(spark, data_dir):
+    from imageframe.plans import models
+
+    a = sorted((r["file_id"], r["pred"]) for r in models.score_cnn(spark, data_dir, batch_size=1).collect())
+    b = sorted((r["file_id"], r["pred"]) for r in models.score_cnn(spark, data_dir, batch_size=16).collect())
+    assert a == b
+    two = sorted(tuple(r)[:5] for r in archives.classified_members(spark, data_dir, partitions=2, batch_size=3).collect())
+    eight = sorted(tuple(r)[:5] for r in archives.classified_members(spark, data_dir, partitions=8, batch_size=8).collect())
+    assert two == eight
+    split_a = sorted(tuple(r) for r in sampling.train_val_split(spark, data_dir).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        split_b = sorted(tuple(r) for r in sampling.train_val_split(spark, data_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert split_a == split_b
