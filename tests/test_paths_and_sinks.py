@@ -66,3 +66,15 @@ def test_catalog_merge_is_idempotent_and_order_free(spark, tmp_path):
 
 def _state(catalog):
     return sorted(tuple(r) for r in catalog.table().select("path", "file_id", "versions").collect())
+
+
+def test_sample_lines_pad_names_without_cutting(spark):
+    from imageframe.plans.archives import prediction_lines
+
+    long_name = "x" * 30 + ".jpg"
+    rows = [(1, 0, "images/112.jpg", 0, 1), (1, 1, f"a/{long_name}", 1, 1), (1, 2, "über.jpg", 1, 0)]
+    df = spark.createDataFrame(rows, "archive_id long, member_index int, member_name string, cnn_pred int, tint_pred int")
+    lines = {r.member_index: r.line for r in prediction_lines(df).collect()}
+    assert lines[0] == "112.jpg" + " " * 18 + "  CNN=cat,  Tint=dog"
+    assert lines[1] == long_name + "  CNN=dog,  Tint=dog"
+    assert lines[2] == "über.jpg" + " " * 17 + "  CNN=dog,  Tint=cat"

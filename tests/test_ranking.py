@@ -57,3 +57,10 @@ def test_scans_match_windows_with_a_dominant_group(spark):
         | ~F.col("best").eqNullSafe(F.col("w_best"))
     ).count()
     assert got.count() == 2000 and bad == 0
+
+
+def test_median_with_even_counts_nulls_and_single_rows(spark):
+    rows = [("a", 1.0, 1), ("a", 4.0, 2), ("a", None, 3), ("a", 2.0, 4), ("a", 3.0, 5), ("b", 7.0, 6), (None, 5.0, 7)]
+    df = spark.createDataFrame(rows, "g string, x double, k int")
+    got = {r["g"]: r["median"] for r in group_median(df, ["g"], "x", "k").collect()}
+    assert got == {"a": 2.5, "b": 7.0, None: 5.0}
