@@ -57,3 +57,40 @@ def test_explode_in_spark(spark):
     assert status == {1: ("tar", True, 6), 2: ("gzip", True, 6), 3: ("other", False, None), 4: ("other", True, 0)}
     kinds = df.select("archive_id", A.container_kind("content").alias("k")).collect()
     assert {r["archive_id"]: r["k"] for r in kinds} == {1: "tar", 2: "gzip", 3: "other", 4: "other"}
+
+
+def test_archive_queries_on_a_crafted_table(spark, tmp_path):
+    import datetime as dt
+
+    from imageframe.plans import archives as plans
+
+    unsafe = tar_bytes([
+        ("file", "a.jpg", IMG),
+        ("file", "../escape.jpg", IMG),
+        ("file", "/abs/x.jpg", IMG),
+        ("file", "a.jpg", IMG),
+        ("symlink", "dir/._link.jpg", "a.jpg"),
+    ])
+    rows = [
+        (1, "x/one.tar", unsafe),
+        (2, "x/two.tar.gz", tar_bytes(MESSY, gz=True)),
+        (3, "x/three.TAR", unsafe),
+        (4, "x/sums.md5", b"made up for the test"),
+    ]
+    t = dt.datetime(2026, 3, 1)
+    table = spark.createDataFrame(
+        [(aid, "d", path, t, len(data), data) for aid, path, data in rows],
+        "archive_id long, dataset string, path string, modification_time timestamp, length long, content binary",
+    )
+    folder = str(tmp_path / "tables")
+    table.write.parquet(f"{folder}/archives.parquet")
+
+    problems = {(r.archive_id, r.entry_index): list(r.problems) for r in plans.unsafe_member_names(spark, folder).collect()}
+    assert problems[(1, 1)] == ["escape"]
+    assert problems[(1, 2)] == ["absolute"]
+    assert problems[(1, 3)] == ["repeated"]
+    assert problems[(1, 4)] == ["link", "sidecar"]
+    assert (1, 0) not in problems
+
+    listed = {r.archive_id: (r.kind, r.readable, r.suffix_ok) for r in plans.list_archive_files(spark, folder).collect()}
+    assert listed == {1: ("tar", True, True), 2: ("gzip", True, True), 3: ("tar", True, False), 4: ("other", False, False)}
