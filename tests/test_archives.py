@@ -94,3 +94,50 @@ def test_archive_queries_on_a_crafted_table(spark, tmp_path):
 
     listed = {r.archive_id: (r.kind, r.readable, r.suffix_ok) for r in plans.list_archive_files(spark, folder).collect()}
     assert listed == {1: ("tar", True, True), 2: ("gzip", True, True), 3: ("tar", True, False), 4: ("other", False, False)}
+
+
+def test_classify_archive_end_to_end_on_crafted_tables(spark, tmp_path):
+    import datetime as dt
+
+    import numpy as np
+
+    from imageframe.functions import nets
+    from imageframe.plans import archives as plans
+
+    red = np.zeros((6, 6, 3), np.uint8)
+    red[:, :, 0] = 200
+    blue = np.zeros((6, 6, 3), np.uint8)
+    blue[:, :, 2] = 200
+    members = [
+        ("file", "images/._r.jpg", b"\x00\x05\x16\x07"),
+        ("file", "images/r.jpg", png(red)),
+        ("file", "images/b.jpg", png(blue)),
+        ("file", "images/cut.jpg", png(blue)[:30]),
+        ("file", "images/r.jpg", png(blue)),
+    ]
+    t = dt.datetime(2026, 3, 1)
+    archive_rows = [(1, "x/a.tar", tar_bytes(members)), (2, "x/notes.txt", tar_bytes(members))]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(aid, "d", p, t, len(c), c) for aid, p, c in archive_rows],
+        "archive_id long, dataset string, path string, modification_time timestamp, length long, content binary",
+    ).write.parquet(f"{folder}/archives.parquet")
+    # Tint head made up for the test: logits [R, B], so dog exactly when blue exceeds red.
+    tensors = {"tint": {"fc.weight": np.array([[1, 0, 0], [0, 0, 1]], np.float32), "fc.bias": np.zeros(2, np.float32)},
+               "cnn": nets.cnn_init(0, 8)}
+    weight_rows = []
+    for tid, (model, version) in enumerate([("tint", 1), ("cnn", 2)]):
+        for name, arr in tensors[model].items():
+            weight_rows.append((len(weight_rows), model, version, name, list(arr.shape), [float(v) for v in arr.ravel()],
+                                8, "archive_cnn", t))
+    spark.createDataFrame(
+        weight_rows,
+        "tensor_id long, model string, version int, name string, shape array<int>, values array<float>, "
+        "input_size int, recipe string, saved_at timestamp",
+    ).write.parquet(f"{folder}/model_weights.parquet")
+
+    got = sorted((r.archive_id, r.member_index, r.member_name, r.tint_pred)
+                 for r in plans.classify_archive(spark, folder).collect())
+    assert got == [(1, 1, "images/r.jpg", 0), (1, 2, "images/b.jpg", 1), (1, 4, "images/r.jpg", 1)]
+    counts = plans.count_images(spark, folder).first()
+    assert (counts.members_loaded, counts.images_decoded, counts.sidecars) == (10, 6, 2)
