@@ -258,3 +258,31 @@ def test_scores_do_not_depend_on_batching_or_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert split_a == split_b
+
+
+def test_quarantine_reasons_follow_their_order(spark, tmp_path):
+    import datetime as dt
+
+    from images_for_tests import pattern, png
+
+    good = png(pattern(4, 4))
+    t = dt.datetime(2026, 3, 1)
+    # Made-up listing rows, one per reason, plus a good file and a repeated row.
+    rows = [
+        (1, "hdfs://x/datasets/d/cats/ok.jpg", len(good), good),
+        (2, "hdfs://x/datasets/d/cats/wrong.jpg", 999, good),
+        (3, "hdfs://x/datasets/d/cats/empty.jpg", 0, b""),
+        (4, "hdfs://x/datasets/d/cats/._side.jpg", 8, b"\x00\x05\x16\x07side"),
+        (5, "hdfs://x/datasets/d/cats/_thumb-1.jpg", len(good), good),
+        (6, "hdfs://x/datasets/d/cats/notes.txt", 20, b"made up for the test"),
+        (7, "hdfs://x/datasets/d/birds/b.jpg", len(good), good),
+        (7, "hdfs://x/datasets/d/birds/b.jpg", len(good), good),
+    ]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(fid, "d", p, t, n, c, t) for fid, p, n, c in rows],
+        "file_id long, dataset string, path string, modification_time timestamp, length long, content binary, "
+        "scanned_at timestamp",
+    ).write.parquet(f"{folder}/image_files.parquet")
+    got = {r.file_id: r.reason for r in pixels.quarantine_bad_files(spark, folder).collect()}
+    assert got == {2: "length_mismatch", 3: "empty", 4: "sidecar", 5: "hidden", 6: "not_image", 7: "no_label"}
