@@ -286,3 +286,27 @@ def test_quarantine_reasons_follow_their_order(spark, tmp_path):
     ).write.parquet(f"{folder}/image_files.parquet")
     got = {r.file_id: r.reason for r in pixels.quarantine_bad_files(spark, folder).collect()}
     assert got == {2: "length_mismatch", 3: "empty", 4: "sidecar", 5: "hidden", 6: "not_image", 7: "no_label"}
+
+
+def test_folder_scans_on_a_crafted_listing(spark, tmp_path):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1)
+    names = ["a.jpg", "b.jpeg", "C.JPG", "d.png", "sub/e.jpg", "_f.jpg", "10.jpg", "2.jpg"]
+    rows = [(i, "pets", f"hdfs://lake/datasets/pets/{n}", t, 1, b"x", t) for i, n in enumerate(names)]
+    rows.append((99, None, "hdfs://lake/datasets/unsorted/z.JPEG", t, 1, b"x", t))
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        rows, "file_id long, dataset string, path string, modification_time timestamp, length long, content binary, "
+              "scanned_at timestamp",
+    ).write.parquet(f"{folder}/image_files.parquet")
+
+    flat = sorted((r.folder.rsplit("/", 1)[-1], r.name, r.rank) for r in listing.scan_image_dir(spark, folder).collect())
+    assert flat == [("pets", "10.jpg", 1), ("pets", "2.jpg", 2), ("pets", "_f.jpg", 3), ("pets", "a.jpg", 4),
+                    ("pets", "b.jpeg", 5), ("sub", "e.jpg", 1)]
+    tree = sorted((r.root.rsplit("/", 1)[-1], r.rel_path, r.rank)
+                  for r in listing.scan_image_tree(spark, folder, lake_root="hdfs://lake/datasets").collect())
+    assert tree == [("pets", "10.jpg", 1), ("pets", "2.jpg", 2), ("pets", "C.JPG", 3), ("pets", "_f.jpg", 4),
+                    ("pets", "a.jpg", 5), ("pets", "b.jpeg", 6), ("pets", "sub/e.jpg", 7), ("unsorted", "z.JPEG", 1)]
+    with pytest.raises(listing.NoMatchingFiles):
+        listing.scan_image_dir(spark, folder, folders=["hdfs://lake/datasets/none"])
