@@ -310,3 +310,28 @@ def test_folder_scans_on_a_crafted_listing(spark, tmp_path):
                     ("pets", "a.jpg", 5), ("pets", "b.jpeg", 6), ("pets", "sub/e.jpg", 7), ("unsorted", "z.JPEG", 1)]
     with pytest.raises(listing.NoMatchingFiles):
         listing.scan_image_dir(spark, folder, folders=["hdfs://lake/datasets/none"])
+
+
+def test_training_log_reports_on_a_crafted_log(spark, tmp_path):
+    import datetime as dt
+
+    from imageframe.plans import training_logs
+
+    t = dt.datetime(2026, 3, 1)
+    # Run 1: epochs 1-3, then a resume that starts again at epoch 1; run 2 never rises above 0.
+    lines = [(1, 1, 0.5), (1, 2, 0.8), (1, 3, 0.8), (1, 1, 0.6), (2, 1, 0.0), (2, 2, 0.0)]
+    rows = [(run, "cnn", e, 5, 32, 1e-3, 0.5, acc, 0.5, 10.0, t + dt.timedelta(minutes=i))
+            for i, (run, e, acc) in enumerate(lines)]
+    rows.append(rows[1])  # a line shipped twice
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        rows, "run_id long, model string, epoch int, epochs_planned int, batch_size int, lr double, loss double, "
+              "val_accuracy double, val_precision double, seconds double, logged_at timestamp",
+    ).write.parquet(f"{folder}/train_epochs.parquet")
+    best = {r.run_id: (r.epoch, r.val_accuracy, r.lines) for r in training_logs.best_epoch(spark, folder).collect()}
+    assert best == {1: (2, 0.8, 4)}
+    saves = sorted((r.segment, r.epoch, r.val_accuracy, r.previous_best)
+                   for r in training_logs.checkpoint_saves(spark, folder).where("run_id = 1").collect())
+    assert saves == [(1, 1, 0.5, 0.0), (1, 2, 0.8, 0.5), (2, 1, 0.6, 0.0)]
+    resumed = {r.run_id: (r.restarts, r.epochs_before, r.lines) for r in training_logs.resumed_run_detection(spark, folder).collect()}
+    assert resumed == {1: (1, 3, 4)}
