@@ -335,3 +335,38 @@ def test_training_log_reports_on_a_crafted_log(spark, tmp_path):
     assert saves == [(1, 1, 0.5, 0.0), (1, 2, 0.8, 0.5), (2, 1, 0.6, 0.0)]
     resumed = {r.run_id: (r.restarts, r.epochs_before, r.lines) for r in training_logs.resumed_run_detection(spark, folder).collect()}
     assert resumed == {1: (1, 3, 4)}
+
+
+def test_bench_reports_on_crafted_runs(spark, tmp_path):
+    import datetime as dt
+
+    from imageframe.plans import benchmarks
+
+    t = dt.datetime(2026, 3, 1)
+    # (run, workers, partitions, batch, loaded, scored, batches, seconds), made up for the test.
+    runs = [
+        (1, 1, 4, 8, 512, 256, 35, 23.11),     # half scored: one sidecar per image
+        (2, 1, 0, 8, 100, 90, 20, None),       # failed, and too many batches for one partition
+        (3, 2, 4, 8, 10, 12, 1, 0.0),          # zero time, more scored than loaded, too few batches
+        (4, 2, 4, 0, 10, 5, 1, 1.0),           # bad batch size, reported alone
+        (5, 2, 4, 8, 10, 0, 0, 2.0),           # nothing scored
+    ]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(r, "lab-a", w, 4, p, b, "x.tar", lo, sc, ba, s, t) for r, w, p, b, lo, sc, ba, s in runs],
+        "run_id long, cluster string, workers int, cores_per_worker int, partitions int, batch_size int, "
+        "archive_path string, images_loaded long, images_scored long, batches long, seconds double, started_at timestamp",
+    ).write.parquet(f"{folder}/bench_runs.parquet")
+    problems = {r.run_id: list(r.problems) for r in benchmarks.validate_bench_runs(spark, folder).collect()}
+    assert problems == {
+        1: ["half_scored"],
+        2: ["failed", "batches_high"],
+        3: ["zero_time", "scored_gt_loaded", "batches_low"],
+        4: ["bad_batch_size"],
+        5: ["half_scored"],
+    }
+    report = {r.run_id: (r.reported_rate, r.scored_rate, r.inflation) for r in benchmarks.throughput_report(spark, folder).collect()}
+    assert abs(report[1][0] - 512 / 23.11) < 1e-9 and report[1][2] == 2.0
+    assert report[2][:2] == (None, None)
+    assert report[3][:2] == (float("inf"), float("inf"))
+    assert report[5][2] is None
