@@ -370,3 +370,42 @@ def test_bench_reports_on_crafted_runs(spark, tmp_path):
     assert report[2][:2] == (None, None)
     assert report[3][:2] == (float("inf"), float("inf"))
     assert report[5][2] is None
+
+
+def test_weight_checks_on_crafted_versions(spark, tmp_path):
+    import datetime as dt
+
+    from imageframe.plans import models
+    from imageframe.sources import weights as W
+
+    t = dt.datetime(2026, 3, 1)
+    # Made-up tensors: tint v1 valid, v2 with a short bias, v3 missing a tensor and carrying an extra one;
+    # head v1 with a wrong shape.
+    rows = [
+        ("tint", 1, "fc.weight", [2, 3], [0.0] * 6), ("tint", 1, "fc.bias", [2], [0.0, 0.0]),
+        ("tint", 2, "fc.weight", [2, 3], [0.0] * 6), ("tint", 2, "fc.bias", [2], [0.0]),
+        ("tint", 3, "fc.weight", [2, 3], [0.0] * 6), ("tint", 3, "fc.extra", [1], [0.0]),
+        ("head", 1, "fc.weight", [3, 2], [0.0] * 6), ("head", 1, "fc.bias", [2], [0.0, 0.0]),
+    ]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(i, m, v, n, s, vals, 8, "eval", t + dt.timedelta(days=v)) for i, (m, v, n, s, vals) in enumerate(rows)],
+        "tensor_id long, model string, version int, name string, shape array<int>, values array<float>, "
+        "input_size int, recipe string, saved_at timestamp",
+    ).write.parquet(f"{folder}/model_weights.parquet")
+    report = {(r.model, r.version): (r.tensors, r.bad_tensors, r.missing, r.extra, r.valid)
+              for r in models.validate_model_weights(spark, folder).collect()}
+    assert report == {
+        ("tint", 1): (2, 0, 0, 0, True),
+        ("tint", 2): (2, 1, 0, 0, False),
+        ("tint", 3): (2, 0, 1, 1, False),
+        ("head", 1): (2, 1, 0, 0, False),
+    }
+    latest = {r.model: (r.version, r.skipped) for r in models.latest_model_version(spark, folder).collect()}
+    assert latest == {"tint": (1, 2), "head": (None, 1)}
+    table = spark.read.parquet(f"{folder}/model_weights.parquet")
+    assert W.load_model(table, "tint")["version"] == 1
+    with pytest.raises(W.InvalidWeights):
+        W.load(table, "tint", 2)
+    with pytest.raises(W.InvalidWeights):
+        W.load(table, "head")
