@@ -409,3 +409,32 @@ def test_weight_checks_on_crafted_versions(spark, tmp_path):
         W.load(table, "tint", 2)
     with pytest.raises(W.InvalidWeights):
         W.load(table, "head")
+
+
+def test_balance_and_size_census_on_a_crafted_listing(spark, tmp_path):
+    import datetime as dt
+
+    from images_for_tests import pattern, png
+
+    t = dt.datetime(2026, 3, 1)
+    small, grey = png(pattern(10, 300, 3)), png(pattern(250, 240, 1))
+    # Made-up listing: an old version of cat.1 is superseded by an undecodable one.
+    rows = [
+        (1, "d", "hdfs://x/datasets/d/cat.1.jpg", t, small),
+        (2, "d", "hdfs://x/datasets/d/cat.1.jpg", t + dt.timedelta(days=1), b"<html>made up</html>"),
+        (3, "d", "hdfs://x/datasets/d/dogs/9.jpg", t, grey),
+        (4, "d", "hdfs://x/datasets/d/bird.jpg", t, small),
+        (5, None, "hdfs://x/datasets/unsorted/Cat.5.jpg", t, grey),
+    ]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(fid, ds, p, m, len(c), c, m) for fid, ds, p, m, c in rows],
+        "file_id long, dataset string, path string, modification_time timestamp, length long, content binary, "
+        "scanned_at timestamp",
+    ).write.parquet(f"{folder}/image_files.parquet")
+    balance = {r.dataset: (r.cats, r.dogs, r.unlabelled, r.undecodable, r.dog_share)
+               for r in pixels.dataset_label_balance(spark, folder).collect()}
+    assert balance == {"d": (1, 1, 1, 1, 0.5), None: (1, 0, 0, 0, 0.0)}
+    census = {(r.dataset, r.channels): (r.images, r.min_side, r.max_side, r.upscaled)
+              for r in pixels.image_size_census(spark, folder).collect()}
+    assert census == {("d", 3): (2, 10, 300, 2), ("d", 1): (1, 240, 250, 0), (None, 1): (1, 240, 250, 0)}
