@@ -438,3 +438,28 @@ def test_balance_and_size_census_on_a_crafted_listing(spark, tmp_path):
     census = {(r.dataset, r.channels): (r.images, r.min_side, r.max_side, r.upscaled)
               for r in pixels.image_size_census(spark, folder).collect()}
     assert census == {("d", 3): (2, 10, 300, 2), ("d", 1): (1, 240, 250, 0), (None, 1): (1, 240, 250, 0)}
+
+
+def test_throughput_summary_on_crafted_runs(spark, tmp_path):
+    import datetime as dt
+
+    from imageframe.plans import benchmarks
+
+    t = dt.datetime(2026, 3, 1)
+    # (run, cluster, workers, scored, seconds), made up for the test; rates 10, 20, 40, 30 and a failure.
+    runs = [(1, "a", 1, 100, 10.0), (2, "a", 1, 200, 10.0), (3, "a", 2, 400, 10.0), (4, "a", 2, 300, 10.0),
+            (5, "a", 2, 300, None), (6, "b", 2, 50, 1.0)]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(r, c, w, 4, 4, 8, "x.tar", s, s, 1 + s // 8, sec, t) for r, c, w, s, sec in runs],
+        "run_id long, cluster string, workers int, cores_per_worker int, partitions int, batch_size int, "
+        "archive_path string, images_loaded long, images_scored long, batches long, seconds double, started_at timestamp",
+    ).write.parquet(f"{folder}/bench_runs.parquet")
+    by_config = {r.workers: (r.runs, r.median_rate, r.best_rate, r.failed)
+                 for r in benchmarks.throughput_by_config(spark, folder).collect()}
+    assert by_config == {1: (2, 15.0, 20.0, 0), 2: (3, 40.0, 50.0, 1)}
+    scaling = {(r.cluster, r.workers): (r.mean_rate, r.speedup, r.efficiency)
+               for r in benchmarks.scaling_efficiency(spark, folder).collect()}
+    assert scaling[("a", 1)] == (15.0, 1.0, 1.0)
+    assert scaling[("a", 2)] == (35.0, 35.0 / 15.0, 35.0 / 30.0)
+    assert scaling[("b", 2)] == (50.0, None, None)
