@@ -463,3 +463,30 @@ def test_throughput_summary_on_crafted_runs(spark, tmp_path):
     assert scaling[("a", 1)] == (15.0, 1.0, 1.0)
     assert scaling[("a", 2)] == (35.0, 35.0 / 15.0, 35.0 / 30.0)
     assert scaling[("b", 2)] == (50.0, None, None)
+
+
+def test_sample_predictions_take_the_first_paths_in_code_point_order(spark, tmp_path):
+    import datetime as dt
+
+    from images_for_tests import pattern, png
+
+    from imageframe.plans import evaluation
+
+    t = dt.datetime(2026, 3, 1)
+    img = png(pattern(4, 4))
+    names = [f"{i}.jpg" for i in range(12)] + ["B.jpg", "a.jpg", "Ä.jpg"]
+    rows = [(i, "d", f"hdfs://x/datasets/d/{n}", t, len(img), img, t) for i, n in enumerate(names)]
+    rows.append((99, "d", "hdfs://x/datasets/d/00.jpg", t, 3, b"bad", t))  # first by path, but undecodable
+    weights = [(0, "tint", 1, "fc.weight", [2, 3], [1.0, 0.0, 0.0, 0.0, 0.0, 1.0], 8, "archive_cnn", t),
+               (1, "tint", 1, "fc.bias", [2], [0.0, 0.0], 8, "archive_cnn", t)]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        rows, "file_id long, dataset string, path string, modification_time timestamp, length long, content binary, "
+              "scanned_at timestamp",
+    ).write.parquet(f"{folder}/image_files.parquet")
+    spark.createDataFrame(
+        weights, "tensor_id long, model string, version int, name string, shape array<int>, values array<float>, "
+                 "input_size int, recipe string, saved_at timestamp",
+    ).write.parquet(f"{folder}/model_weights.parquet")
+    got = sorted(r.name for r in evaluation.sample_predictions(spark, folder).collect())
+    assert got == sorted(["0.jpg", "1.jpg", "10.jpg", "11.jpg", "2.jpg", "3.jpg", "4.jpg", "5.jpg", "6.jpg", "7.jpg"])
