@@ -490,3 +490,31 @@ def test_sample_predictions_take_the_first_paths_in_code_point_order(spark, tmp_
     ).write.parquet(f"{folder}/model_weights.parquet")
     got = sorted(r.name for r in evaluation.sample_predictions(spark, folder).collect())
     assert got == sorted(["0.jpg", "1.jpg", "10.jpg", "11.jpg", "2.jpg", "3.jpg", "4.jpg", "5.jpg", "6.jpg", "7.jpg"])
+
+
+def test_weekly_drift_uses_monday_weeks(spark, tmp_path):
+    import datetime as dt
+
+    from images_for_tests import pattern, png
+
+    from imageframe.plans import evaluation
+
+    blue = pattern(4, 4)
+    blue[:, :, 2] = 255
+    blue[:, :, 0] = 0
+    img = png(blue)
+    sunday, monday = dt.datetime(2026, 3, 8, 23, 0), dt.datetime(2026, 3, 9, 1, 0)
+    rows = [(1, "d", "hdfs://x/d/1.jpg", sunday, len(img), img, monday), (2, "d", "hdfs://x/d/2.jpg", monday, len(img), img, monday)]
+    weights = [(0, "tint", 1, "fc.weight", [2, 3], [1.0, 0.0, 0.0, 0.0, 0.0, 1.0], 8, "archive_cnn", sunday),
+               (1, "tint", 1, "fc.bias", [2], [0.0, 0.0], 8, "archive_cnn", sunday)]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        rows, "file_id long, dataset string, path string, modification_time timestamp, length long, content binary, "
+              "scanned_at timestamp",
+    ).write.parquet(f"{folder}/image_files.parquet")
+    spark.createDataFrame(
+        weights, "tensor_id long, model string, version int, name string, shape array<int>, values array<float>, "
+                 "input_size int, recipe string, saved_at timestamp",
+    ).write.parquet(f"{folder}/model_weights.parquet")
+    got = sorted((str(r.week), r.images, r.dog_share) for r in evaluation.prediction_drift_weekly(spark, folder).collect())
+    assert got == [("2026-03-02", 1, 1.0), ("2026-03-09", 1, 1.0)]
