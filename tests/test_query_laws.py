@@ -518,3 +518,21 @@ def test_weekly_drift_uses_monday_weeks(spark, tmp_path):
     ).write.parquet(f"{folder}/model_weights.parquet")
     got = sorted((str(r.week), r.images, r.dog_share) for r in evaluation.prediction_drift_weekly(spark, folder).collect())
     assert got == [("2026-03-02", 1, 1.0), ("2026-03-09", 1, 1.0)]
+
+
+def test_late_arrival_boundary(spark, tmp_path):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1, 12, 0)
+    day = dt.timedelta(days=1)
+    rows = [(1, t, t + day), (2, t, t + day + dt.timedelta(microseconds=1)), (2, t, t + day + dt.timedelta(microseconds=1)),
+            (3, t, t + dt.timedelta(days=3, hours=6))]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(f, "d", f"hdfs://x/{f}.jpg", m, 1, b"x", s) for f, m, s in rows],
+        "file_id long, dataset string, path string, modification_time timestamp, length long, content binary, "
+        "scanned_at timestamp",
+    ).write.parquet(f"{folder}/image_files.parquet")
+    r = listing.late_arrival_report(spark, folder).first()
+    assert (str(r.day), r.files, r.late, r.p99_over_day) == ("2026-03-01", 3, 2, True)
+    assert abs(r.max_delay_hours - 78.0) < 1e-9
