@@ -188,29 +188,25 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     return fit_toxicity(store(sample, "toxicity-texts"))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every text between 0 and 1; higher means likelier toxic.
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """Score of a text between 0 and 1; higher means likelier toxic.
 
-    Returns one row per input row with the id and ``score``.  Null and empty
-    texts get the score of a text without known n-grams.  Repeated rows give
-    repeated scores; other columns are not read.
+    Null and empty texts get the score of a text without known n-grams.
     """
-    ship_package(docs.sparkSession)
 
-    def run(batches):
-        for batch in batches:
-            data, offsets = T.utf8(batch.column("text"))
-            scores = [model.score(part, cuts) for _, _, part, cuts in T.runs(data, offsets)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        data, offsets = T.utf8(texts)
+        scores = [model.score(part, cuts) for _, _, part, cuts in T.runs(data, offsets)]
+        return pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
-    docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+    return score(text.cast("string"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a classifier that never saw the held-out third of the labels."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels")))
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", toxicity(F.col("text"), model).alias("score"))
     return scored.select("doc_id", (~training_fold(F.col("doc_id"))).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
