@@ -24,17 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.llm import text as T
-from imageframe.llm.storage import group_slices, sized, store
+from imageframe.llm.storage import per_group, sized, store
 from imageframe.session import read_table, ship_package
 
 GRAM = 20
 #: Size of the table of repeated anchors that every task gets: 2**27 bits, 16 MB.  In a corpus with more
 #: repeated anchors than it can tell apart, more passages are gathered than needed; the result is the same.
 FILTER_BITS = 27
-#: Bytes of text per transform, about, and places of one anchor that are compared in one task.
-BLOCK_BYTES = 1 << 20
+#: Bytes of passages per transform, about, and places of one anchor that are compared in one task.
+BLOCK_BYTES = 1 << 22
 MOST_PLACES = 50_000
 _SEGMENT = 1 << 20
+_PAGE_BITS = 15
 
 
 def _strings(part: np.ndarray, cuts: np.ndarray, length: int):
@@ -77,26 +78,45 @@ def _anchors(length: int):
     return run
 
 
+def _page(table: pa.Table) -> pa.RecordBatch:
+    """One page of the table of repeated anchors."""
+    place = table.column("place").to_numpy() & ((1 << _PAGE_BITS) - 1)
+    bits = np.zeros(1 << (_PAGE_BITS - 6), np.uint64)
+    np.bitwise_or.at(bits, place >> 6, np.uint64(1) << (place & 63).astype(np.uint64))
+    return pa.RecordBatch.from_arrays([table.column("page").combine_chunks().slice(0, 1), pa.array([bits.tobytes()], pa.binary())], ["page", "bits"])
+
+
 def _passages(length: int, repeated):
-    """The text of all strings of each repeated anchor."""
+    """All strings of each repeated anchor, as one passage of text.
+
+    ``code`` is the passage's hash.  Of equal passages in a batch only the first carries its text.
+    """
 
     def run(batches):
         bits = repeated.value
         for batch in batches:
             data, offsets = T.utf8(batch.column("text"))
+            seen = np.zeros(0, np.uint64)
             for first, _, part, cuts in T.runs(data, offsets):
-                raw = part.tobytes()
+                sums, raw = T.prefix_sums(part), part.tobytes()
                 for row, anchor, start, last in _strings(part, cuts, length):
-                    code = anchor.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                    hit = np.flatnonzero(bits[(code >> np.uint64(6)).astype(np.int64)] >> (code & np.uint64(63)) & np.uint64(1))
+                    # By the low bits: anchors are the smallest hashes, so their high bits hardly differ.
+                    place = anchor.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
+                    hit = np.flatnonzero(bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
                     if not len(hit):
                         continue
-                    row, start, last = row[hit], start[hit], last[hit]
+                    row, start, end = row[hit], start[hit], last[hit] + length
+                    code = T.span_hash(sums, start, end)
+                    new = np.zeros(len(hit), bool)
+                    new[np.unique(code, return_index=True)[1]] = True
+                    new &= ~np.isin(code, seen)
+                    seen = np.concatenate([seen, code[new]])
+                    text = [raw[a:b] if n else None for a, b, n in zip(start.tolist(), end.tolist(), new.tolist())]
                     rows = pa.array(row + first)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor[hit]), batch.column("id").take(rows), batch.column("doc").take(rows), pa.array(start - cuts[row]),
-                         pa.array([raw[a : b + length] for a, b in zip(start.tolist(), last.tolist())], pa.binary())],
-                        ["anchor", "id", "doc", "start", "passage"])
+                        [pa.array(anchor[hit]), pa.array(code.view(np.int64)), batch.column("id").take(rows), batch.column("doc").take(rows),
+                         pa.array(start - cuts[row]), pa.array((end - start).astype(np.int32)), pa.array(text, pa.binary())],
+                        ["anchor", "code", "id", "doc", "start", "size", "passage"])
 
     return run
 
@@ -149,50 +169,62 @@ def repeated_strings(text: np.ndarray, length: int) -> np.ndarray:
 
 
 def _covered(length: int):
-    """Ranges of the passages that stand earlier under the same anchor."""
-
-    def solve(rows: list[tuple]):
-        # Byte 255 never stands in UTF-8, so no string that runs into the next passage equals one inside a passage.
-        text = np.frombuffer(b"".join(r[3] + b"\xff" for r in rows), np.uint8)
-        cuts = np.cumsum([0, *(len(r[3]) + 1 for r in rows)])
-        own = np.repeat(np.arange(len(rows)), np.diff(cuts))
-        inside = np.arange(len(text)) + length < cuts[own + 1]
-        at = np.flatnonzero(repeated_strings(text, length) & inside)
-        if not len(at):
-            return []
-        first = np.ones(len(at), bool)
-        first[1:] = (at[1:] - at[:-1] > length) | (own[at[1:]] != own[at[:-1]])
-        begin = np.flatnonzero(first)
-        stop = at[np.append(begin[1:], len(at)) - 1] + length
-        begin = at[begin]
-        return [(rows[o][1], rows[o][2] + a - c, rows[o][2] + b - c) for o, a, b, c in
-                zip(own[begin].tolist(), begin.tolist(), stop.tolist(), cuts[own[begin]].tolist())]
-
-    def batch(found):
-        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(3)], ["doc", "start", "end"])
+    """Ranges of the passages that stand earlier under the same anchor, from rows sorted by anchor and place."""
+
+    def solve(table: pa.Table):
+        table = table.combine_chunks()
+        anchor, code, doc, start, size = (table.column(c).to_numpy() for c in ("anchor", "code", "doc", "start", "size"))
+        _, first, kind = np.unique(T.mix(anchor.view(np.uint64)) + code.view(np.uint64), return_index=True, return_inverse=True)
+        # Whole passages that stand earlier (a repeated row of the table is the same place, not a later one).
+        earlier = first[kind]
+        whole = np.flatnonzero((doc != doc[earlier]) | (start != start[earlier]))
+        found = [(doc[whole], start[whole], start[whole] + size[whole])]
+
+        # Different passages of one anchor may share shorter strings.
+        passages = table.column("passage").combine_chunks()
+        with_text = np.flatnonzero(passages.is_valid().to_numpy(zero_copy_only=False))
+        text_of = np.zeros(len(first), np.int64)
+        text_of[kind[with_text]] = with_text
+        order = np.argsort(first)
+        first, text_of = first[order], text_of[order]
+        _, same, count = np.unique(anchor[first], return_inverse=True, return_counts=True)
+        several = count[same] > 1
+        first, text_of = first[several], text_of[several]
+        if len(first):
+            body, offsets = T.raw_bytes(passages.take(pa.array(text_of)))
+            # Byte 255 never stands in UTF-8, so no string that runs into the next passage equals one inside a passage.
+            text = np.full(len(body) + len(first), 255, np.uint8)
+            own = np.repeat(np.arange(len(first)), np.diff(offsets))
+            text[np.arange(len(body)) + own] = body
+            cuts = offsets + np.arange(len(offsets))
+            at = np.flatnonzero(repeated_strings(text, length))
+            own = np.searchsorted(cuts, at, "right") - 1
+            inside = at + length < cuts[own + 1]
+            at, own = at[inside], own[inside]
+            new = np.ones(len(at), bool)
+            new[1:] = (at[1:] - at[:-1] > length) | (own[1:] != own[:-1])
+            begin = np.flatnonzero(new)
+            end = np.append(begin[1:], len(at))[: len(begin)] - 1
+            row = first[own[begin]]
+            shift = start[row] - cuts[own[begin]]
+            found.append((doc[row], at[begin] + shift, at[end] + length + shift))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found])) for k in range(3)], ["doc", "start", "end"])
 
     def run(batches):
-        held, size, found = [], 0, []
-        for table in group_slices(batches, "anchor"):
-            if table.num_rows < 2:
-                continue
-            rows = sorted(zip(*(table.column(c).to_pylist() for c in ("id", "doc", "start", "passage"))))
-            distinct = {}
-            for row in rows:
-                if row[3] in distinct:  # repeats an earlier passage as a whole
-                    found.append((row[1], row[2], row[2] + len(row[3])))
-                else:
-                    distinct[row[3]] = row
-            if len(distinct) > 1:
-                held += distinct.values()
-                size += sum(map(len, distinct))
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
             if size >= BLOCK_BYTES:
-                found += solve(held)
-                held, size = [], 0
-            if len(found) >= 50_000:
-                yield batch(found)
-                found = []
-        yield batch(found + (solve(held) if held else []))
+                table = pa.Table.from_batches(held)
+                anchors = table.column("anchor").to_numpy()
+                cut = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
+                if cut:
+                    yield solve(table.slice(0, cut))
+                held = table.slice(cut).to_batches()
+                size = sum(b.nbytes for b in held)
+        if size:
+            yield solve(pa.Table.from_batches(held))
 
     return run
 
@@ -261,23 +293,30 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rest = rest.withColumn("id", F.coalesce("id", F.lit((1 << 63) - 1)))
 
     anchors = store(rest.select("text").mapInArrow(_anchors(length), "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"), "anchors")
-    code = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = anchors.groupBy(F.shiftright(code, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 AS int)))").alias("bits")).toPandas()
+    place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    pages = per_group(anchors.select(F.shiftright(place, _PAGE_BITS).alias("page"), place.alias("place")), "page", _page, "page bigint, bits binary")
     repeated = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    repeated[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    passages = rest.mapInArrow(_passages(length, spark.sparkContext.broadcast(repeated)), "anchor bigint, id bigint, doc bigint, start bigint, passage binary")
+    size = 1 << (_PAGE_BITS - 6)
+    for page, bits in pages.collect():  # a fixed number of pages, 16 MB in all
+        repeated[page * size : (page + 1) * size] = np.frombuffer(bits, np.uint64)
+    passages = rest.mapInArrow(_passages(length, spark.sparkContext.broadcast(repeated)), 
+                                "anchor bigint, code bigint, id bigint, doc bigint, start bigint, size int, passage binary")
 
     frequent = anchors.where(F.col("n") > MOST_PLACES).select("anchor")
     ranges = "doc bigint, start bigint, end bigint"
     covered = copies
     if frequent.count():
         # Too many places to compare in one task: their strings are grouped one by one.
-        single = passages.join(sized(frequent), "anchor", "left_semi").mapInArrow(_single_strings(length), "string bigint, id bigint, doc bigint, start bigint")
-        single = store(single, "frequent-strings")
-        first = single.groupBy("string").agg(F.min(F.struct("id", "doc", "start")).alias("first"))
-        covered = covered.union(single.join(first, "string").where(F.struct("id", "doc", "start") != F.col("first")).select("doc", "start", F.col("start") + length))
+        place = F.struct("id", "doc", "start")
+        places = store(passages.join(sized(frequent), "anchor", "left_semi"), "frequent-passages")
+        distinct = places.groupBy("anchor", "code").agg(F.min(place).alias("first"), F.max("passage").alias("passage"))
+        whole = places.drop("passage").join(distinct.drop("passage"), ["anchor", "code"]).where(place != F.col("first"))
+        single = store(distinct.select("first.*", "passage").mapInArrow(_single_strings(length), "string bigint, id bigint, doc bigint, start bigint"), "frequent-strings")
+        first = single.groupBy("string").agg(F.min(place).alias("first"))
+        covered = covered.union(whole.select("doc", "start", F.col("start") + F.col("size"))).union(
+            single.join(first, "string").where(place != F.col("first")).select("doc", "start", F.col("start") + length))
         passages = passages.join(sized(frequent), "anchor", "left_anti")
-    covered = covered.union(passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_covered(length), ranges))
+    covered = covered.union(passages.repartition("anchor").sortWithinPartitions("anchor", "id", "doc", "start").mapInArrow(_covered(length), ranges))
     by_doc = covered.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return docs.join(by_doc, "doc", "left").select("id", "text", "ranges").mapInArrow(
         _remove, "id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary").withColumnRenamed("id", id_col)

@@ -25,10 +25,16 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of a string column and the n + 1 offsets of its rows; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    return raw_bytes(pc.fill_null(column.cast(pa.large_string()), ""))
+
+
+def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of a string or binary column without nulls."""
+    column = column.cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     body = column.buffers()[2]
-    return np.frombuffer(body, np.uint8) if body is not None else np.empty(0, np.uint8), offsets
+    body = np.frombuffer(body, np.uint8) if body is not None else np.empty(0, np.uint8)
+    return body[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def runs(data: np.ndarray, offsets: np.ndarray, limit: int = RUN_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
