@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 CLASS_NAMES = ("cat", "dog")
 
 # The glob the CNN trainer uses to list a flat folder.
-FLAT_FOLDER_GLOB_REGEX = r"(?s)^.*\.jp.*g$"
+FLAT_FOLDER_GLOB_REGEX = r"(?s)^.*\.jp.*g\z"
 
 ARCHIVE_SUFFIXES = (".tar", ".tgz", ".tar.gz")
 

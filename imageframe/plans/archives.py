@@ -260,7 +260,7 @@ def prediction_lines(df: DataFrame) -> DataFrame:
     """The job's sample line per prediction: name left-aligned to 25 characters, then both classes."""
     name = P.base_name("member_name")
     line = F.concat(
-        F.format_string("%-25s", name), F.lit("  CNN="), P.class_name("cnn_pred"), F.lit(",  Tint="), P.class_name("tint_pred")
+        name, F.repeat(F.lit(" "), F.greatest(F.lit(0), 25 - F.length(name))), F.lit("  CNN="), P.class_name("cnn_pred"), F.lit(",  Tint="), P.class_name("tint_pred")
     )
     return df.select("archive_id", "member_index", line.alias("line"))
 

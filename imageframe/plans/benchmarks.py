@@ -77,7 +77,8 @@ def scaling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "bench_runs").where(F.col("seconds") > 0)
     mean = runs.groupBy("cluster", "workers").agg(F.avg(F.col("images_scored") / F.col("seconds")).alias("mean_rate"))
     base = mean.where(F.col("workers") == 1).select("cluster", F.col("mean_rate").alias("base"))
-    speedup = F.col("mean_rate") / F.col("base")
+    # Null where a cluster's one-worker runs scored nothing.
+    speedup = F.try_divide("mean_rate", "base")
     return mean.join(base, "cluster", "left").select(
         "cluster", "workers", "mean_rate", speedup.alias("speedup"), (speedup / F.col("workers")).alias("efficiency")
     )
