@@ -8,7 +8,7 @@ callers can treat "does not decode" as a single case.
 Formats: PNG (all colour types, bit depths 1-16, the five row filters and
 Adam7 interlacing), BMP (1/4/8/24/32-bit uncompressed and bit-field
 images) and GIF (first frame).  JPEG is recognised by its signature but not
-decoded here, so JPEG bytes count as undecodable.
+decoded here: :mod:`imageframe.operators.jpeg` turns it into PNG beforehand.
 
 Decoded pixels are an ``H x W x C`` ``uint8`` array whose channels are grey
 (C=1), grey+alpha (C=2), RGB (C=3) or RGBA (C=4); BMP's stored blue-first

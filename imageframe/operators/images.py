@@ -34,8 +34,11 @@ from pyspark.sql.types import (
 from imageframe.functions import codec
 from imageframe.session import ship_package, spread
 from imageframe.functions.codec import to_rgb
+from imageframe.operators.jpeg import readable_image
 
 _CACHE_ENTRIES = 4096
+# Column in which the bytes to decode reach the Python tasks.
+_IMAGE = "_image_bytes"
 
 # fn(pixels or None, args) -> tuple of output values, or None to drop the row.
 ImageFn = Callable[[np.ndarray | None, dict], tuple | None]
@@ -67,7 +70,7 @@ def map_images(
     def run(batches: Iterable[pa.RecordBatch]):
         cache: OrderedDict = OrderedDict()
         for batch in batches:
-            contents = batch.column(content).to_pylist()
+            contents = batch.column(_IMAGE).to_pylist()
             arg_values = {a: batch.column(a).to_pylist() for a in args}
             keys = batch.column(cache_key).to_pylist() if cache_key else None
             taken, values = [], []
@@ -95,7 +98,9 @@ def map_images(
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     ship_package(df.sparkSession)
-    return spread(df.select(*inputs)).mapInArrow(run, out_struct)
+    passed_on = [c for c in inputs if c != content or c in keep + args]
+    source = spread(df.select(*inputs)).select(*passed_on, readable_image(df.sparkSession, content).alias(_IMAGE))
+    return source.mapInArrow(run, out_struct)
 
 
 def _content_key(keep) -> str | None:

@@ -1,141 +1,47 @@
-"""JPEG bytes held in a table, decoded by Spark's own JVM image reader.
+"""JPEG bytes held in a column, decoded inside the JVM.
 
-The Python tasks decode PNG, BMP and GIF themselves.  For JPEG, the rows
-whose bytes start with the JPEG signature are written as files into a fresh
-folder in the shared storage, read back with Spark's ``image`` source, and
-their pixels re-encoded as lossless PNG inside the tasks.  Every image
-operator then handles them like any other PNG.  Only the JPEG subset is
-staged and re-joined; other rows pass through untouched.
+The Python tasks decode PNG, BMP and GIF.  JPEG bytes pass through a small
+Java function first, which decodes them with the Java runtime's own reader
+and returns the same pixels as PNG.  It runs on the column, so the bytes are
+read once and go through no file.
 
-A JPEG counts as complete only when it ends with the end-of-image marker
-(trailing zero padding allowed), because the JVM reader fills in the
-missing part of a file cut short instead of failing.
+The function lies in ``imageframe/jvm``, as source and as a jar.  To build
+the jar anew, run in that folder (``$SPARK_HOME/jars`` holds Spark's jars)::
 
-The step costs a second read of the bytes, so it is enabled per session
-with ``spark.imageframe.jpeg=jvm``.
+    javac --release 17 -cp "$SPARK_HOME/jars/*" -d build JpegToPng.java
+    jar --create --file images.jar -C build .
 """
 
 from __future__ import annotations
 
-import struct
-import zlib
+import os
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType
 
-from imageframe.session import cut_lineage, fresh_path, ship_package
+FUNCTION = "imageframe_jpeg_to_png"
+JAR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "jvm", "images.jar")
 
-JPEG_HEAD = "FFD8FF"
-# End-of-image marker.
-JPEG_END = b"\xff\xd9"
 
+def register(spark: SparkSession) -> None:
+    """Make the Java function known to this session and its jar to the executors."""
+    if spark.catalog.functionExists(FUNCTION):
+        return
+    spark.sql(f"ADD JAR '{JAR}'")
+    spark.udf.registerJavaFunction(FUNCTION, "imageframe.JpegToPng", BinaryType())
 
-def enabled(df: DataFrame) -> bool:
-    return df.sparkSession.conf.get("spark.imageframe.jpeg", "off") == "jvm"
 
+def is_jpeg(content: Column) -> Column:
+    return F.hex(F.substring(content, 1, 3)) == "FFD8FF"
 
-def is_jpeg(content="content"):
-    c = F.col(content) if isinstance(content, str) else content
-    return F.hex(F.substring(c, 1, 3)) == JPEG_HEAD
 
+def readable_image(spark: SparkSession, content: str = "content") -> Column:
+    """The bytes in ``content``, with each complete JPEG turned into PNG.
 
-def complete_jpeg(data: bytes | None) -> bool:
-    return bool(data) and data.startswith(b"\xff\xd8\xff") and data.rstrip(b"\x00").endswith(JPEG_END)
-
-
-def png_bytes(pixels: np.ndarray) -> bytes:
-    """Lossless PNG of an H x W x C uint8 array (C = 1, 3 or 4), unfiltered rows."""
-    h, w, c = pixels.shape
-    colour = {1: 0, 3: 2, 4: 6}[c]
-    raw = np.concatenate([np.zeros((h, 1), np.uint8), pixels.reshape(h, w * c)], axis=1).tobytes()
-
-    def chunk(kind: bytes, body: bytes) -> bytes:
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
-
-    header = struct.pack(">IIBBBBB", w, h, 8, colour, 0, 0, 0)
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw, 1)) + chunk(b"IEND", b"")
-
-
-def _stage(df: DataFrame, key: str, content: str, folder: str) -> DataFrame:
-    """Write each complete JPEG to ``folder/<row id>.jpg``; returns (row id, staged name)."""
-    out = StructType([StructField("_jpeg_id", StringType(), False), StructField("_jpeg_file", StringType(), False)])
-
-    def write(batches):
-        from pyarrow import fs as pafs
-
-        filesystem, root = pafs.FileSystem.from_uri(folder)
-        filesystem.create_dir(root, recursive=True)
-        for batch in batches:
-            ids, names = [], []
-            for rid, data in zip(batch.column("_jpeg_id").to_pylist(), batch.column(content).to_pylist()):
-                if not complete_jpeg(data):
-                    continue
-                name = f"{rid}.jpg"
-                with filesystem.open_output_stream(f"{root}/{name}") as stream:
-                    stream.write(data)
-                ids.append(rid)
-                names.append(name)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(names, pa.string())],
-                                             names=["_jpeg_id", "_jpeg_file"])
-
-    ship_package(df.sparkSession)
-    return df.select("_jpeg_id", content).mapInArrow(write, out)
-
-
-def _to_png(decoded: DataFrame) -> DataFrame:
-    """Image-source rows (blue-first pixels) to (name, PNG bytes in RGB order)."""
-    out = StructType([StructField("_jpeg_file", StringType()), StructField("_png", BinaryType())])
-
-    def convert(batches):
-        for batch in batches:
-            names, pngs = [], []
-            for r in batch.to_pylist():
-                names.append(r["origin"].rsplit("/", 1)[-1])
-                if r["height"] is None or r["height"] <= 0:
-                    pngs.append(None)
-                    continue
-                c = r["nChannels"]
-                px = np.frombuffer(r["data"], np.uint8).reshape(r["height"], r["width"], c)
-                if c >= 3:
-                    order = [2, 1, 0, 3][:c]
-                    px = px[:, :, order]
-                pngs.append(png_bytes(np.ascontiguousarray(px)))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(pngs, pa.binary())],
-                                             names=["_jpeg_file", "_png"])
-
-    ship_package(decoded.sparkSession)
-    return decoded.select("image.origin", "image.height", "image.width", "image.nChannels", "image.data").mapInArrow(
-        convert, out
-    )
-
-
-def transcode_jpeg(df: DataFrame, key: str = "file_id", content: str = "content") -> DataFrame:
-    """``df`` with the bytes of complete JPEG rows replaced by a lossless PNG of their pixels.
-
-    The staging folder is new for each call and holds only the JPEG rows.
-    Rows keep their other columns; incomplete JPEGs keep their bytes (and so
-    stay undecodable).
+    A JPEG that is damaged or cut short becomes null.  Other bytes stay as
+    they are.
     """
-    spark = df.sparkSession
-    tagged = df.withColumn("_jpeg_id", F.sha2(F.concat_ws(":", F.col(key).cast("string"), F.md5(content)), 256))
-    # Rows without bytes are not JPEG; they must pass through, not vanish with a null test.
-    flag = F.coalesce(is_jpeg(content), F.lit(False))
-    jpegs = tagged.where(flag)
-    folder = fresh_path(spark, "jpeg-staging")
-    # Staging must finish before the image source lists the folder; the row
-    # id to file mapping stays in shared storage, not on the driver.
-    staged = cut_lineage(_stage(jpegs.dropDuplicates(["_jpeg_id"]), key, content, folder))
-    others = tagged.where(~flag).drop("_jpeg_id")
-    if staged.isEmpty():
-        return others.unionByName(jpegs.drop("_jpeg_id"))
-    decoded = _to_png(spark.read.format("image").option("dropInvalid", "false").load(folder))
-    mapped = staged.join(decoded, "_jpeg_file").select("_jpeg_id", "_png")
-    replaced = (
-        jpegs.join(mapped, "_jpeg_id", "left")
-        .withColumn(content, F.coalesce(F.col("_png"), F.col(content)))
-        .drop("_png", "_jpeg_id")
-    )
-    return others.unionByName(replaced)
+    register(spark)
+    data = F.col(content)
+    return F.when(is_jpeg(data), F.call_function(FUNCTION, data)).otherwise(data)

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, StructField, StructType
 
 from imageframe.functions import codec, nets, pixels
+from imageframe.operators.jpeg import readable_image
 from imageframe.session import ship_package, spread
 
 
@@ -112,7 +113,7 @@ def score_images(
     def run(batches: Iterable[pa.RecordBatch]):
         weights = shipped.value
         for batch in batches:
-            contents = batch.column(content).to_pylist()
+            contents = batch.column("_image_bytes").to_pylist()
             rows, inputs, rejected = [], {m.name: [] for m in specs}, []
             for i, data in enumerate(contents):
                 decoded = codec.decode(data)
@@ -149,4 +150,4 @@ def score_images(
     source = df.select(*dict.fromkeys(keep + [content]))
     if not keep_partitioning:
         source = spread(source)
-    return source.mapInArrow(run, out_struct)
+    return source.select(*keep, readable_image(spark, content).alias("_image_bytes")).mapInArrow(run, out_struct)

@@ -21,15 +21,8 @@ def image_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The image listing as input to decoding.
-
-    With ``spark.imageframe.jpeg=jvm`` complete JPEG files are decoded by
-    Spark's JVM image reader first (see :mod:`imageframe.operators.jpeg`).
-    """
-    from imageframe.operators import jpeg
-
-    files = image_files(spark, data_dir)
-    return jpeg.transcode_jpeg(files) if jpeg.enabled(files) else files
+    """The image listing as input to decoding."""
+    return image_files(spark, data_dir)
 
 
 def keep_current(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
