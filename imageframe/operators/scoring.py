@@ -114,7 +114,16 @@ def score_images(
         weights = shipped.value
         for batch in batches:
             contents = batch.column("_image_bytes").to_pylist()
-            rows, inputs, rejected = [], {m.name: [] for m in specs}, []
+            rows, rejected = [], []
+            inputs = {m.name: [] for m in specs}
+            logits = {m.name: [np.zeros((0, 2))] for m in specs}
+
+            def score_waiting():
+                # Tensors are held for one batch of images only.
+                for m in specs:
+                    logits[m.name].append(_forward(m, weights[m.name], np.stack(inputs[m.name])))
+                    inputs[m.name].clear()
+
             for i, data in enumerate(contents):
                 decoded = codec.decode(data)
                 if decoded is None:
@@ -129,21 +138,19 @@ def score_images(
                         made[key] = _model_input(rgb, m)
                     inputs[m.name].append(made[key])
                 rows.append(i)
+                if len(rows) % batch_size == 0:
+                    score_waiting()
+            if len(rows) % batch_size:
+                score_waiting()
             passed = batch.select(keep).take(pa.array(rows + rejected, pa.int64()))
             columns = [passed.column(j) for j in range(len(keep))]
             pad = [None] * len(rejected)
             for m in specs:
-                if rows:
-                    stacked = np.stack(inputs[m.name])
-                    logits = np.concatenate(
-                        [_forward(m, weights[m.name], stacked[s : s + batch_size]) for s in range(0, len(rows), batch_size)]
-                    )
-                else:
-                    logits = np.zeros((0, 2))
+                found = np.concatenate(logits[m.name])
                 if with_logits:
                     typ = arrow_schema.field(f"{m.name}_logits").type
-                    columns.append(pa.array([list(map(float, r)) for r in logits.astype(np.float32)] + pad, type=typ))
-                columns.append(pa.array(nets.predict(logits).tolist() + pad, type=pa.int32()))
+                    columns.append(pa.array([list(map(float, r)) for r in found.astype(np.float32)] + pad, type=typ))
+                columns.append(pa.array(nets.predict(found).tolist() + pad, type=pa.int32()))
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     ship_package(spark)

@@ -15,10 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imageframe.functions import nets
+from imageframe.functions import nets, pixels
 from imageframe.functions import paths as P
 from imageframe.operators import images as I
 from imageframe.operators import training as T
+from imageframe.operators.scoring import ModelSpec, score_images
+from imageframe.operators.versions import distinct_files
 from imageframe.plans.common import image_bytes, keep_current
 from imageframe.plans.evaluation import confusion
 from imageframe.plans.sampling import split_by_hash
@@ -80,7 +82,7 @@ def _head_pred(weights: dict) -> F.Column:
 def train_color_head(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a colour head on 90% of the labelled images, validate on the rest, store it as tensors."""
     weights, labelled, _ = fit_color_head(spark, data_dir)
-    W.save(spark, output or fresh_path(spark, "color-head"), "head", 1, weights)
+    W.save(spark, output or fresh_path(spark, "color-head"), "head", 1, weights, recipe="archive_cnn")
     scored = labelled.withColumn("pred", _head_pred(weights))
     c = confusion(scored, ["split"])
     return c.select("split", (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("rows"), "accuracy", "precision")
@@ -125,7 +127,7 @@ def _epoch_loop(spark, data_dir, initial: dict, epochs: int, batch_size: int, lr
         prec = float(m["precision"]) if m and m["precision"] is not None else 0.0
         if acc > best:
             best = acc
-            W.save(spark, target, "cnn", epoch, weights)
+            W.save(spark, target, "cnn", epoch, weights, CNN_INPUT, "eval")
         history.append((epoch, n_train, n_val, loss_sum / max(rows, 1), acc, prec, time.perf_counter() - start))
     return spark.createDataFrame(
         history,
@@ -152,61 +154,48 @@ def resume_training(spark: SparkSession, data_dir: str, version: int = 2, epochs
 
 # ---------------------------------------------------------- frozen backbone
 
-BACKBONE_INPUT = 32
-BACKBONE_BLOCKS = (1, 1, 1, 1)
-
-
-def backbone_weights(seed: int = SEED) -> dict:
-    """Seeded bottleneck ResNet weights (one block per stage) with 2,048 output features."""
-    return nets.resnet_init(seed, BACKBONE_BLOCKS)
-
-
-def _backbone_features(spark, data_dir, weights, keep=("file_id",)) -> DataFrame:
-    shipped = spark.sparkContext.broadcast({k: v for k, v in weights.items() if not k.startswith("fc.")})
-    from imageframe.functions import pixels
+def _backbone_features(spark, data_dir, stored: dict, keep=("file_id",)) -> DataFrame:
+    """Pooled features of the stored residual network for every decodable image."""
+    shipped = spark.sparkContext.broadcast(stored["tensors"])
+    side = stored["input_size"]
 
     def features(rgb, _args):
-        x = pixels.run_recipe(rgb, "eval", size=BACKBONE_INPUT)[None].astype(np.float32)
-        f = nets.resnet_features(shipped.value, x, BACKBONE_BLOCKS)[0]
-        return ([float(v) for v in f],)
+        x = pixels.run_recipe(rgb, "eval", size=side)[None].astype(np.float32)
+        return (nets.resnet_features(shipped.value, x)[0].tolist(),)
 
     return I.features_of(image_bytes(spark, data_dir), features, [I.floats("features")], keep=keep)
 
 
 def extract_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the frozen backbone once per distinct decodable file and store its 2,048 features."""
-    from imageframe.operators.versions import distinct_files
+    """Run the stored residual network once per distinct decodable file and store its features.
 
+    There are as many features as the network's last layer takes: 2,048 at
+    full width, 256 at an eighth of it.
+    """
     target = output or fresh_path(spark, "features")
-    distinct_files(_backbone_features(spark, data_dir, backbone_weights())).write.mode("errorifexists").parquet(target)
+    stored = W.load_model(read_table(spark, data_dir, "resnet_weights"), "resnet")
+    distinct_files(_backbone_features(spark, data_dir, stored)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
 def score_resnet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backbone features with stored batch-norm statistics and a two-class head: logits and class."""
-    from imageframe.operators.scoring import argmax_first
-    from imageframe.operators.versions import distinct_files
-
-    w = backbone_weights()
-    feats = distinct_files(_backbone_features(spark, data_dir, w))
-    fc_w, fc_b = w["fc.weight"].astype(np.float64), w["fc.bias"].astype(np.float64)
-    logits = F.array(*[
-        F.aggregate(F.zip_with("features", F.array(*[F.lit(float(v)) for v in fc_w[k]]), lambda a, b: a * b),
-                    F.lit(float(fc_b[k])), lambda acc, v: acc + v)
-        for k in range(fc_w.shape[0])
-    ])
-    return feats.select("file_id", logits.alias("logits")).withColumn("pred", argmax_first(F.col("logits")))
+    """Logits and class of every distinct decodable file by the stored residual network."""
+    m = W.load_model(read_table(spark, data_dir, "resnet_weights"), "resnet")
+    spec = ModelSpec("resnet", "resnet", m["tensors"], m["recipe"], m["input_size"])
+    scored = distinct_files(score_images(image_bytes(spark, data_dir), [spec]))
+    return scored.select("file_id", F.col("resnet_logits").alias("logits"), F.col("resnet_pred").alias("pred"))
 
 
 def finetune_head_job(spark: SparkSession, data_dir: str, epochs: int = 5, batch_size: int = 32, lr: float = 1e-4,
                       seed: int = SEED, val_share: float = 0.1, output: str | None = None) -> DataFrame:
-    """Train only a new two-class head over frozen backbone features, with the epoch loop and best saving.
+    """Train only a new two-class last layer of the stored residual network, with the epoch loop and best saving.
 
     Features are computed once and kept in the shared folder; each epoch is
-    one job over them.
+    one job over them.  The best weights are saved as a whole network.
     """
-    w = backbone_weights()
-    feats = _backbone_features(spark, data_dir, w, keep=("file_id", "path"))
+    stored = W.load_model(read_table(spark, data_dir, "resnet_weights"), "resnet")
+    w = stored["tensors"]
+    feats = _backbone_features(spark, data_dir, stored, keep=("file_id", "path"))
     cur = keep_current(spark, data_dir, feats).withColumn("label", P.label_by_name_or_parent("path"))
     labelled = cur.where(F.col("label").isNotNull()).select("file_id", F.col("features").alias("x"), "label")
     split = cut_lineage(split_by_hash(labelled, val_share, seed))
@@ -228,7 +217,7 @@ def finetune_head_job(spark: SparkSession, data_dir: str, epochs: int = 5, batch
         prec = float(m["precision"]) if m and m["precision"] is not None else 0.0
         if acc > best:
             best = acc
-            W.save(spark, target, "head", epoch, head)
+            W.save(spark, target, "resnet", epoch, w | head, stored["input_size"], "eval")
         history.append((epoch, n_train, n_val, loss_sum / max(rows, 1), acc, prec, time.perf_counter() - start))
     return spark.createDataFrame(
         history,

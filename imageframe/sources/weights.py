@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imageframe.functions.nets import ARCHITECTURES
+from imageframe.functions.nets import ARCHITECTURES, cnn_architecture
 from imageframe.session import read_table
 
 
@@ -64,7 +64,8 @@ class InvalidWeights(ValueError):
 
 def _version_problems(model: str, tensors: list) -> tuple[int, int, int]:
     """(bad, missing, extra) tensors of one stored version, by the rules of :func:`validate`."""
-    arch = ARCHITECTURES.get(model, {})
+    side = max((t["input_size"] or 0) for t in tensors)
+    arch = cnn_architecture(side) if model == "cnn" and side else ARCHITECTURES.get(model, {})
     names = {t["name"] for t in tensors}
     bad = 0
     for t in tensors:
@@ -121,16 +122,15 @@ def load_table(spark: SparkSession, data_dir: str, model: str, version: int | No
     return load(read_table(spark, data_dir, "model_weights"), model, version)
 
 
-def to_rows(model: str, version: int, tensors: dict[str, np.ndarray]) -> list[tuple]:
-    return [(model, version, name, list(t.shape), [float(x) for x in np.asarray(t, np.float32).ravel()]) for name, t in tensors.items()]
+def save(spark: SparkSession, path: str, model: str, version: int, tensors: dict[str, np.ndarray],
+         input_size: int | None = None, recipe: str | None = None) -> None:
+    """Append one model version to a weights table at ``path``, from which :func:`load_model` reads it back.
 
-
-def save(spark: SparkSession, path: str, model: str, version: int, tensors: dict[str, np.ndarray]) -> None:
-    """Append one model version to a weights table at ``path``."""
-    df = spark.createDataFrame(
-        to_rows(model, version, tensors), "model string, version int, name string, shape array<int>, values array<float>"
-    )
-    df.write.mode("append").parquet(path)
+    ``input_size`` and ``recipe`` say which inputs the model expects.
+    """
+    rows = [(model, version, name, list(t.shape), np.asarray(t, np.float32).ravel().tolist(), input_size, recipe) for name, t in tensors.items()]
+    schema = "model string, version int, name string, shape array<int>, values array<float>, input_size int, recipe string"
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
 
 
 def broadcast(spark: SparkSession, tensors: dict[str, np.ndarray]):
