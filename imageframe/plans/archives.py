@@ -24,6 +24,7 @@ from imageframe.operators.scoring import ModelSpec, score_images
 from imageframe.plans.common import stored_model
 from imageframe.session import cut_lineage, fresh_path, read_table
 from imageframe.sources import archives as A
+from imageframe.sources.files import scan_binary
 
 log = logging.getLogger("imageframe")
 
@@ -315,6 +316,36 @@ def run_archive_job(
     return record
 
 
+def score_archive_files(spark: SparkSession, path: str, models: list[ModelSpec], output: str | None = None, partitions: int = 8,
+                        batch_size: int = BATCH_SIZE) -> RunRecord:
+    """Classify every decodable image in the tar archives at ``path`` with all ``models``.
+
+    ``path`` is one archive or a pattern that matches several.  The output
+    has one row per image, with each model's logits and class.  Beside it
+    lie the run record and ten sample lines.  The time taken covers decoding
+    and scoring; the archives are read beforehand.
+    """
+    target = output or fresh_path(spark, "scored-archives")
+    entries = cut_lineage(rebalance(A.explode_archives(scan_binary(spark, path), keep=("path",)), partitions))
+    loaded = entries.count()
+    start = time.perf_counter()
+    scored = score_images(entries, models, keep=("path", "member_index", "member_name"), batch_size=batch_size, keep_partitioning=True)
+    scored.withColumn("shard", F.spark_partition_id()).write.mode("errorifexists").parquet(target)
+    seconds = time.perf_counter() - start
+    written = spark.read.parquet(target)
+    images, batches = written.groupBy("shard").count().agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.sum(F.ceil(F.col("count") / batch_size)), F.lit(0))).first()
+    classes = F.concat_ws(",  ", *[F.concat(F.lit(f"{m.name}="), P.class_name(f"{m.name}_pred")) for m in models])
+    name = P.base_name("member_name")
+    padding = F.repeat(F.lit(" "), F.greatest(F.lit(0), 25 - F.length(name)))
+    sample = written.orderBy("path", "member_index").limit(10).select(F.concat(name, padding, F.lit("  "), classes).alias("line"))
+    lines = [r.line for r in sample.collect()]
+    record = RunRecord(loaded, int(images), partitions, batch_size, int(batches), seconds, images / seconds, lines, target)
+    record_frame(spark, record).write.parquet(f"{target}-run-record")
+    spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1).write.text(f"{target}-sample-lines")
+    return record
+
+
 def record_frame(spark: SparkSession, r: RunRecord) -> DataFrame:
     return spark.createDataFrame(
         [(r.images_loaded, r.images_scored, r.partitions, r.batch_size, r.batches, r.seconds, r.images_per_s)],

@@ -8,7 +8,9 @@ from imageframe.functions import nets
 from imageframe.operators.scoring import ModelSpec, score_images
 from imageframe.plans import training
 from imageframe.sources import weights as W
-from images_for_tests import pattern, png
+from imageframe.plans.archives import score_archive_files
+from imageframe.sources.sinks import land_files_once
+from images_for_tests import pattern, png, tar_bytes
 
 
 @pytest.mark.parametrize("side", [8, 32])
@@ -40,3 +42,13 @@ def test_tuned_head_is_saved_as_a_whole_network(spark, data_root, tmp_path):
     if history.val_accuracy.max() > 0:
         best = W.load_model(spark.read.parquet(f"{tmp_path}/w"), "resnet")
         assert best["version"] == history.epoch[history.val_accuracy.idxmax()]
+
+
+def test_archive_given_by_its_path(spark, tmp_path):
+    (tmp_path / "a.tar").write_bytes(tar_bytes([("file", f"{i}.jpg", png(pattern(5, 5, seed=i))) for i in range(11)] + [("file", "._1.jpg", b"no image")]))
+    pair = spark.createDataFrame([(f"file://{tmp_path}/a.tar", f"file://{tmp_path}/new/b.tar")], "source string, target string")
+    assert [land_files_once(pair).first().landed for _ in range(2)] == [True, False]
+    spec = ModelSpec("cnn", "cnn", nets.cnn_init(1), "archive_cnn", 8)
+    run = score_archive_files(spark, f"file://{tmp_path}/new/b.tar", [spec], f"{tmp_path}/out", partitions=1)
+    assert (run.images_loaded, run.images_scored, run.batches, len(run.sample_lines)) == (12, 11, 2, 10)
+    assert [r.value for r in spark.read.text(f"{tmp_path}/out-sample-lines").collect()] == run.sample_lines
