@@ -8,10 +8,10 @@ overwritten); its rows are the same, and readers keep one attempt per batch
 id, so results are neither lost nor duplicated.  :func:`latest_by_key`
 reads the final state back.
 
-Repeated deliveries of listing rows are removed with watermarked stateful
-de-duplication on the arrival time, so that state is dropped once the
-watermark has passed; the epoch log, whose lines arrive out of order, keeps
-exact de-duplication state.
+Repeated rows are removed by exact stateful de-duplication without a
+watermark, so a row counts however late it lands.  The state holds one small
+key per distinct row, spread over the cluster (a RocksDB state store suits
+large listings).
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from imageframe.functions import paths as P
 from imageframe.operators.scoring import ModelSpec, score_images
 from imageframe.sources import archives as A
 
-# How long a redelivered copy may trail the first one (in arrival time).
-REDELIVERY_DELAY = "2 days"
 LATE_AFTER_HOURS = 24
 
 
@@ -89,8 +87,7 @@ def all_rows(spark: SparkSession, output: str) -> DataFrame:
 
 def dedupe_files(files: DataFrame, checkpoint: str, output: str) -> None:
     """Each file version once, with its first sighting's columns and its number of deliveries."""
-    arrivals = files.withWatermark("scanned_at", REDELIVERY_DELAY)
-    counted = arrivals.groupBy("file_id", "scanned_at").agg(
+    counted = files.groupBy("file_id", "scanned_at").agg(
         F.first("path").alias("path"),
         F.first("modification_time").alias("modification_time"),
         F.first("length").alias("length"),
@@ -107,7 +104,7 @@ def read_dedupe_files(spark: SparkSession, output: str) -> DataFrame:
 
 def label_counts_windowed(files: DataFrame, checkpoint: str, output: str, late_output: str) -> None:
     """Hourly counts by capture hour and tree label of new files; late files go to a side table."""
-    once = files.withWatermark("scanned_at", REDELIVERY_DELAY).dropDuplicates(["file_id", "scanned_at"])
+    once = files.dropDuplicates(["file_id", "scanned_at"])
     delay = F.unix_micros("scanned_at") - F.unix_micros("modification_time")
     tagged = once.withColumn("late", delay > LATE_AFTER_HOURS * 3_600_000_000)
 
@@ -185,7 +182,7 @@ def explode_archives_stream(archives: DataFrame, checkpoint: str, output: str, u
 
 def classify_images_stream(files: DataFrame, model: ModelSpec, checkpoint: str, output: str, quarantine: str) -> None:
     """Classify each arriving file version once; undecodable files go to a quarantine table."""
-    once = files.withWatermark("scanned_at", REDELIVERY_DELAY).dropDuplicates(["file_id", "scanned_at"])
+    once = files.dropDuplicates(["file_id", "scanned_at"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         from imageframe.session import cut_lineage

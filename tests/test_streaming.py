@@ -52,6 +52,17 @@ def test_dedupe_and_windowed_counts_survive_a_restart(spark, tmp_path):
     assert late_ids == [3, 4]
 
 
+def test_a_very_late_file_is_not_lost(spark, tmp_path):
+    base = str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    # Made-up listing rows: the last to land was scanned weeks before the others.
+    for part, (fid, day) in enumerate([(1, 20), (2, 21), (3, 0)]):
+        row = (fid, "a", f"x/cat.{fid}.jpg", T0, 5, b"", T0 + dt.timedelta(days=day))
+        _land(spark, f"{base}/in", [row], SCHEMA, part)
+        J.dedupe_files(J.read_landing(spark, f"{base}/in", schema), f"{base}/ck", f"{base}/out")
+    assert sorted(r["file_id"] for r in J.read_dedupe_files(spark, f"{base}/out").collect()) == [1, 2, 3]
+
+
 def test_run_monitor_takes_lines_in_any_order(spark, tmp_path):
     lines = [
         (7, T0 + dt.timedelta(minutes=m), e, 1.0 / (m + 1), acc)
