@@ -221,11 +221,9 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     # The sample is bounded by max_rows, so its ids can be broadcast.
     chosen = rows.select("id").where("id IS NOT NULL").distinct().orderBy(F.xxhash64("id"), "id").limit(max_rows)
-    lines = rows.join(F.broadcast(chosen), "id", "left_semi").select("text").mapInArrow(_training_lines, "features array<int>, tags array<int>").toPandas()
-    if lines.empty:
-        return fit_tagger(np.zeros((0, 7), np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    tags = lines["tags"].tolist()
-    return fit_tagger(np.concatenate(lines["features"].tolist()).reshape(-1, 7), np.concatenate(tags).astype(np.int64), np.array([len(t) for t in tags]))
+    lines = rows.join(F.broadcast(chosen), "id", "left_semi").select("text").mapInArrow(_training_lines, "features array<int>, tags array<int>").toArrow()
+    features, tags = (lines[c].combine_chunks() for c in ("features", "tags"))
+    return fit_tagger(features.flatten().to_numpy().reshape(-1, 7), tags.flatten().to_numpy().astype(np.int64), tags.value_lengths().to_numpy())
 
 
 def _spans(column: pa.Array, tagger: SecretTagger) -> list[list[tuple[int, int, str]]]:

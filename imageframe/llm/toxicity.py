@@ -125,8 +125,8 @@ def fit_toxicity(texts: DataFrame, ridge: float = 1.0) -> ToxicityModel:
     # At most one row for each of the 2**BITS n-gram codes.
     counts = (texts.mapInArrow(_count_grams, "gram int, toxic bigint, other bigint, texts bigint")
               .groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("toxic", "other", "texts")))
-              .where(F.col("texts") >= LEAST_TEXTS).toPandas().sort_values("gram"))
-    p, q = counts["toxic"].to_numpy(float), counts["other"].to_numpy(float)
+              .where(F.col("texts") >= LEAST_TEXTS).toArrow().sort_by("gram"))
+    p, q = (counts[c].to_numpy().astype(float) for c in ("toxic", "other"))
     ratio = np.log((p + 1) / (toxic_bytes + 1)) - np.log((q + 1) / (all_bytes - toxic_bytes + 1))
     share = toxic_bytes / max(all_bytes, 1)
     evidence = p * np.log(np.maximum(p, 1) / np.maximum((p + q) * share, 1e-9)) + q * np.log(
@@ -135,18 +135,23 @@ def fit_toxicity(texts: DataFrame, ridge: float = 1.0) -> ToxicityModel:
     slot[counts["gram"].to_numpy()[order]] = np.arange(len(order), dtype=np.int32)
     ratio = ratio[order]
 
-    sample = texts.mapInArrow(_log_ratio_rows(slot), "label int, n_bytes bigint, features array<int>, counts array<int>").toPandas()
-    x = np.zeros((len(sample), len(order) + 1))
-    for i, (features, count) in enumerate(zip(sample["features"], sample["counts"])):
-        x[i, features] = np.log1p(count) * ratio[features]
-    x[:, -1] = _length(sample["n_bytes"])
-    weights, bias = _logistic(x, sample["label"].to_numpy(float), ridge)
+    sample = texts.mapInArrow(_log_ratio_rows(slot), "label int, n_bytes bigint, features array<int>, counts array<int>").toArrow()
+    features, count = (sample[c].combine_chunks() for c in ("features", "counts"))
+    row = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+    features, count = features.flatten().to_numpy(), count.flatten().to_numpy()
+    x = np.ones((sample.num_rows, len(order) + 2))  # the last column is the bias
+    x[:, :-2] = 0
+    x[row, features] = np.log1p(count) * ratio[features]
+    x[:, -2] = _length(sample["n_bytes"].to_numpy())
+    weights, bias = _logistic(x, sample["label"].to_numpy().astype(float), ridge)
     return ToxicityModel(slot, weights[:-1] * ratio, float(weights[-1]), bias)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
-    """Ridge-penalised logistic regression by Newton steps with halving."""
-    x = np.column_stack([x, np.ones(len(x))])
+    """Ridge-penalised logistic regression by Newton steps with halving.
+
+    The last column of ``x`` is all ones; its weight, the bias, is hardly penalised.
+    """
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-6
     w = np.zeros(x.shape[1])
@@ -159,7 +164,11 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> tuple[np.ndarray, f
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
         slope = x.T @ (p - y) + penalty * w
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+        curve = np.diag(penalty)
+        for a in range(0, len(x), 1000):  # in blocks, to hold no second copy of x
+            block, chance = x[a : a + 1000], p[a : a + 1000, None]
+            curve += (block * (chance * (1 - chance))).T @ block
+        step = np.linalg.solve(curve, slope)
         scale = 1.0
         while (new := loss(w - scale * step)) > now and scale > 1e-4:
             scale /= 2
