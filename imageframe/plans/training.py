@@ -112,15 +112,14 @@ def _epoch_loop(spark, data_dir, initial: dict, epochs: int, batch_size: int, lr
     n_val = split.where(F.col("split") == "val").count()
     val = split.where(F.col("split") == "val")
     train_keys = split.where(F.col("split") == "train").select("file_id")
-    parts = max(1, min(spark.sparkContext.defaultParallelism, n_train // (batch_size * 8)))
     target = output or fresh_path(spark, "cnn-checkpoints")
     weights, best, history = initial, 0.0, []
     for epoch in range(1, epochs + 1):
         start = time.perf_counter()
         augmented = T.model_inputs(files, "augment_cnn", CNN_INPUT, keep=("file_id", "path"), seed=seed, epoch=epoch)
         train = augmented.join(train_keys, "file_id", "left_semi").dropDuplicates(["file_id"])
-        train = train.withColumn("label", P.label_by_prefix("path")).repartition(parts, "file_id")
-        weights, rows, loss_sum = T.local_epoch(train, weights, CNN_INPUT, lr, batch_size, seed, epoch)
+        train = train.withColumn("label", P.label_by_prefix("path"))
+        weights, rows, loss_sum = T.sharded_epoch(train, weights, CNN_INPUT, lr, batch_size, seed, epoch)
         preds = T.predict_inputs(val, weights, CNN_INPUT)
         m = confusion(preds).first()
         acc = float(m["accuracy"]) if m and m["accuracy"] is not None else 0.0
@@ -205,13 +204,11 @@ def finetune_head_job(spark: SparkSession, data_dir: str, epochs: int = 5, batch
     rng = np.random.default_rng(seed)
     bound = np.sqrt(6.0 / (dim + 2))
     head = {"fc.weight": rng.uniform(-bound, bound, (2, dim)).astype(np.float32), "fc.bias": np.zeros(2, np.float32)}
-    parts = max(1, min(spark.sparkContext.defaultParallelism, n_train // (batch_size * 8)))
     target = output or fresh_path(spark, "head-checkpoints")
     best, history = 0.0, []
     for epoch in range(1, epochs + 1):
         start = time.perf_counter()
-        head, rows, loss_sum = T.local_epoch(train.repartition(parts, "file_id"), head, (dim,), lr, batch_size, seed,
-                                             epoch, kind="linear")
+        head, rows, loss_sum = T.sharded_epoch(train, head, (dim,), lr, batch_size, seed, epoch, kind="linear")
         m = confusion(T.predict_inputs(val, head, (dim,), kind="linear")).first()
         acc = float(m["accuracy"]) if m and m["accuracy"] is not None else 0.0
         prec = float(m["precision"]) if m and m["precision"] is not None else 0.0

@@ -1,8 +1,13 @@
+import datetime as dt
+
 import numpy as np
+from pyspark import SparkContext
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StructField, StructType
 
 from imageframe.functions import nets
 from imageframe.operators import training as T
+from imageframe.plans.training import train_cnn_job
+from images_for_tests import pattern, png
 
 
 def _features(spark, n=120, seed=0):
@@ -72,3 +77,16 @@ def test_one_partition_epoch_is_plain_minibatch_adam(spark):
     assert rows == 20
     for k in w:
         assert np.allclose(got[k], w[k], atol=1e-6), k
+
+
+def test_any_number_of_cores_trains_the_same_weights(spark, tmp_path, monkeypatch):
+    seen = dt.datetime(2026, 1, 1)
+    rows = [(i, "flat-train", f"{'dog' if i % 2 else 'cat'}.{i}.jpg", seen, png(pattern(8, 8, seed=i) // (1 + i % 2))) for i in range(200)]
+    spark.createDataFrame(rows, "file_id long, dataset string, path string, modification_time timestamp, content binary").write.parquet(
+        f"{tmp_path}/image_files.parquet")
+    weights = []
+    for cores in (1, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", property(lambda _, n=cores: n))
+        train_cnn_job(spark, str(tmp_path), epochs=1, batch_size=8, output=f"{tmp_path}/weights-{cores}").collect()
+        weights.append({r["name"]: r["values"] for r in spark.read.parquet(f"{tmp_path}/weights-{cores}").collect()})
+    assert weights[0] and weights[0] == weights[1]
