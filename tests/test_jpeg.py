@@ -53,6 +53,19 @@ def test_colour_grey_and_cut_files(spark, jpegs):
     assert out[2]["channels"] == 1 and out[2]["r_sum"] == out[2]["b_sum"] == 77 * 72
 
 
+def test_bytes_behind_the_image_are_ignored(spark, jpegs):
+    red = jpegs["red"]
+    # Made up: a thumbnail inside the file's header, and trailers like those of phones and motion photos.
+    thumbnail = b"\xff\xe1" + (2 + len(jpegs["grey"])).to_bytes(2, "big") + jpegs["grey"]
+    framed = red[:2] + thumbnail + red[2:]
+    video = b"\0\0\0\x18ftypmp42" + bytes(range(256))
+    rows = [(1, red + b"SEFT"), (2, framed + video), (3, red + jpegs["grey"]), (4, framed[:-40]), (5, red[:-40] + video[:50]),
+            (6, red[:-2] + jpegs["grey"]), (7, framed[: len(thumbnail) + 2])]
+    out = {r["file_id"]: r for r in decode_summary(spark.createDataFrame([(0, red), *rows], "file_id long, content binary")).collect()}
+    assert [k for k, r in sorted(out.items()) if r["ok"]] == [0, 1, 2, 3]
+    assert len({(out[k]["height"], out[k]["width"], out[k]["r_sum"], out[k]["b_sum"]) for k in range(4)}) == 1
+
+
 def test_kept_bytes_are_the_original_ones(spark, jpegs):
     df = spark.createDataFrame([(1, jpegs["red"]), (2, b"no image")], "file_id long, content binary")
     assert [(r.file_id, bytes(r.content)) for r in decodable_rows(df).collect()] == [(1, jpegs["red"])]
