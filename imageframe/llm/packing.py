@@ -2,9 +2,11 @@
 
 Documents are dealt at random into groups of bounded size, and each group is
 packed by best fit: the longest piece first, into the open sequence that it
-fills most closely.  Where none has room, the permitted length with the least
-cost per token that can still be filled is opened.  At the end each sequence is
-shortened to the smallest permitted length that holds its contents.
+fills most closely.  Where none has room, a new sequence is opened, of the
+permitted length that costs least per token it is expected to hold: the pieces
+still unplaced, and not expected in another sequence, are counted into it, the
+longest that fits first.  At the end each sequence is shortened to the smallest
+permitted length that holds its contents.
 
 Lengths count UTF-8 bytes, the tokens of byte-level models, unless a column
 with another token count is named.
@@ -43,20 +45,52 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray, np.
     opened: list[int] = []
     used: list[int] = []
     room: list[tuple[int, int]] = []  # free tokens and number of each open bin, ascending
-    left = int(sizes.sum())
-    for i in np.argsort(-sizes, kind="stable").tolist():
+    order = np.argsort(-sizes, kind="stable").tolist()
+    falling = [-int(sizes[i]) for i in order]
+    following = list(range(len(order) + 1))  # leads from each place to the next piece that no bin expects yet
+
+    def unclaimed(place: int) -> int:
+        while following[place] != place:
+            following[place] = following[following[place]]
+            place = following[place]
+        return place
+
+    def expected(place: int, length: int) -> tuple[int, list[int]]:
+        """Tokens and further pieces that a bin opened for the piece at ``place`` can expect."""
+        free, pieces = length + falling[place], []
+        while free:
+            place = unclaimed(bisect_left(falling, -free, place + 1))
+            if place == len(order) or not falling[place]:
+                break
+            free += falling[place]
+            pieces.append(place)
+        return length - free, pieces
+
+    def open_for(place: int) -> int:
+        best, chosen, claimed = float("inf"), 0, []
+        for length in lengths[bisect_left(lengths, -falling[place]) :]:
+            if sequence_cost(length) / length >= best:
+                break  # even when full, longer ones cost more per token
+            tokens, pieces = expected(place, length)
+            cost = sequence_cost(length) / max(1, tokens)
+            if cost < best:
+                best, chosen, claimed = cost, length, pieces
+        for piece in claimed:
+            following[piece] = piece + 1
+        return chosen
+
+    for place, i in enumerate(order):
         size = int(sizes[i])
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, chosen = room.pop(at)
         else:
-            free = min((c for c in lengths if c >= size), key=lambda c: (sequence_cost(c) / max(1, min(c, left)), c))
+            free = open_for(place)
             chosen = len(opened)
             opened.append(free)
             used.append(0)
         bins[i], offsets[i] = chosen, used[chosen]
         used[chosen] += size
-        left -= size
         if free > size:
             insort(room, (free - size, chosen))
     final = np.array(lengths)[np.searchsorted(lengths, used)] if used else np.zeros(0, np.int64)
