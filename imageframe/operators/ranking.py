@@ -2,37 +2,47 @@
 
 ``row_number() over (partition by g order by o)`` sends every row of a group
 to one task, so a group holding a third of the data lands on one executor.
-Here rows are instead range-partitioned on ``(g, o)``: the sampler splits a
-large group across many partitions.  Each task ranks its own sorted run of
-rows, and a per-partition carry (how many rows of the partition's first
-group sit in earlier partitions) completes the rank.  The carry table has
-one row per partition, so its size is bounded by the partition count and it
-is safe to broadcast.
+Here rows are first range-partitioned on ``(g, o)``: the sampler splits a
+large group across many partitions.  Spark windows then work on the part of a
+group that lies in one partition, and a carry completes the result with what
+the group's earlier parts held.  Only a partition's first group can have
+begun in an earlier one, so the carry table has at most one row per partition
+and is safe to broadcast.
 """
 
 from __future__ import annotations
 
-import math
 from typing import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from imageframe.session import cut_lineage, ship_package
+from imageframe.session import cut_lineage
 
-_PID, _POS, _LOCAL, _FIRST = "_rank_pid", "_rank_pos", "_rank_local", "_rank_in_first"
+_PART = "_part"
 
 
-def _same(a, b) -> bool:
-    if a == b:
-        return True
-    return isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b)
+def _ranged(df: DataFrame, group_cols: list[str], order_cols: Sequence[Column | str], partitions: int | None) -> tuple[DataFrame, list[str]]:
+    """Rows dealt out by ranges of (group, order), with the number of their partition; names of the order columns.
+
+    The rows are checkpointed, because a partition's number must mean the same rows in every later step.
+    """
+    partitions = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    order = {f"_order_{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(order_cols)}
+    keyed = df.select("*", *[c.alias(name) for name, c in order.items()])
+    return cut_lineage(keyed.repartitionByRange(partitions, *group_cols, *order).withColumn(_PART, F.spark_partition_id())), list(order)
 
 
-def _same_key(a: tuple, b: tuple) -> bool:
-    return all(_same(x, y) for x, y in zip(a, b))
+def _join_carry(rows: DataFrame, totals: DataFrame, group_cols: list[str], carries: dict[str, Column]) -> DataFrame:
+    """Join what the earlier partitions of each group add up to; rows of groups that begin in their partition get nulls.
+
+    ``totals`` has a row for each group and partition, ``carries`` are window expressions over a group's partitions.
+    """
+    part = Window.partitionBy(*group_cols).orderBy(_PART)
+    begun = totals.select("*", F.row_number().over(part).alias("_nth"), *[c.over(part.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name, c in carries.items()])
+    begun = begun.where("_nth > 1").select(F.col(_PART).alias("_carry_part"), *[F.col(g).alias(f"_carry_{i}") for i, g in enumerate(group_cols)], *carries)
+    same = [F.col(_PART) == F.col("_carry_part"), *[F.col(g).eqNullSafe(F.col(f"_carry_{i}")) for i, g in enumerate(group_cols)]]
+    return rows.join(F.broadcast(begun), same, "left")
 
 
 def group_rank(
@@ -48,84 +58,12 @@ def group_rank(
     key); ranks are then exact and contiguous, 1..n per group, and do not
     depend on the input partitioning.
     """
-    spark = df.sparkSession
-    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    order_names = [f"_rank_o{i}" for i in range(len(order_exprs))]
-    group_cols = list(group_cols)
-    base = df.select("*", *[e.alias(n) for e, n in zip(order_exprs, order_names)])
-    keys = group_cols + order_names
-    ranged = base.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
-
-    out_schema = StructType(
-        list(ranged.schema.fields)
-        + [
-            StructField(_PID, IntegerType(), False),
-            StructField(_POS, LongType(), False),
-            StructField(_LOCAL, LongType(), False),
-            StructField(_FIRST, BooleanType(), False),
-        ]
-    )
-
-    def local_ranks(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        first_key = prev_key = None
-        count = pos = 0
-        for batch in batches:
-            cols = [batch.column(g).to_pylist() for g in group_cols]
-            n = batch.num_rows
-            local, first = [], []
-            for i in range(n):
-                key = tuple(c[i] for c in cols)
-                if prev_key is None:
-                    first_key, count = key, 0
-                elif not _same_key(key, prev_key):
-                    count = 0
-                count += 1
-                prev_key = key
-                local.append(count)
-                first.append(_same_key(key, first_key))
-            arrays = list(batch.columns) + [
-                pa.array([pid] * n, pa.int32()),
-                pa.array(range(pos, pos + n), pa.int64()),
-                pa.array(local, pa.int64()),
-                pa.array(first, pa.bool_()),
-            ]
-            pos += n
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
-
-    ship_package(spark)
-    local = cut_lineage(ranged.mapInArrow(local_ranks, out_schema))
-
-    group_struct = F.struct(*[F.col(g) for g in group_cols]) if group_cols else F.lit(0)
-    stats = (
-        local.groupBy(_PID)
-        .agg(
-            F.min_by(group_struct, F.col(_POS)).alias("first_g"),
-            F.max_by(group_struct, F.col(_POS)).alias("last_g"),
-            F.max_by(F.col(_LOCAL), F.col(_POS)).alias("n_last"),
-        )
-        .orderBy(_PID)
-        .collect()
-    )
-    # One row per non-empty partition: carry the count of the partition's
-    # first group found in the partitions before it.
-    carries = []
-    prev = None
-    for row in stats:
-        carry = 0
-        if prev is not None and prev["last_g"] == row["first_g"]:
-            carry = prev["n_last"] + (prev["carry"] if prev["first_g"] == prev["last_g"] else 0)
-        prev = {"first_g": row["first_g"], "last_g": row["last_g"], "n_last": row["n_last"], "carry": carry}
-        carries.append((row[_PID], carry))
-    carry_df = spark.createDataFrame(carries or [(0, 0)], f"{_PID} int, _rank_carry long")
-    ranked = local.join(F.broadcast(carry_df), _PID, "left").withColumn(
-        rank_col,
-        F.col(_LOCAL) + F.when(F.col(_FIRST), F.coalesce(F.col("_rank_carry"), F.lit(0))).otherwise(F.lit(0)),
-    )
-    return ranked.drop(_PID, _POS, _LOCAL, _FIRST, "_rank_carry", *order_names)
+    groups = list(group_cols)
+    rows, order = _ranged(df, groups, order_cols, partitions)
+    sizes = rows.groupBy(_PART, *groups).agg(F.count("*").alias("_size"))
+    local = rows.withColumn("_local", F.row_number().over(Window.partitionBy(_PART, *groups).orderBy(*order)))
+    ranked = _join_carry(local, sizes, groups, {"_before": F.sum("_size")})
+    return ranked.select(*df.columns, (F.col("_local") + F.coalesce("_before", F.lit(0))).alias(rank_col))
 
 
 def group_median(df: DataFrame, group_cols: Sequence[str], value: str, key: str, out: str = "median") -> DataFrame:
@@ -151,9 +89,6 @@ def group_median(df: DataFrame, group_cols: Sequence[str], value: str, key: str,
     return result.drop("_median_all") if not group_cols else result
 
 
-_SCAN_KINDS = ("lag", "sum", "max_before")
-
-
 def group_scan(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -166,151 +101,35 @@ def group_scan(
     ``scans`` maps an output column to ``(input column, kind)``:
 
     * ``lag`` - the input of the previous row of the group (null on its first row);
-    * ``sum`` - running sum of the input up to and including the row;
+    * ``sum`` - running sum of the input up to and including the row, nulls counting as 0;
     * ``max_before`` - largest input over the earlier rows of the group (null if none).
 
-    Rows are range-partitioned on (group, order) like :func:`group_rank`;
-    each task scans its own sorted run, and a per-partition carry (one row
-    per partition, broadcast) continues each group across partition
-    boundaries.  ``order_cols`` must order rows totally within a group.
+    ``order_cols`` must order rows totally within a group.
     """
-    for _name, (_col, kind) in scans.items():
-        if kind not in _SCAN_KINDS:
-            raise ValueError(f"unknown scan {kind!r}")
-    spark = df.sparkSession
-    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    order_names = [f"_scan_o{i}" for i in range(len(order_exprs))]
-    group_cols = list(group_cols)
-    base = df.select("*", *[e.alias(n) for e, n in zip(order_exprs, order_names)])
-    keys = group_cols + order_names
-    ranged = base.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
-    value_type = {name: df.schema[col].dataType for name, (col, _k) in scans.items()}
-    extra = [
-        StructField(_PID, IntegerType(), False),
-        StructField(_POS, LongType(), False),
-        StructField(_LOCAL, LongType(), False),
-        StructField(_FIRST, BooleanType(), False),
-    ]
-    for name, (col, kind) in scans.items():
-        extra.append(StructField(name, value_type[name], True))
-        if kind == "max_before":
-            # The running maximum including the row, for the carry to the next partition.
-            extra.append(StructField(f"_scan_incl_{name}", value_type[name], True))
+    groups = list(group_cols)
+    rows, order = _ranged(df, groups, order_cols, partitions)
+    run = Window.partitionBy(_PART, *groups).orderBy(*order)
+    local, totals, carries, results = [F.row_number().over(run).alias("_local")], [], {}, {}
+    for i, (name, (column, kind)) in enumerate(scans.items()):
+        here, total, carry = f"_here_{i}", f"_total_{i}", f"_before_{i}"
+        value = F.col(column)
         if kind == "lag":
-            extra.append(StructField(f"_scan_last_{name}", value_type[name], True))
-    out_schema = StructType(list(ranged.schema.fields) + extra)
-
-    def scan(batches):
-        from pyspark import TaskContext
-        from pyspark.sql.pandas.types import to_arrow_schema
-
-        schema = to_arrow_schema(out_schema)
-        pid = TaskContext.get().partitionId()
-        first_key = prev_key = None
-        count = pos = 0
-        state: dict = {}
-        for batch in batches:
-            cols = [batch.column(g).to_pylist() for g in group_cols]
-            inputs = {name: batch.column(col).to_pylist() for name, (col, _k) in scans.items()}
-            n = batch.num_rows
-            local, first = [], []
-            outs = {name: [] for name in scans}
-            incl = {name: [] for name, (_c, k) in scans.items() if k == "max_before"}
-            lasts = {name: [] for name, (_c, k) in scans.items() if k == "lag"}
-            for i in range(n):
-                key = tuple(c[i] for c in cols)
-                if prev_key is None or not _same_key(key, prev_key):
-                    if prev_key is None:
-                        first_key = key
-                    count = 0
-                    state = {name: None for name in scans}
-                count += 1
-                prev_key = key
-                local.append(count)
-                first.append(_same_key(key, first_key))
-                for name, (_col, kind) in scans.items():
-                    v = inputs[name][i]
-                    if kind == "lag":
-                        outs[name].append(state[name])
-                        lasts[name].append(v)
-                        state[name] = v
-                    elif kind == "sum":
-                        total = (state[name] or 0) + (v or 0)
-                        state[name] = total
-                        outs[name].append(total)
-                    else:
-                        outs[name].append(state[name])
-                        if v is not None and (state[name] is None or v > state[name]):
-                            state[name] = v
-                        incl[name].append(state[name])
-            arrays = list(batch.columns) + [
-                pa.array([pid] * n, pa.int32()),
-                pa.array(range(pos, pos + n), pa.int64()),
-                pa.array(local, pa.int64()),
-                pa.array(first, pa.bool_()),
-            ]
-            for name, (_col, kind) in scans.items():
-                arrays.append(pa.array(outs[name], type=schema.field(name).type))
-                if kind == "max_before":
-                    arrays.append(pa.array(incl[name], type=schema.field(f"_scan_incl_{name}").type))
-                if kind == "lag":
-                    arrays.append(pa.array(lasts[name], type=schema.field(f"_scan_last_{name}").type))
-            pos += n
-            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-    ship_package(spark)
-    local_df = cut_lineage(ranged.mapInArrow(scan, out_schema))
-
-    group_struct = F.struct(*[F.col(g) for g in group_cols]) if group_cols else F.lit(0)
-    last_values = []
-    for name, (_col, kind) in scans.items():
-        source = {"lag": f"_scan_last_{name}", "sum": name, "max_before": f"_scan_incl_{name}"}[kind]
-        last_values.append(F.max_by(F.col(source), F.col(_POS)).alias(f"last_{name}"))
-    stats = (
-        local_df.groupBy(_PID)
-        .agg(
-            F.min_by(group_struct, F.col(_POS)).alias("first_g"),
-            F.max_by(group_struct, F.col(_POS)).alias("last_g"),
-            *last_values,
-        )
-        .orderBy(_PID)
-        .collect()
-    )
-    # Per partition, the state of its first group carried in from earlier partitions.
-    carries, prev = [], None
-    for row in stats:
-        carry = {name: None for name in scans}
-        if prev is not None and prev["last_g"] == row["first_g"]:
-            chained = prev["first_g"] == prev["last_g"]
-            for name, (_col, kind) in scans.items():
-                mine, before = prev[f"last_{name}"], prev["carry"][name] if chained else None
-                if kind == "lag":
-                    carry[name] = mine
-                elif kind == "sum":
-                    carry[name] = (mine or 0) + (before or 0)
-                else:
-                    vals = [v for v in (mine, before) if v is not None]
-                    carry[name] = max(vals) if vals else None
-        prev = {"first_g": row["first_g"], "last_g": row["last_g"], "carry": carry,
-                **{f"last_{name}": row[f"last_{name}"] for name in scans}}
-        carries.append((row[_PID], *[carry[name] for name in scans]))
-    carry_schema = StructType([StructField(_PID, IntegerType())] + [
-        StructField(f"_carry_{name}", value_type[name], True) for name in scans
-    ])
-    carry_df = spark.createDataFrame(carries or [(0, *[None] * len(scans))], carry_schema)
-    joined = local_df.join(F.broadcast(carry_df), _PID, "left")
-    in_first = F.col(_FIRST)
-    for name, (_col, kind) in scans.items():
-        c = F.col(f"_carry_{name}")
-        if kind == "lag":
-            value = F.when(in_first & (F.col(_LOCAL) == 1), c).otherwise(F.col(name))
+            local.append(F.lag(value).over(run).alias(here))
+            totals.append(F.max_by(value, F.struct(*order)).alias(total))
+            carries[carry] = F.last(total)
+            results[name] = F.when(F.col("_local") == 1, F.col(carry)).otherwise(F.col(here))
         elif kind == "sum":
-            value = F.col(name) + F.when(in_first, F.coalesce(c, F.lit(0))).otherwise(F.lit(0))
+            value = F.coalesce(value, F.lit(0))
+            local.append(F.sum(value).over(run.rowsBetween(Window.unboundedPreceding, 0)).alias(here))
+            totals.append(F.sum(value).alias(total))
+            carries[carry] = F.sum(total)
+            results[name] = F.col(here) + F.coalesce(carry, F.lit(0))
+        elif kind == "max_before":
+            local.append(F.max(value).over(run.rowsBetween(Window.unboundedPreceding, -1)).alias(here))
+            totals.append(F.max(value).alias(total))
+            carries[carry] = F.max(total)
+            results[name] = F.greatest(here, carry)
         else:
-            value = F.when(in_first & c.isNotNull(), F.greatest(F.col(name), c)).otherwise(F.col(name))
-        joined = joined.withColumn(name, value)
-    helpers = [f"_scan_incl_{n}" for n, (_c, k) in scans.items() if k == "max_before"]
-    helpers += [f"_scan_last_{n}" for n, (_c, k) in scans.items() if k == "lag"]
-    helpers += [f"_carry_{n}" for n in scans]
-    return joined.drop(_PID, _POS, _LOCAL, _FIRST, *helpers, *order_names)
+            raise ValueError(f"unknown scan {kind!r}")
+    scanned = _join_carry(rows.select("*", *local), rows.groupBy(_PART, *groups).agg(*totals), groups, carries)
+    return scanned.select(*[c for c in df.columns if c not in results], *[c.alias(name) for name, c in results.items()])
