@@ -126,7 +126,7 @@ def find_faults(turns: DataFrame, conversation: str = "conv_id", order: str = "t
     firsts = placed.groupBy("conversation", "role", F.sha2("text", 256)).agg(F.min("place").alias("place")).select("place", F.lit(True).alias("is_first"))
     last = F.substring(F.rtrim(F.col("text"), F.lit(SPACES)), -1, 1)
     fault = (F.when(last == "", "blank").when(F.col("is_first").isNull(), "duplicate").when(~last.isin(".", "!", "?"), "truncated"))
-    return placed.join(firsts, "place", "left").withColumn("fault", fault).drop("is_first")
+    return store(placed.join(firsts, "place", "left").withColumn("fault", fault).drop("is_first"), "turn-faults")
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
