@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from imageframe.session import cut_lineage
+
 
 def distinct_files(df: DataFrame) -> DataFrame:
     """One row per ``file_id``; rows sharing a file_id are identical copies."""
@@ -48,6 +50,34 @@ def current_files(df: DataFrame) -> DataFrame:
     return distinct_files(df.join(winners, "file_id", "left_semi"))
 
 
+#: Positions of rows are broadcast up to this many (about 100 bytes each).
+BROADCAST_ROWS = 1_000_000
+
+
+def one_delivery(files: DataFrame, current: bool = False) -> DataFrame:
+    """One row of ``files`` for each ``file_id``, or with ``current`` for each path's current version only.
+
+    ``files`` must come straight from Parquet files.  Rows are chosen by their
+    position there, from the small columns alone, before anything reads their
+    bytes: repeated deliveries and outdated versions are then left out where
+    the bytes are scanned.  Those are few, so their positions are broadcast,
+    unless there are too many; then the rows meet them in a shuffle.
+    """
+    spot = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = files.select("path", "file_id", "modification_time", spot.alias("spot"))
+    key, order = ("path", ["modification_time", "file_id", "spot"]) if current else ("file_id", ["spot"])
+    repeated = rows.groupBy(key).agg(F.max(F.struct(*order)).getField("spot").alias("best"), F.count("*").alias("rows")).where("rows > 1")
+    left_out = rows.join(repeated, key).where("spot != best").select("spot.*")
+    if files.count() > BROADCAST_ROWS:
+        left_out = cut_lineage(left_out)
+        small = left_out.count() <= BROADCAST_ROWS
+    else:
+        small = True
+    at = files.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    kept = at.join(F.broadcast(left_out) if small else left_out, (F.col("_file") == F.col("file")) & (F.col("_row") == F.col("row")), "left_anti")
+    return kept.drop("_file", "_row")
+
+
 def version_summary(df: DataFrame) -> DataFrame:
     """Per path: the current version's columns, rows delivered and distinct versions."""
     latest = F.max_by(F.struct("file_id", "modification_time", "length"), _version_order())

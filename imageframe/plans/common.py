@@ -2,16 +2,16 @@
 
 ``current`` means the current version of each path: identical redeliveries
 collapse to one row and, per path, the version with the latest
-``modification_time`` (then the largest ``file_id``) wins.  Pixel work is
-always done before the version filter, on the narrow side of the plan, so
-the shuffle that picks versions only carries a few small columns.
+``modification_time`` (then the largest ``file_id``) wins.  Files are chosen
+before their bytes are read, so that none is decoded twice or in vain.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from imageframe.operators.versions import current_file_ids
+from imageframe.functions import paths as P
+from imageframe.operators.versions import one_delivery
 from imageframe.session import read_table
 from imageframe.sources import weights as W
 
@@ -21,14 +21,18 @@ def image_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The image listing as input to decoding."""
-    return image_files(spark, data_dir)
+    """The image listing as input to decoding, one row for each distinct file."""
+    return one_delivery(image_files(spark, data_dir))
 
 
-def keep_current(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    """Rows (keyed by ``file_id``) of current versions only, one per file_id."""
-    winners = current_file_ids(image_files(spark, data_dir))
-    return rows.join(winners.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id"])
+def current_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing rows of current versions as input to decoding, one for each path."""
+    return one_delivery(image_files(spark, data_dir), current=True)
+
+
+def labelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current versions whose name or folder gives a ``label``."""
+    return current_images(spark, data_dir).withColumn("label", P.label_by_name_or_parent("path")).where("label IS NOT NULL")
 
 
 def tint_weights(spark: SparkSession, data_dir: str, version: int = 1) -> dict:

@@ -1,8 +1,8 @@
 """Pixel queries: decoding, colour statistics, resizing, tensors and augmentation.
 
-Each query decodes the listing's bytes once inside an Arrow task, reduces
-every image to a few numbers there, and only then removes repeated
-deliveries, so no shuffle ever carries pixels or file bytes.
+Each query chooses one delivery of every file first, decodes its bytes inside
+an Arrow task and reduces the image to a few numbers there, so no shuffle ever
+carries pixels or file bytes.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from imageframe.functions import paths as P
 from imageframe.functions import pixels as K
 from imageframe.operators import images as I
 from imageframe.operators.scoring import argmax_first
-from imageframe.operators.versions import distinct_files
-from imageframe.plans.common import image_bytes
+from imageframe.plans.common import current_images, image_bytes, image_files
 from imageframe.session import cut_lineage, fresh_path
 
 SEED, EPOCH = 123, 1
@@ -30,7 +29,7 @@ def _decoded(spark: SparkSession, data_dir: str, keep=("file_id",)) -> DataFrame
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct file: whether it decodes, stored size and channels, RGB pixel sum."""
-    d = distinct_files(_decoded(spark, data_dir))
+    d = _decoded(spark, data_dir)
     return d.select(
         "file_id", "ok", "height", "width", "channels", (F.col("r_sum") + F.col("g_sum") + F.col("b_sum")).alias("pixel_sum")
     )
@@ -44,7 +43,7 @@ def drop_undecodable(spark: SparkSession, data_dir: str, observation: Observatio
     after an action.
     """
     obs = observation or Observation("drop_undecodable")
-    d = _decoded(spark, data_dir, keep=("file_id", "path", "length"))
+    d = I.decode_summary(image_files(spark, data_dir), keep=("file_id", "path", "length"))
     d = d.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum((~F.col("ok")).cast("long")).alias("dropped"))
     return d.where("ok").select("file_id", "path", "length")
 
@@ -52,24 +51,24 @@ def drop_undecodable(spark: SparkSession, data_dir: str, observation: Observatio
 def channel_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct decodable file: pixel count and mean of each RGB channel."""
     m = I.channel_means(image_bytes(spark, data_dir), keep=("file_id", "dataset", "path"))
-    return distinct_files(m).select("file_id", "dataset", "path", "pixels", "r_mean", "g_mean", "b_mean")
+    return m.select("file_id", "dataset", "path", "pixels", "r_mean", "g_mean", "b_mean")
 
 
 def to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct decodable file: size and the sum of each channel after conversion to RGB."""
-    d = distinct_files(_decoded(spark, data_dir)).where("ok")
+    d = _decoded(spark, data_dir).where("ok")
     return d.select("file_id", "height", "width", "r_sum", "g_sum", "b_sum")
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Argmax of the stand-in logits [r_sum, g_sum, b_sum], the first position on ties."""
-    d = distinct_files(_decoded(spark, data_dir)).where("ok")
+    d = _decoded(spark, data_dir).where("ok")
     return d.select("file_id", argmax_first(F.array("r_sum", "g_sum", "b_sum")).alias("pred"))
 
 
 def image_size_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded sizes per (dataset, channel count), and how many need upscaling to 224."""
-    d = distinct_files(_decoded(spark, data_dir, keep=("file_id", "dataset"))).where("ok")
+    d = _decoded(spark, data_dir, keep=("file_id", "dataset")).where("ok")
     return d.groupBy("dataset", "channels").agg(
         F.count(F.lit(1)).alias("images"),
         F.min(F.least("height", "width")).cast("int").alias("min_side"),
@@ -81,10 +80,8 @@ def image_size_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset: current files by tree label, undecodable files, and the dog share."""
-    from imageframe.plans.common import keep_current
-
-    d = _decoded(spark, data_dir, keep=("file_id", "dataset", "path"))
-    cur = keep_current(spark, data_dir, d).withColumn("label", P.label_by_name_or_parent("path"))
+    d = I.decode_summary(current_images(spark, data_dir), keep=("dataset", "path"))
+    cur = d.withColumn("label", P.label_by_name_or_parent("path"))
     agg = cur.groupBy("dataset").agg(
         F.sum((F.col("label") == 0).cast("long")).alias("cats"),
         F.sum((F.col("label") == 1).cast("long")).alias("dogs"),
@@ -103,7 +100,6 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str, output: str | None
     """
     files = image_bytes(spark, data_dir).withColumn("byte_count", F.length("content"))
     d = I.decode_summary(files, keep=("file_id", "path", "length", "byte_count", "dataset"))
-    d = distinct_files(d)
     name = P.base_name("path")
     reason = (
         F.when(F.col("length") != F.col("byte_count"), F.lit("length_mismatch"))
@@ -133,7 +129,7 @@ def _resized_means(spark, data_dir, kernel):
         return (float(out[0]), float(out[1]), float(out[2]))
 
     m = I.features_of(image_bytes(spark, data_dir), means, [I.double("r_mean"), I.double("g_mean"), I.double("b_mean")])
-    return distinct_files(m)
+    return m
 
 
 def resize_bilinear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +153,7 @@ def shorter_side_sizes(height, width, size: int = 256):
 
 def resize_shorter_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output size for a resize that keeps the aspect ratio with the shorter side at 256."""
-    d = distinct_files(_decoded(spark, data_dir)).where("ok")
+    d = _decoded(spark, data_dir).where("ok")
     out_h, out_w = shorter_side_sizes("height", "width")
     return d.select("file_id", "height", "width", out_h.alias("out_height"), out_w.alias("out_width"))
 
@@ -175,7 +171,7 @@ def to_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     shape = StructField("shape", ArrayType(IntegerType(), False), True)
     m = I.features_of(image_bytes(spark, data_dir), tensor_stats, [shape, I.double("value_sum"), I.double("checksum")])
-    return distinct_files(m)
+    return m
 
 
 def normalize_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +183,7 @@ def normalize_channels(spark: SparkSession, data_dir: str) -> DataFrame:
         return (float(m[0]), float(m[1]), float(m[2]), float(t[0].min()))
 
     fields = [I.double("r_mean"), I.double("g_mean"), I.double("b_mean"), I.double("r_min")]
-    return distinct_files(I.features_of(image_bytes(spark, data_dir), normalized, fields))
+    return I.features_of(image_bytes(spark, data_dir), normalized, fields)
 
 
 DETERMINISTIC_RECIPES = ("archive_cnn", "archive_resnet", "eval")
@@ -201,7 +197,7 @@ def preprocess_recipe(spark: SparkSession, data_dir: str, recipes=DETERMINISTIC_
         return ([float(K.run_recipe(rgb, r, size=OUT_SIDE).sum(dtype=np.float64)) for r in recipes],)
 
     sums = I.features_of(image_bytes(spark, data_dir), run_all, [I.doubles("value_sums")])
-    exploded = distinct_files(sums).select("file_id", F.posexplode("value_sums").alias("i", "value_sum"))
+    exploded = sums.select("file_id", F.posexplode("value_sums").alias("i", "value_sum"))
     names = F.array(*[F.lit(r) for r in recipes])
     return exploded.select(
         "file_id",
@@ -224,7 +220,7 @@ def random_flip(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int
         return (flipped, int((img[:, :, 0].astype(np.int64) * weights[None, :]).sum()))
 
     fields = [StructField("flipped", BooleanType(), True), I.long("r_checksum")]
-    return distinct_files(I.features_of(image_bytes(spark, data_dir), flip, fields, args=("file_id",)))
+    return I.features_of(image_bytes(spark, data_dir), flip, fields, args=("file_id",))
 
 
 def random_resized_crop(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int = EPOCH) -> DataFrame:
@@ -236,7 +232,7 @@ def random_resized_crop(spark: SparkSession, data_dir: str, seed: int = SEED, ep
         return (top, left, bh, bw)
 
     fields = [I.integer("top"), I.integer("left"), I.integer("box_h"), I.integer("box_w")]
-    return distinct_files(I.features_of(image_bytes(spark, data_dir), box, fields, args=("file_id",)))
+    return I.features_of(image_bytes(spark, data_dir), box, fields, args=("file_id",))
 
 
 def color_jitter(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int = EPOCH) -> DataFrame:
@@ -253,7 +249,7 @@ def color_jitter(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: in
         StructField("hue", DoubleType(), True),
         StructField("apply_order", ArrayType(StringType(), False), True),
     ]
-    return distinct_files(I.features_of(image_bytes(spark, data_dir), draws, fields, args=("file_id",)))
+    return I.features_of(image_bytes(spark, data_dir), draws, fields, args=("file_id",))
 
 
 def augment_recipe(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int = EPOCH) -> DataFrame:
@@ -276,8 +272,8 @@ def augment_recipe(spark: SparkSession, data_dir: str, seed: int = SEED, epoch:
             maxs.append(float(t.max()))
         return (mins, maxs)
 
-    m = distinct_files(I.features_of(image_bytes(spark, data_dir), augment, [I.doubles("mins"), I.doubles("maxs")],
-                                     args=("file_id",)))
+    candidates = current_images(spark, data_dir).where(P.matches_flat_glob("path"))
+    m = I.features_of(candidates, augment, [I.doubles("mins"), I.doubles("maxs")], args=("file_id",))
     z = m.select("file_id", F.posexplode(F.arrays_zip("mins", "maxs")).alias("i", "z"))
     names = F.array(*[F.lit(r) for r in recipes])
     z = z.withColumn("recipe", F.element_at(names, F.col("i") + 1)).join(split, "file_id")

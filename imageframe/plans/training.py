@@ -20,10 +20,9 @@ from imageframe.functions import paths as P
 from imageframe.operators import images as I
 from imageframe.operators import training as T
 from imageframe.operators.scoring import ModelSpec, score_images
-from imageframe.operators.versions import distinct_files
-from imageframe.plans.common import image_bytes, keep_current
+from imageframe.plans.common import current_images, image_bytes, labelled_images
 from imageframe.plans.evaluation import confusion
-from imageframe.plans.sampling import split_by_hash
+from imageframe.plans.sampling import hash_key, split_by_hash
 from imageframe.session import cut_lineage, fresh_path, read_table
 from imageframe.sources import weights as W
 
@@ -32,9 +31,7 @@ SEED = 123
 
 
 def _labelled_inputs(spark, data_dir, recipe="archive_cnn", size=CNN_INPUT) -> DataFrame:
-    inputs = T.model_inputs(image_bytes(spark, data_dir), recipe, size, keep=("file_id", "path"))
-    cur = keep_current(spark, data_dir, inputs).withColumn("label", P.label_by_name_or_parent("path"))
-    return cur.where(F.col("label").isNotNull())
+    return T.model_inputs(labelled_images(spark, data_dir), recipe, size, keep=("file_id", "label"))
 
 
 def cnn_gradient_step(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
@@ -48,29 +45,27 @@ def cnn_gradient_step(spark: SparkSession, data_dir: str, version: int = 2) -> D
     return spark.createDataFrame(out, "name string, rows bigint, grad_sum double, grad_norm double")
 
 
-def _colour_features(spark, data_dir) -> DataFrame:
-    """Current decodable files with channel means scaled to [0, 1] and their tree label."""
-    m = I.channel_means(image_bytes(spark, data_dir), keep=("file_id", "path", "modification_time"))
-    cur = keep_current(spark, data_dir, m).withColumn("label", P.label_by_name_or_parent("path"))
-    return cur.select(
+def _colour_features(files: DataFrame) -> DataFrame:
+    """Decodable files with channel means scaled to [0, 1] and their tree label."""
+    labelled = files.withColumn("label", P.label_by_name_or_parent("path"))
+    return I.channel_means(labelled, keep=("file_id", "label")).select(
         "file_id", "label", *[(F.col(f"{c}_mean") / 255.0).alias(c) for c in ("r", "g", "b")]
     )
 
 
 def head_gradient_descent(spark: SparkSession, data_dir: str, steps: int = 100, lr: float = 1.0) -> DataFrame:
     """A two-class dense head on channel means, fitted by full-batch gradient descent from zero."""
-    feats = cut_lineage(_colour_features(spark, data_dir).where(F.col("label").isNotNull()))
+    feats = cut_lineage(_colour_features(labelled_images(spark, data_dir)))
     w, b = T.fit_linear_gd(feats, ["r", "g", "b"], steps=steps, lr=lr)
     rows = [("fc.weight", i, float(v)) for i, v in enumerate(w.ravel())] + [("fc.bias", i, float(v)) for i, v in enumerate(b)]
     return spark.createDataFrame(rows, "name string, position int, value double")
 
 
 def fit_color_head(spark: SparkSession, data_dir: str, seed: int = SEED, val_share: float = 0.1):
-    """Fit a colour head on the training share; returns (tensors, split features)."""
-    feats = _colour_features(spark, data_dir)
-    labelled = cut_lineage(split_by_hash(feats.where(F.col("label").isNotNull()), val_share, seed))
+    """Fit a colour head on the training share of the labelled images; returns its tensors and the split features."""
+    labelled = cut_lineage(split_by_hash(_colour_features(labelled_images(spark, data_dir)), val_share, seed))
     w, b = T.fit_logistic(labelled.where(F.col("split") == "train"), ["r", "g", "b"])
-    return {"fc.weight": w.astype(np.float32), "fc.bias": b.astype(np.float32)}, labelled, feats
+    return {"fc.weight": w.astype(np.float32), "fc.bias": b.astype(np.float32)}, labelled
 
 
 def _head_pred(weights: dict) -> F.Column:
@@ -81,7 +76,7 @@ def _head_pred(weights: dict) -> F.Column:
 
 def train_color_head(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a colour head on 90% of the labelled images, validate on the rest, store it as tensors."""
-    weights, labelled, _ = fit_color_head(spark, data_dir)
+    weights, labelled = fit_color_head(spark, data_dir)
     W.save(spark, output or fresh_path(spark, "color-head"), "head", 1, weights, recipe="archive_cnn")
     scored = labelled.withColumn("pred", _head_pred(weights))
     c = confusion(scored, ["split"])
@@ -90,35 +85,36 @@ def train_color_head(spark: SparkSession, data_dir: str, output: str | None = No
 
 def predict_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the trained colour head to every current decodable file without a name or folder label."""
-    weights, _, feats = fit_color_head(spark, data_dir)
-    return feats.where(F.col("label").isNull()).select("file_id", _head_pred(weights).alias("pred"))
+    weights, _ = fit_color_head(spark, data_dir)
+    unlabelled = current_images(spark, data_dir).where(P.label_by_name_or_parent("path").isNull())
+    return _colour_features(unlabelled).select("file_id", _head_pred(weights).alias("pred"))
 
 
 # ------------------------------------------------------------------- the CNN
 
 
 def _flat_train_candidates(spark, data_dir, dataset):
-    files = image_bytes(spark, data_dir).where(F.col("dataset") == dataset)
-    return files.where(P.matches_flat_glob("path"))
+    files = current_images(spark, data_dir).where(F.col("dataset") == dataset)
+    return files.where(P.matches_flat_glob("path")).withColumn("label", P.label_by_prefix("path"))
 
 
 def _epoch_loop(spark, data_dir, initial: dict, epochs: int, batch_size: int, lr: float, seed: int,
                 val_share: float, dataset: str, output: str | None) -> DataFrame:
     files = _flat_train_candidates(spark, data_dir, dataset)
-    eval_inputs = T.model_inputs(files, "eval", CNN_INPUT, keep=("file_id", "path"))
-    current = keep_current(spark, data_dir, eval_inputs).withColumn("label", P.label_by_prefix("path"))
-    split = cut_lineage(split_by_hash(current, val_share, seed))
+    inputs = T.model_inputs(files, "eval", CNN_INPUT, keep=("file_id", "label"))
+    split = cut_lineage(split_by_hash(inputs, val_share, seed))
     n_train = split.where(F.col("split") == "train").count()
     n_val = split.where(F.col("split") == "val").count()
     val = split.where(F.col("split") == "val")
-    train_keys = split.where(F.col("split") == "train").select("file_id")
+    # The split takes the smallest hashes for validation, so the largest of them tells the two apart without a join.
+    draw = hash_key(seed, F.col("file_id"))
+    last = val.agg(F.max(F.struct(draw, "file_id"))).first()[0]
+    training_files = files if last is None else files.where((draw > last[0]) | ((draw == last[0]) & (F.col("file_id") > last[1])))
     target = output or fresh_path(spark, "cnn-checkpoints")
     weights, best, history = initial, 0.0, []
     for epoch in range(1, epochs + 1):
         start = time.perf_counter()
-        augmented = T.model_inputs(files, "augment_cnn", CNN_INPUT, keep=("file_id", "path"), seed=seed, epoch=epoch)
-        train = augmented.join(train_keys, "file_id", "left_semi").dropDuplicates(["file_id"])
-        train = train.withColumn("label", P.label_by_prefix("path"))
+        train = T.model_inputs(training_files, "augment_cnn", CNN_INPUT, keep=("file_id", "label"), seed=seed, epoch=epoch)
         weights, rows, loss_sum = T.sharded_epoch(train, weights, CNN_INPUT, lr, batch_size, seed, epoch)
         preds = T.predict_inputs(val, weights, CNN_INPUT)
         m = confusion(preds).first()
@@ -153,16 +149,16 @@ def resume_training(spark: SparkSession, data_dir: str, version: int = 2, epochs
 
 # ---------------------------------------------------------- frozen backbone
 
-def _backbone_features(spark, data_dir, stored: dict, keep=("file_id",)) -> DataFrame:
+def _backbone_features(files: DataFrame, stored: dict, keep=("file_id",)) -> DataFrame:
     """Pooled features of the stored residual network for every decodable image."""
-    shipped = spark.sparkContext.broadcast(stored["tensors"])
+    shipped = files.sparkSession.sparkContext.broadcast(stored["tensors"])
     side = stored["input_size"]
 
     def features(rgb, _args):
         x = pixels.run_recipe(rgb, "eval", size=side)[None].astype(np.float32)
         return (nets.resnet_features(shipped.value, x)[0].tolist(),)
 
-    return I.features_of(image_bytes(spark, data_dir), features, [I.floats("features")], keep=keep)
+    return I.features_of(files, features, [I.floats("features")], keep=keep)
 
 
 def extract_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -173,7 +169,7 @@ def extract_features(spark: SparkSession, data_dir: str, output: str | None = No
     """
     target = output or fresh_path(spark, "features")
     stored = W.load_model(read_table(spark, data_dir, "resnet_weights"), "resnet")
-    distinct_files(_backbone_features(spark, data_dir, stored)).write.mode("errorifexists").parquet(target)
+    _backbone_features(image_bytes(spark, data_dir), stored).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -181,7 +177,7 @@ def score_resnet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logits and class of every distinct decodable file by the stored residual network."""
     m = W.load_model(read_table(spark, data_dir, "resnet_weights"), "resnet")
     spec = ModelSpec("resnet", "resnet", m["tensors"], m["recipe"], m["input_size"])
-    scored = distinct_files(score_images(image_bytes(spark, data_dir), [spec]))
+    scored = score_images(image_bytes(spark, data_dir), [spec])
     return scored.select("file_id", F.col("resnet_logits").alias("logits"), F.col("resnet_pred").alias("pred"))
 
 
@@ -194,9 +190,7 @@ def finetune_head_job(spark: SparkSession, data_dir: str, epochs: int = 5, batch
     """
     stored = W.load_model(read_table(spark, data_dir, "resnet_weights"), "resnet")
     w = stored["tensors"]
-    feats = _backbone_features(spark, data_dir, stored, keep=("file_id", "path"))
-    cur = keep_current(spark, data_dir, feats).withColumn("label", P.label_by_name_or_parent("path"))
-    labelled = cur.where(F.col("label").isNotNull()).select("file_id", F.col("features").alias("x"), "label")
+    labelled = _backbone_features(labelled_images(spark, data_dir), stored, keep=("file_id", "label")).withColumnRenamed("features", "x")
     split = cut_lineage(split_by_hash(labelled, val_share, seed))
     train, val = split.where(F.col("split") == "train"), split.where(F.col("split") == "val")
     n_train, n_val = train.count(), val.count()
