@@ -54,6 +54,12 @@ def current_files(df: DataFrame) -> DataFrame:
 BROADCAST_ROWS = 1_000_000
 
 
+def few_rows(df: DataFrame) -> DataFrame:
+    """Compute a narrow table and mark it for broadcasting if it has few rows."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def one_delivery(files: DataFrame, current: bool = False) -> DataFrame:
     """One row of ``files`` for each ``file_id``, or with ``current`` for each path's current version only.
 
@@ -68,13 +74,10 @@ def one_delivery(files: DataFrame, current: bool = False) -> DataFrame:
     key, order = ("path", ["modification_time", "file_id", "spot"]) if current else ("file_id", ["spot"])
     repeated = rows.groupBy(key).agg(F.max(F.struct(*order)).getField("spot").alias("best"), F.count("*").alias("rows")).where("rows > 1")
     left_out = rows.join(repeated, key).where("spot != best").select("spot.*")
-    if files.count() > BROADCAST_ROWS:
-        left_out = cut_lineage(left_out)
-        small = left_out.count() <= BROADCAST_ROWS
-    else:
-        small = True
+    # There can't be more rows to leave out than rows; only a large listing needs to know their number.
+    left_out = F.broadcast(left_out) if files.count() <= BROADCAST_ROWS else few_rows(left_out)
     at = files.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    kept = at.join(F.broadcast(left_out) if small else left_out, (F.col("_file") == F.col("file")) & (F.col("_row") == F.col("row")), "left_anti")
+    kept = at.join(left_out, (F.col("_file") == F.col("file")) & (F.col("_row") == F.col("row")), "left_anti")
     return kept.drop("_file", "_row")
 
 

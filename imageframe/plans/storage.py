@@ -59,7 +59,7 @@ def catalog_upsert_images(spark: SparkSession, data_dir: str, root: str | None =
             cond = cond & (t > F.lit(lo))
         if hi is not None:
             cond = cond & (t <= F.lit(hi))
-        cat.merge(files.where(cond))
+        cat.merge(files.where(cond), "listing", i)
     return cat.table()
 
 

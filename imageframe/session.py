@@ -54,6 +54,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/imageframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop filesystem that holds ``path``, and the path as its object."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write into the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -99,9 +105,8 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, os.path.dirname(root)))
     target = f"{fresh_path(spark, 'code')}/imageframe.zip"
-    jvm_path = sc._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(sc._jsc.hadoopConfiguration())
-    out = fs.create(jvm_path, True)
+    fs, path = hadoop_path(spark, target)
+    out = fs.create(path, True)
     try:
         out.write(bytearray(buffer.getvalue()))
     finally:

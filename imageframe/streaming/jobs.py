@@ -4,8 +4,8 @@ Every job reads a folder of Parquet files as they land, keeps its progress
 and state in a checkpoint folder, and writes through ``foreachBatch`` into
 one sub-folder per micro-batch id and attempt.  A micro-batch replayed after
 a failure or restart writes a new attempt next to the old one (nothing is
-overwritten); its rows are the same, and readers keep one attempt per batch
-id, so results are neither lost nor duplicated.  :func:`latest_by_key`
+overwritten); its rows are the same, and readers keep one complete attempt per
+batch id, so results are neither lost nor duplicated.  :func:`latest_by_key`
 reads the final state back.
 
 Repeated rows are removed by exact stateful de-duplication without a
@@ -25,7 +25,9 @@ from pyspark.sql.types import StructType
 
 from imageframe.functions import paths as P
 from imageframe.operators.scoring import ModelSpec, score_images
+from imageframe.session import hadoop_path
 from imageframe.sources import archives as A
+from imageframe.sources.sinks import Catalog
 
 LATE_AFTER_HOURS = 24
 
@@ -47,10 +49,12 @@ def attempt_path(output: str, batch_id: int) -> str:
 
 
 def committed(spark: SparkSession, output: str) -> DataFrame:
-    """All rows of a per-batch output, one attempt per batch id (the first one written)."""
-    rows = spark.read.parquet(output)
-    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    """All rows of a per-batch output: of each batch id, the first attempt that was written to its end."""
+    fs, pattern = hadoop_path(spark, f"{output}/batch_id=*/attempt=*/_SUCCESS")
+    complete: dict[str, str] = {}
+    for attempt in sorted(str(found.getPath().getParent()) for found in fs.globStatus(pattern) or []):
+        complete.setdefault(attempt.rpartition("/")[0], attempt)
+    return spark.read.option("basePath", output).parquet(*(complete.values() or [output])).drop("attempt")
 
 
 def _batch_writer(output: str):
@@ -200,3 +204,16 @@ def classify_images_stream(files: DataFrame, model: ModelSpec, checkpoint: str,
 
     query = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def upsert_catalog(files: DataFrame, checkpoint: str, root: str, buckets: int = 32) -> None:
+    """Merge arriving listing rows into the catalog below ``root``; read it with ``Catalog(...).table()``.
+
+    Each commit of the catalog names the micro-batch it holds, so a batch
+    replayed after a stop is merged once.  The checkpoint belongs to the
+    catalog: start a new one only together with a new ``root``.
+    """
+    catalog = Catalog(files.sparkSession, root, buckets)
+    query = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: catalog.merge(batch, "stream", batch_id)).trigger(availableNow=True).start()
+    query.awaitTermination()
