@@ -9,12 +9,10 @@ Arrow pass, and only class indices leave it.
 
 from __future__ import annotations
 
-import logging
-import math
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.functions import paths as P
@@ -24,9 +22,6 @@ from imageframe.operators.scoring import ModelSpec, score_images
 from imageframe.plans.common import stored_model
 from imageframe.session import cut_lineage, fresh_path, read_table
 from imageframe.sources import archives as A
-from imageframe.sources.files import scan_binary
-
-log = logging.getLogger("imageframe")
 
 BATCH_SIZE = 8
 
@@ -223,22 +218,17 @@ def archive_models(spark: SparkSession, data_dir: str, cnn_version: int = 2, tin
 
 
 def classified_members(
-    spark: SparkSession, data_dir: str, partitions: int = 8, batch_size: int = BATCH_SIZE, loaded: Observation | None = None,
-    models: list | None = None,
+    spark: SparkSession, data_dir: str, partitions: int = 8, batch_size: int = BATCH_SIZE, models: list | None = None,
 ) -> DataFrame:
     """Decodable members of tar-suffixed readable archives with a class per model (lazy plan)."""
     models = models or archive_models(spark, data_dir)
-    m = members(spark, data_dir, suffix_only=True)
-    if loaded is not None:
-        m = m.observe(loaded, F.count(F.lit(1)).alias("images_loaded"))
-    m = rebalance(m, partitions)
+    m = rebalance(members(spark, data_dir, suffix_only=True), partitions)
     scored = score_images(
         m, models, keep=("archive_id", "member_index", "member_name"), batch_size=batch_size, with_logits=False,
         keep_partitioning=True,
     )
     return scored.select(
         "archive_id", "member_index", "member_name", *[f"{s.name}_pred" for s in models],
-        F.spark_partition_id().alias("shard"),
     )
 
 
@@ -270,66 +260,18 @@ RUN_RECORD_SCHEMA = (
 )
 
 
-def run_archive_job(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    partitions: int = 8,
-    batch_size: int = BATCH_SIZE,
-    record_table: str | None = None,
-    models: list | None = None,
-) -> RunRecord:
-    """The full archive job: classify, time a complete write, count, log ten sample lines, store the record.
-
-    The write of all predictions is the timed action (a count could skip the
-    scoring).  Loaded members are counted during that write with
-    ``observe``; batches are the sum over shards of ceil(scored / batch).
-    """
-    target = output or fresh_path(spark, "archive-predictions")
-    loaded = Observation("archive_loaded")
-    plan = classified_members(spark, data_dir, partitions, batch_size, loaded, models)
-    start = time.perf_counter()
-    plan.write.mode("errorifexists").parquet(target)
-    seconds = time.perf_counter() - start
-    written = spark.read.parquet(target)
-    per_shard = written.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()
-    scored = sum(r["n"] for r in per_shard)
-    batches = sum(math.ceil(r["n"] / batch_size) for r in per_shard)
-    lines = []
-    if {"cnn_pred", "tint_pred"} <= set(written.columns):
-        lines = [r["line"] for r in prediction_lines(written.orderBy("archive_id", "member_index").limit(10)).collect()]
-    for line in lines:
-        log.info(line)
-    record = RunRecord(
-        images_loaded=int(loaded.get.get("images_loaded", 0)),
-        images_scored=scored,
-        partitions=partitions,
-        batch_size=batch_size,
-        batches=batches,
-        seconds=seconds,
-        images_per_s=(scored / seconds) if seconds > 0 else float("inf"),
-        sample_lines=lines,
-        predictions_path=target,
-    )
-    rec_df = record_frame(spark, record)
-    rec_df.write.mode("append").parquet(record_table or f"{target}-run-record")
-    return record
-
+def _score_entries(entries: DataFrame, archive: str, models: list[ModelSpec], output: str | None, partitions: int, batch_size: int) -> RunRecord:
+    """Score archive members and write one row per image, with the run record and ten sample lines beside them.
 
-def score_archive_files(spark: SparkSession, path: str, models: list[ModelSpec], output: str | None = None, partitions: int = 8,
-                        batch_size: int = BATCH_SIZE) -> RunRecord:
-    """Classify every decodable image in the tar archives at ``path`` with all ``models``.
-
-    ``path`` is one archive or a pattern that matches several.  The output
-    has one row per image, with each model's logits and class.  Beside it
-    lie the run record and ten sample lines.  The time taken covers decoding
-    and scoring; the archives are read beforehand.
+    The members are stored first, so the time taken covers decoding and
+    scoring alone.  Batches form within partitions.
     """
-    target = output or fresh_path(spark, "scored-archives")
-    entries = cut_lineage(rebalance(A.explode_archives(scan_binary(spark, path), keep=("path",)), partitions))
+    spark = entries.sparkSession
+    target = output or fresh_path(spark, "archive-predictions")
+    entries = cut_lineage(rebalance(entries, partitions))
     loaded = entries.count()
     start = time.perf_counter()
-    scored = score_images(entries, models, keep=("path", "member_index", "member_name"), batch_size=batch_size, keep_partitioning=True)
+    scored = score_images(entries, models, keep=(archive, "member_index", "member_name"), batch_size=batch_size, keep_partitioning=True)
     scored.withColumn("shard", F.spark_partition_id()).write.mode("errorifexists").parquet(target)
     seconds = time.perf_counter() - start
     written = spark.read.parquet(target)
@@ -338,7 +280,7 @@ def score_archive_files(spark: SparkSession, path: str, models: list[ModelSpec],
     classes = F.concat_ws(",  ", *[F.concat(F.lit(f"{m.name}="), P.class_name(f"{m.name}_pred")) for m in models])
     name = P.base_name("member_name")
     padding = F.repeat(F.lit(" "), F.greatest(F.lit(0), 25 - F.length(name)))
-    sample = written.orderBy("path", "member_index").limit(10).select(F.concat(name, padding, F.lit("  "), classes).alias("line"))
+    sample = written.orderBy(archive, "member_index").limit(10).select(F.concat(name, padding, F.lit("  "), classes).alias("line"))
     lines = [r.line for r in sample.collect()]
     record = RunRecord(loaded, int(images), partitions, batch_size, int(batches), seconds, images / seconds, lines, target)
     record_frame(spark, record).write.parquet(f"{target}-run-record")
@@ -346,6 +288,18 @@ def score_archive_files(spark: SparkSession, path: str, models: list[ModelSpec],
     return record
 
 
+def run_archive_job(spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = 8, batch_size: int = BATCH_SIZE,
+                    models: list[ModelSpec] | None = None) -> RunRecord:
+    """Classify every decodable member of the archives table, by the stored CNN and tint model unless told otherwise."""
+    return _score_entries(members(spark, data_dir, suffix_only=True), "archive_id", models or archive_models(spark, data_dir), output, partitions, batch_size)
+
+
+def score_archive_files(spark: SparkSession, path: str, models: list[ModelSpec], output: str | None = None, partitions: int = 8,
+                        batch_size: int = BATCH_SIZE) -> RunRecord:
+    """Classify every decodable image in the tar archives at ``path``, one archive or a pattern that matches several."""
+    return _score_entries(A.read_archive_files(spark, path), "path", models, output, partitions, batch_size)
+
+
 def record_frame(spark: SparkSession, r: RunRecord) -> DataFrame:
     return spark.createDataFrame(
         [(r.images_loaded, r.images_scored, r.partitions, r.batch_size, r.batches, r.seconds, r.images_per_s)],

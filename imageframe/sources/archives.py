@@ -21,7 +21,7 @@ import zlib
 from typing import Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from imageframe.functions import paths as P
-from imageframe.session import ship_package, spread
+from imageframe.session import cut_lineage, ship_package, spread
 
 GZIP_MAGIC = b"\x1f\x8b"
 # Output batches of member rows are cut at about this many content bytes.
@@ -78,25 +78,30 @@ def read_tar(data: bytes | None):
             plain = gzip.decompress(data)
         except (OSError, EOFError, zlib.error):
             return None
+    entries = [(kind, name, plain[at : at + size] if kind == "file" else None) for kind, name, at, size in tar_entries(io.BytesIO(plain), len(plain))]
+    return entries[:-1] if entries and entries[-1][0] == "end" else None
+
+
+def tar_entries(file, length: int):
+    """Kind, name, first byte and size of every entry of an uncompressed tar of ``length`` bytes, from its headers alone.
+
+    A last entry of kind ``end`` follows only if the archive is readable.
+    """
     try:
-        archive = tarfile.open(fileobj=io.BytesIO(plain), mode="r:")
-        entries = []
+        archive = tarfile.open(fileobj=file, mode="r:")
         for info in archive:
-            payload = None
-            if info.isreg():
-                end = info.offset_data + info.size
-                if end > len(plain):
-                    return None
-                payload = plain[info.offset_data : end]
-            entries.append((_entry_kind(info), _clean(info.name), payload))
+            if info.isreg() and info.offset_data + info.size > length:
+                return
+            yield _entry_kind(info), _clean(info.name), info.offset_data, info.size
+            archive.members = []  # else tarfile keeps every entry
         stop = archive.offset
     except (tarfile.TarError, EOFError, OSError, ValueError, UnicodeError):
-        return None
-    rest = plain[stop : stop + tarfile.BLOCKSIZE]
-    if rest and (len(rest) < tarfile.BLOCKSIZE or any(rest)):
-        # Bytes remain that are neither a header nor the end-of-archive block.
-        return None
-    return entries
+        return
+    file.seek(min(stop, length))
+    rest = file.read(tarfile.BLOCKSIZE)
+    # Other bytes are neither a header nor the end-of-archive block.
+    if not rest or (len(rest) == tarfile.BLOCKSIZE and not any(rest)):
+        yield "end", None, stop, 0
 
 
 def kind_of(data: bytes | None) -> str:
@@ -238,6 +243,80 @@ def explode_archives(
     return spread(df.select(*dict.fromkeys(keep + ["content"]))).mapInArrow(run, out)
 
 
+#: Members are read in ranges of about this many bytes of an archive.
+RANGE_BYTES = 64 * 1024 * 1024
+_INDEX = "path string, member_index int, member_name string, offset bigint, size bigint"
+
+
+def _index_members(batches: Iterable[pa.RecordBatch]):
+    """Place of each regular file in each archive; archives read to their end get a last row without a name."""
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        for path, length in zip(batch.column("path").to_pylist(), batch.column("length").to_pylist()):
+            filesystem, local = pafs.FileSystem.from_uri(path)
+            found, index = [], 0
+            with filesystem.open_input_file(local) as file:
+                for kind, name, offset, size in tar_entries(file, length):
+                    if kind in ("file", "end"):
+                        found.append({"path": path, "member_index": index, "member_name": name, "offset": offset, "size": size})
+                        index += 1
+                    if len(found) == 10_000:
+                        yield pa.RecordBatch.from_pylist(found, _INDEX_ARROW)
+                        found = []
+            yield pa.RecordBatch.from_pylist(found, _INDEX_ARROW)
+
+
+_INDEX_ARROW = pa.schema([("path", pa.string()), ("member_index", pa.int32()), ("member_name", pa.string()), ("offset", pa.int64()), ("size", pa.int64())])
+
+
+def _read_ranges(batches: Iterable[pa.RecordBatch]):
+    """The bytes of each member, from an archive that stays open while its members follow each other."""
+    from pyarrow import fs as pafs
+
+    opened, file = None, None
+    for batch in batches:
+        start, contents, held = 0, [], 0
+        for k, (path, offset, size) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("path", "offset", "size")))):
+            if path != opened:
+                if file:
+                    file.close()
+                filesystem, local = pafs.FileSystem.from_uri(path)
+                opened, file = path, filesystem.open_input_file(local)
+            contents.append(file.read_at(size, offset))
+            held += size
+            if held >= _BATCH_BYTES or k == batch.num_rows - 1:
+                part = batch.slice(start, len(contents)).select(["path", "member_index", "member_name"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())], ["path", "member_index", "member_name", "content"])
+                start, contents, held = k + 1, [], 0
+    if file:
+        file.close()
+
+
+def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """Regular members of the tar archives at ``path``, one archive or a pattern: path, index, name and content.
+
+    An uncompressed archive may have any size: its headers are read first, and
+    then several tasks read its members, each a range of its bytes.
+    Compressed archives can't be entered halfway; each is read by one task and
+    must fit its memory.  Archives that can't be read to their end are left out.
+    """
+    ship_package(spark)
+    files = spark.read.format("binaryFile").load(path)
+    packed = F.col("path").rlike("(?i)(\\.tgz|\\.gz)$")
+    whole = explode_archives(files.where(packed), keep=("path",)).select("path", "member_index", "member_name", "content")
+    listed = files.where(~packed).select("path", "length")
+    index = cut_lineage(listed.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(_index_members, _INDEX))
+    readable = index.where("member_name IS NULL").select("path")
+    members = index.where("member_name IS NOT NULL").join(readable, "path", "left_semi")
+    total = members.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // RANGE_BYTES))
+    step = max(1, min(RANGE_BYTES, total // tasks))
+    dealt = members.repartition(tasks, "path", F.floor(F.col("offset") / step)).sortWithinPartitions("path", "offset")
+    ranged = dealt.mapInArrow(_read_ranges, "path string, member_index int, member_name string, content binary")
+    return ranged.unionByName(whole)
+
+
 def archive_sources(df: DataFrame) -> DataFrame:
     """Archive rows whose path has a tar suffix (.tar, .tgz, .tar.gz)."""
     return df.where(P.has_archive_suffix("path"))

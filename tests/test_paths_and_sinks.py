@@ -56,11 +56,10 @@ def test_catalog_merge_is_idempotent_and_order_free(spark, tmp_path):
     df = spark.createDataFrame(rows, "path string, file_id long, dataset string, modification_time string, length long")
     df = df.withColumn("modification_time", F.to_timestamp("modification_time"))
     a = S.Catalog(spark, str(tmp_path / "a"))
-    a.merge(df.where("file_id >= 3"))
-    a.merge(df.where("file_id < 3"))
-    a.merge(df.where("file_id < 3"))
+    for batch, rows in enumerate(("file_id >= 3", "file_id < 3", "file_id < 3")):
+        a.merge(df.where(rows), "test", batch)
     b = S.Catalog(spark, str(tmp_path / "b"))
-    b.merge(df)
+    b.merge(df, "test", 0)
     assert _state(a) == _state(b) == [("p1", 3, 3), ("p2", 4, 1)]
 
 
