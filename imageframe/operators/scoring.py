@@ -70,8 +70,7 @@ def _forward(spec: ModelSpec, weights: dict, batch: np.ndarray) -> np.ndarray:
     if spec.kind == "cnn":
         return nets.cnn_forward(weights, batch)
     if spec.kind == "resnet":
-        blocks = tuple(sum(1 for k in weights if k.startswith(f"layer{s}.") and k.endswith(".conv1.weight")) for s in range(1, 5))
-        return nets.linear_logits(weights, nets.resnet_features(weights, batch, blocks))
+        return nets.linear_logits(weights, nets.resnet_features(weights, batch))
     means = batch.mean(axis=(2, 3), dtype=np.float64)
     return nets.linear_logits({k: v.astype(np.float64) for k, v in weights.items()}, means)
 

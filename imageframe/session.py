@@ -60,6 +60,15 @@ def hadoop_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def arrow_path(uri: str):
+    """The Arrow filesystem that holds ``uri``, and the path in it; names may hold spaces and any other character."""
+    from urllib.parse import quote
+
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write into the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from imageframe.functions import paths as P
-from imageframe.session import cut_lineage, ship_package, spread
+from imageframe.session import arrow_path, cut_lineage, ship_package, spread
 
 GZIP_MAGIC = b"\x1f\x8b"
 # Output batches of member rows are cut at about this many content bytes.
@@ -250,11 +250,9 @@ _INDEX = "path string, member_index int, member_name string, offset bigint, size
 
 def _index_members(batches: Iterable[pa.RecordBatch]):
     """Place of each regular file in each archive; archives read to their end get a last row without a name."""
-    from pyarrow import fs as pafs
-
     for batch in batches:
         for path, length in zip(batch.column("path").to_pylist(), batch.column("length").to_pylist()):
-            filesystem, local = pafs.FileSystem.from_uri(path)
+            filesystem, local = arrow_path(path)
             found, index = [], 0
             with filesystem.open_input_file(local) as file:
                 for kind, name, offset, size in tar_entries(file, length):
@@ -272,8 +270,6 @@ _INDEX_ARROW = pa.schema([("path", pa.string()), ("member_index", pa.int32()), (
 
 def _read_ranges(batches: Iterable[pa.RecordBatch]):
     """The bytes of each member, from an archive that stays open while its members follow each other."""
-    from pyarrow import fs as pafs
-
     opened, file = None, None
     for batch in batches:
         start, contents, held = 0, [], 0
@@ -281,7 +277,7 @@ def _read_ranges(batches: Iterable[pa.RecordBatch]):
             if path != opened:
                 if file:
                     file.close()
-                filesystem, local = pafs.FileSystem.from_uri(path)
+                filesystem, local = arrow_path(path)
                 opened, file = path, filesystem.open_input_file(local)
             contents.append(file.read_at(size, offset))
             held += size

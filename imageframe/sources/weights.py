@@ -9,6 +9,7 @@ architecture, not by the data.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,18 @@ def architecture_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "model string, name string, expected_shape array<int>")
 
 
+#: A large tensor is stored in rows of this many values.
+BLOCK = 1 << 18
+
+
+def _tensor_sizes(weights: DataFrame) -> DataFrame:
+    """One row per stored tensor, with its number of values."""
+    if "start" not in weights.columns:
+        return weights.withColumn("n_values", F.size("values")).drop("values")
+    keys = [c for c in weights.columns if c not in ("start", "values")]
+    return weights.groupBy(*keys).agg(F.sum(F.size("values")).alias("n_values"))
+
+
 def validate(weights: DataFrame) -> DataFrame:
     """Per (model, version): tensors, bad tensors, missing and extra names, valid flag.
 
@@ -33,9 +46,8 @@ def validate(weights: DataFrame) -> DataFrame:
     arch = architecture_table(spark)
     versions = weights.select("model", "version").distinct()
     expected = versions.join(arch, "model")
-    n_values = F.size("values")
     product = F.aggregate("shape", F.lit(1).cast("long"), lambda acc, x: acc * x)
-    stored = weights.select("model", "version", "name", "shape", n_values.alias("n_values"), product.alias("n_shape"))
+    stored = _tensor_sizes(weights).withColumn("n_shape", product)
     joined = stored.join(expected, ["model", "version", "name"], "full_outer")
     is_stored = F.col("shape").isNotNull()
     is_expected = F.col("expected_shape").isNotNull()
@@ -71,7 +83,7 @@ def _version_problems(model: str, tensors: list) -> tuple[int, int, int]:
     for t in tensors:
         product = int(np.prod(t["shape"])) if len(t["shape"]) else 1
         expected = arch.get(t["name"])
-        if len(t["values"]) != product or (expected is not None and tuple(t["shape"]) != tuple(expected)):
+        if t["n_values"] != product or (expected is not None and tuple(t["shape"]) != tuple(expected)):
             bad += 1
     return bad, len(set(arch) - names), len(names - set(arch))
 
@@ -79,24 +91,19 @@ def _version_problems(model: str, tensors: list) -> tuple[int, int, int]:
 def load_model(weights: DataFrame, model: str, version: int | None = None) -> dict:
     """Validated tensors of one model version (the newest valid one when None), with its metadata.
 
-    The stored rows of one model are a fixed-size set (its versions times its
-    tensors), so they are collected once and checked on the driver with the
-    same rules as :func:`validate`.  Returns ``{"tensors", "version",
-    "input_size", "recipe"}``.
+    The versions are checked by the rules of :func:`validate`, from names and
+    sizes alone; only the values of the chosen one are collected.  Returns
+    ``{"tensors", "version", "input_size", "recipe"}``.
     """
-    rows = (
-        weights.where(F.col("model") == model)
-        .select("version", "name", "shape", "values", "input_size", "recipe")
-        .collect()
-    )
+    own = weights.where(F.col("model") == model)
     by_version: dict[int, list] = {}
-    for r in rows:
+    for r in _tensor_sizes(own).select("version", "name", "shape", "n_values", "input_size", "recipe").collect():
         by_version.setdefault(r["version"], []).append(r)
-    valid = sorted(v for v, ts in by_version.items() if _version_problems(model, ts) == (0, 0, 0))
     if version is None:
+        valid = [v for v, ts in by_version.items() if _version_problems(model, ts) == (0, 0, 0)]
         if not valid:
             raise InvalidWeights(f"model {model!r} has no valid version")
-        version = valid[-1]
+        version = max(valid)
     if version not in by_version:
         raise InvalidWeights(f"model {model!r} has no version {version}")
     bad, missing, extra = _version_problems(model, by_version[version])
@@ -104,9 +111,14 @@ def load_model(weights: DataFrame, model: str, version: int | None = None) -> di
         raise InvalidWeights(
             f"model {model!r} version {version} is invalid: {bad} bad, {missing} missing, {extra} extra tensors"
         )
+    start = F.col("start") if "start" in weights.columns else F.lit(0)
+    rows = own.where(F.col("version") == version).select("name", start.alias("start"), "values").toArrow()
+    parts: dict[str, list] = {}
+    for name, at, values in zip(rows["name"].to_pylist(), rows["start"].to_pylist(), rows["values"]):
+        parts.setdefault(name, []).append((at, values.values.to_numpy()))
     chosen = by_version[version]
     return {
-        "tensors": {r["name"]: np.asarray(r["values"], np.float32).reshape(r["shape"]) for r in chosen},
+        "tensors": {r["name"]: np.concatenate([v for _, v in sorted(parts[r["name"]], key=lambda part: part[0])]).astype(np.float32).reshape(r["shape"]) for r in chosen},
         "version": version,
         "input_size": max((r["input_size"] or 0) for r in chosen) or None,
         "recipe": chosen[0]["recipe"],
@@ -128,9 +140,18 @@ def save(spark: SparkSession, path: str, model: str, version: int, tensors: dict
 
     ``input_size`` and ``recipe`` say which inputs the model expects.
     """
-    rows = [(model, version, name, list(t.shape), np.asarray(t, np.float32).ravel().tolist(), input_size, recipe) for name, t in tensors.items()]
-    schema = "model string, version int, name string, shape array<int>, values array<float>, input_size int, recipe string"
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+    columns = {c: [] for c in ("name", "shape", "start", "values")}
+    for name, t in tensors.items():
+        flat = np.asarray(t, np.float32).ravel()
+        for start in range(0, max(flat.size, 1), BLOCK):
+            for column, value in zip(columns.values(), (name, list(t.shape), start, flat[start : start + BLOCK])):
+                column.append(value)
+    n = len(columns["name"])
+    table = pa.table({
+        "model": [model] * n, "version": pa.array([version] * n, pa.int32()), "name": columns["name"], "shape": pa.array(columns["shape"], pa.list_(pa.int32())),
+        "start": columns["start"], "values": pa.array(columns["values"], pa.list_(pa.float32())), "input_size": pa.array([input_size] * n, pa.int32()),
+        "recipe": pa.array([recipe] * n, pa.string())})
+    spark.createDataFrame(table).write.mode("append").parquet(path)
 
 
 def broadcast(spark: SparkSession, tensors: dict[str, np.ndarray]):
