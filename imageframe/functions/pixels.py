@@ -114,8 +114,8 @@ def draw_crop_box(height, width, seed, epoch, key, scale=(0.8, 1.0), ratio=(3 /
     """Random resized crop box (top, left, box_h, box_w) and whether it fell back.
 
     Up to ``tries`` attempts draw an area share in ``scale`` and a
-    log-uniform aspect ratio; the first box that fits is kept, otherwise a
-    centre crop with the aspect ratio clamped to ``ratio``.
+    log-uniform aspect ratio; the first box that fits, with an area in
+    ``scale`` after rounding too, is kept, otherwise a centre crop with the aspect ratio clamped to ``ratio``.
     """
     rng = row_rng(seed, epoch, key, CROP_STREAM)
     area = height * width
@@ -125,7 +125,7 @@ def draw_crop_box(height, width, seed, epoch, key, scale=(0.8, 1.0), ratio=(3 /
         aspect = math.exp(rng.uniform(log_lo, log_hi))
         w = int(round(math.sqrt(target * aspect)))
         h = int(round(math.sqrt(target / aspect)))
-        if 0 < w <= width and 0 < h <= height:
+        if 0 < w <= width and 0 < h <= height and scale[0] * area <= w * h <= scale[1] * area:
             top = int(rng.integers(0, height - h + 1))
             left = int(rng.integers(0, width - w + 1))
             return top, left, h, w, False

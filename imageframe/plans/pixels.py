@@ -8,7 +8,7 @@ carries pixels or file bytes.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructField
 
@@ -35,17 +35,15 @@ def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drop_undecodable(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Every listing row (repeats kept) whose bytes decode; the dropped rows are counted.
+def drop_undecodable(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Every listing row (repeats kept) whose bytes decode.
 
-    The count of dropped rows is gathered with ``observe`` while the result
-    is produced, so it costs no extra pass; read it from ``observation``
-    after an action.
+    The numbers of rows kept and dropped are written to the table ``report``.
     """
-    obs = observation or Observation("drop_undecodable")
-    d = I.decode_summary(image_files(spark, data_dir), keep=("file_id", "path", "length"))
-    d = d.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum((~F.col("ok")).cast("long")).alias("dropped"))
-    return d.where("ok").select("file_id", "path", "length")
+    checked = cut_lineage(I.decode_summary(image_files(spark, data_dir), keep=("file_id", "path", "length")))
+    counts = checked.agg(F.count_if("ok").alias("kept"), F.count_if(~F.col("ok")).alias("dropped"))
+    counts.write.parquet(report or fresh_path(spark, "dropped-files"))
+    return checked.where("ok").select("file_id", "path", "length")
 
 
 def channel_means(spark: SparkSession, data_dir: str) -> DataFrame:

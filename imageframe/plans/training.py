@@ -21,7 +21,7 @@ from imageframe.operators import images as I
 from imageframe.operators import training as T
 from imageframe.operators.scoring import ModelSpec, score_images
 from imageframe.plans.common import current_images, image_bytes, labelled_images
-from imageframe.plans.evaluation import confusion
+from imageframe.plans.evaluation import confusion, every_confusion
 from imageframe.plans.sampling import hash_key, split_by_hash
 from imageframe.session import cut_lineage, fresh_path, read_table
 from imageframe.sources import weights as W
@@ -79,8 +79,7 @@ def train_color_head(spark: SparkSession, data_dir: str, output: str | None = No
     weights, labelled = fit_color_head(spark, data_dir)
     W.save(spark, output or fresh_path(spark, "color-head"), "head", 1, weights, recipe="archive_cnn")
     scored = labelled.withColumn("pred", _head_pred(weights))
-    c = confusion(scored, ["split"])
-    return c.select("split", (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("rows"), "accuracy", "precision")
+    return every_confusion(spark.createDataFrame([("train",), ("val",)], "split string"), scored, "split")
 
 
 def predict_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,14 @@ def hadoop_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def publish(spark: SparkSession, part: str, target: str) -> None:
+    """Give a finished file or folder its name; fails if something is there already."""
+    fs, source = hadoop_path(spark, part)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(fs.makeQualified(source), fs.makeQualified(hadoop.Path(target)), no_options)
+
+
 def arrow_path(uri: str):
     """The Arrow filesystem that holds ``uri``, and the path in it; names may hold spaces and any other character."""
     from urllib.parse import quote

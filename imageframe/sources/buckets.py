@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imageframe.session import cut_lineage, hadoop_path
+from imageframe.session import cut_lineage, hadoop_path, publish
 
 
 class BucketTable:
@@ -41,16 +41,13 @@ class BucketTable:
         return json.loads(self.spark.read.text(f"{self.root}/commits/{commits[-1]}").first()[0])
 
     def _commit(self, state: dict) -> None:
-        fs, folder = hadoop_path(self.spark, f"{self.root}/commits")
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        part = hadoop.Path(folder, f".{uuid.uuid4().hex}.part")
-        out = fs.create(part, False)
+        part = f"{self.root}/commits/.{uuid.uuid4().hex}.part"
+        fs, path = hadoop_path(self.spark, part)
+        out = fs.create(path, False)
         out.write(bytearray(json.dumps(state).encode()))
         out.close()
         # Fails if another merge has committed under this number meanwhile.
-        none = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
-        context = hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf())
-        context.rename(fs.makeQualified(part), fs.makeQualified(hadoop.Path(folder, f"{state['number']:012d}.json")), none)
+        publish(self.spark, part, f"{self.root}/commits/{state['number']:012d}.json")
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The rows of the last commit, of all buckets or some."""

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from imageframe.functions import paths as P
@@ -48,6 +49,14 @@ def test_ingest_once_never_rewrites(spark, tmp_path):
     assert sorted(r.x for r in first.collect()) == [1, 1] == sorted(r.x for r in again.collect())
 
 
+def test_a_landing_cut_short_is_run_again(spark, tmp_path):
+    dest = f"{tmp_path}/t"
+    broken = spark.range(3).select(F.raise_error(F.lit("made-up failure")).cast("int").alias("x"))
+    with pytest.raises(Exception, match="made-up failure"):
+        S.ingest_once(broken, dest)
+    assert S.ingest_once(spark.createDataFrame([(7,)], "x int"), dest).first().x == 7
+
+
 def test_catalog_merge_is_idempotent_and_order_free(spark, tmp_path):
     rows = [
         ("p1", 1, "d", "2026-03-01 00:00:00", 10), ("p1", 2, "d", "2026-03-02 00:00:00", 11),

@@ -103,7 +103,7 @@ def test_crop_box_fits_and_keeps_area():
         top, left, bh, bw, fallback = K.draw_crop_box(h, w, 123, 1, key)
         assert 0 <= top and 0 <= left and top + bh <= h and left + bw <= w
         if not fallback:
-            assert 0.8 * h * w * 0.97 <= bh * bw <= h * w
+            assert 0.8 * h * w <= bh * bw <= h * w
 
 
 def test_jitter_neutral_draws_leave_image_unchanged_and_range_holds():

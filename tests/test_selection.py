@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from images_for_tests import pattern, png
 from imageframe.operators import images as I
 from imageframe.operators.versions import one_delivery
-from imageframe.plans import pixels
+from imageframe.plans import evaluation, pixels
 
 DAY = dt.datetime(2026, 3, 1)
 
@@ -44,3 +44,22 @@ def test_queries_read_the_selected_rows(spark, tmp_path):
     assert sorted(r.file_id for r in pixels.to_rgb(spark, str(tmp_path)).collect()) == [1, 2, 3, 4]
     balance = pixels.dataset_label_balance(spark, str(tmp_path)).first()
     assert (balance.cats, balance.dogs, balance.undecodable) == (1, 1, 0)
+
+
+def test_a_sample_decodes_only_the_first_files(spark, tmp_path, monkeypatch):
+    # Made-up listing: of the first 30 files in path order only the last 10 are images; 300 more follow.
+    rows = [(i, "a", f"x/{i:04d}.jpg", DAY, 9, png(pattern(4, 4, seed=i)) if i >= 20 else b"junk", DAY) for i in range(330)]
+    schema = "file_id long, dataset string, path string, modification_time timestamp, length long, content binary, scanned_at timestamp"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{tmp_path}/image_files.parquet")
+    weights = [("tint", 1, "fc.weight", [2, 3], [1.0, 0.0, 0.0, 0.0, 0.0, 1.0]), ("tint", 1, "fc.bias", [2], [0.0, 0.0])]
+    stored = spark.createDataFrame(weights, "model string, version int, name string, shape array<int>, values array<float>")
+    stored.select("*", F.lit(8).alias("input_size"), F.lit("eval").alias("recipe")).write.parquet(f"{tmp_path}/model_weights.parquet")
+    read, means = spark.sparkContext.accumulator(0), I.channel_means
+
+    def counted(files, keep):
+        read.add(files.count())
+        return means(files, keep=keep)
+
+    monkeypatch.setattr(evaluation.I, "channel_means", counted)
+    assert sorted(r.name for r in evaluation.sample_predictions(spark, str(tmp_path)).collect()) == [f"{i:04d}.jpg" for i in range(20, 30)]
+    assert read.value == 100
