@@ -32,7 +32,7 @@ GRAM = 20
 #: repeated anchors than it can tell apart, more passages are gathered than needed; the result is the same.
 FILTER_BITS = 27
 #: Bytes of passages per transform, about, and places of one anchor that are compared in one task.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 MOST_PLACES = 50_000
 _SEGMENT = 1 << 20
 _PAGE_BITS = 15
@@ -124,21 +124,24 @@ def _passages(length: int, repeated):
 def repeated_strings(text: np.ndarray, length: int) -> np.ndarray:
     """Whether the ``length`` bytes from each position on also stand earlier in ``text`` (taken as a circle)."""
     n = len(text)
-    # Order of the suffixes by their first ``length`` bytes, by doubling.
+    # Order of the suffixes by their first ``length`` bytes: from the ranks by the bytes known so far, as many
+    # side by side as fit a key, come those by two or more times as many.
     wide = np.concatenate([text, text[np.arange(8) % n]]).astype(np.uint64)
     key = np.zeros(n, np.uint64)
     for k in range(8):
         key = key << np.uint64(8) | wide[k : k + n]
-    known = 8
+    known, bits = 8, max(n - 1, 1).bit_length()
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
+        if known >= length:
+            break
         ranked = key[order]
         rank = np.zeros(n, np.uint64)
         rank[order] = np.cumsum(np.append(0, ranked[1:] != ranked[:-1])).astype(np.uint64)
-        if known >= length:
-            break
-        key = rank << np.uint64(32) | np.roll(rank, -known)
-        known *= 2
+        key, fold = rank, min(64 // bits, -(-length // known))
+        for k in range(1, fold):
+            key = key << np.uint64(bits) | np.roll(rank, -known * k)
+        known *= fold
     before = text[order - 1]  # the transform
     following = np.argsort(before, kind="stable")  # row of each suffix without its first byte
     backward = np.empty(n, np.int64)
@@ -299,13 +302,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = 1 << (_PAGE_BITS - 6)
     for page, bits in pages.collect():  # a fixed number of pages, 16 MB in all
         repeated[page * size : (page + 1) * size] = np.frombuffer(bits, np.uint64)
-    passages = rest.mapInArrow(_passages(length, spark.sparkContext.broadcast(repeated)), 
-                                "anchor bigint, code bigint, id bigint, doc bigint, start bigint, size int, passage binary")
+    passages = rest.mapInArrow(_passages(length, spark.sparkContext.broadcast(repeated)),
+                               "anchor bigint, code bigint, id bigint, doc bigint, start bigint, size int, passage binary")
 
     frequent = anchors.where(F.col("n") > MOST_PLACES).select("anchor")
     ranges = "doc bigint, start bigint, end bigint"
     covered = copies
     if frequent.count():
+        passages = store(passages, "passages")
         # Too many places to compare in one task: their strings are grouped one by one.
         place = F.struct("id", "doc", "start")
         places = store(passages.join(sized(frequent), "anchor", "left_semi"), "frequent-passages")
