@@ -18,6 +18,24 @@ from imageframe.llm.toxicity import THRESHOLD, toxicity, train_toxicity
 from imageframe.session import read_table, ship_package
 
 
+#: Rows without an id get one from here on while a stage compares them; ids are smaller.
+FIRST_OWN_ID = 1 << 62
+
+
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """Give every row without an id one of its own."""
+    if docs.where("doc_id IS NULL").isEmpty():
+        return docs
+    own = F.monotonically_increasing_id() + FIRST_OWN_ID
+    return store(docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), own)), "documents-with-ids")
+
+
+def _without_own_ids(docs: DataFrame, like: DataFrame) -> DataFrame:
+    """Take the ids of :func:`_with_own_ids` away again."""
+    known = F.when(F.col("doc_id") < FIRST_OWN_ID, F.col("doc_id"))
+    return docs.select(*[known.cast(like.schema["doc_id"].dataType).alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in like.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
@@ -27,22 +45,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates.
 
-    Of rows that share an id one is kept.  Rows without an id stay, because
-    nothing tells them apart.
+    Of rows that share an id one is kept; rows without an id are compared as
+    documents of their own.  Null and empty texts are near nothing.
     """
-    ids = store(near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")), "near-duplicates")
+    given, docs = docs, _with_own_ids(docs)
+    ids = store(near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")), "near-duplicates")
     kept = docs.join(sized(ids.where("NOT kept").select("doc_id")), "doc_id", "left_anti")
     repeated = ids.where("kept AND rows > 1").select("doc_id")
     if repeated.isEmpty():
-        return kept.select(docs.columns)
+        return _without_own_ids(kept, given)
     once = kept.join(sized(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(sized(repeated), "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    kept = kept.join(sized(repeated), "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    return _without_own_ids(kept, given)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain benchmark items."""
+    """Drop documents that contain benchmark items; all rows of an id go if one does."""
+    given, docs = docs, _with_own_ids(docs)
     found = store(find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "contaminated")
-    return docs.join(sized(found), "doc_id", "left_anti").select(docs.columns)
+    return _without_own_ids(docs.join(sized(found), "doc_id", "left_anti"), given)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
