@@ -19,9 +19,13 @@ from imageframe.llm.storage import sized, store
 from imageframe.session import read_table
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[\s\p{Punct}]+"), "")
+
+
 def shingles(text: Column, words: int) -> Column:
     """Hashes of all runs of ``words`` words; case, white space and ASCII punctuation don't count."""
-    found = F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[\s\p{Punct}]+"), "")
+    found = _words(text)
 
     def hashes(found: Column) -> Column:
         starts = F.when(F.size(found) >= words, F.sequence(F.lit(0), F.size(found) - words))
@@ -36,8 +40,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     """Pairs of a document and a benchmark item it contains.
 
     An item is contained if ``percent`` % or more of its distinct shingles
-    stand in the document.  Items with fewer words than a shingle, null and
-    empty texts, and rows without an id match nothing.  Rows that share an id
+    stand in the document.  An item with fewer words than a shingle is one
+    shingle as it is.  Null and empty texts and rows without an id match nothing.  Rows that share an id
     count as one text.  Returns the two ids, ``n_shingles`` (of the item) and
     ``containment`` (0 to 1), one row per pair.
     """
@@ -58,9 +62,19 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     rows = met.select("doc", F.explode(shingles(F.col("text"), shingle_words)).alias("shingle"))
     shared = rows.join(sized(item_rows), "shingle").distinct().groupBy("doc", "item").agg(F.count("*").alias("shared"))
     found = shared.join(sized(pairs), ["doc", "item"], "left_semi").join(sized(sizes), "item")
-    return found.where(100 * F.col("shared") >= percent * F.col("n")).select(
+    found = found.where(100 * F.col("shared") >= percent * F.col("n")).select(
         F.col("doc").alias(id_col), F.col("item").alias(item_id_col), F.col("n").alias("n_shingles"), (F.col("shared") / F.col("n")).alias("containment"))
 
+    # Short items stand in a document as a whole or not at all.
+    count = F.size(_words(F.col(f"`{item_text_col}`")))
+    short = items.where((count > 0) & (count < shingle_words))
+    for words in sorted(row[0] for row in short.select(count).distinct().collect()):
+        wanted = short.where(count == words).select(F.col(f"`{item_id_col}`").alias("item"), shingles(F.col(f"`{item_text_col}`"), words)[0].alias("shingle"))
+        wanted = store(wanted.where("item IS NOT NULL").distinct(), "short-items")
+        rows = texts.select("doc", F.explode(F.array_distinct(shingles(F.col("text"), words))).alias("shingle")).join(sized(wanted), "shingle")
+        found = found.union(rows.select("doc", "item").distinct().select("doc", "item", F.lit(1).cast("bigint"), F.lit(1.0)))
+    return found
+
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
