@@ -5,7 +5,9 @@ Bayes classifier over binned text statistics; the share of good documents on
 its host; and the share in its section (path) of the host.  Hosts and sections
 with few labelled documents are shrunk towards the level above.  How strongly
 is estimated from the data, by the method of moments.  All statistics are
-grouped aggregations over every labelled document.
+grouped aggregations over every labelled document.  A document's own label is
+left out of the record of its site, so that labelled and unlabelled documents
+are judged alike.
 """
 
 from __future__ import annotations
@@ -82,7 +84,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column
     ``docs``; null counts as a site of its own.
 
     Returns one row per input row: the id, ``text_evidence`` (log-odds),
-    ``host_share`` and ``path_share`` (shrunken shares of good documents) and
+    ``host_share`` and ``path_share`` (shrunken shares of good among the other documents) and
     ``score``.  Null and empty texts are judged by the statistics of an empty
     text.  Without labels every score is one half.
     """
@@ -113,14 +115,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column
 
     hosts = sites.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     host_strength = _strength(hosts, F.lit(prior))
-    hosts = hosts.select("host", ((F.col("good") + host_strength * prior) / (F.col("n") + host_strength)).alias("host_share"))
-    paths = sites.join(hosts, "host")
+    host_share = lambda n, good, prior: (good + host_strength * prior) / (n + host_strength)
+    paths = sites.join(hosts.select("host", host_share(F.col("n"), F.col("good"), F.lit(prior)).alias("host_share")), "host")
     path_strength = _strength(paths, F.col("host_share"))
-    paths = paths.select("host", "path", ((F.col("good") + path_strength * F.col("host_share")) / (F.col("n") + path_strength)).alias("path_share"))
 
-    judged = (stats.select("id", "host", "path", evidence.alias("text_evidence")).join(hosts, "host", "left").join(paths, ["host", "path"], "left")
-              .withColumn("host_share", F.coalesce("host_share", F.lit(prior)))
-              .withColumn("path_share", F.coalesce("path_share", "host_share")))
+    # Counts of the labelled documents of a site, less the document itself.
+    own, own_good = F.col("good").isNotNull().cast("int"), F.coalesce("good", F.lit(0))
+    others = lambda name: (F.coalesce(F.col(f"{name}_n"), F.lit(0)) - own, F.coalesce(F.col(f"{name}_good"), F.lit(0)) - own_good)
+    other_prior = (F.lit(good) - own_good + 1) / (F.lit(n) - own + 2)
+    path_n, path_good = others("path")
+    judged = (stats.select("id", "host", "path", "good", evidence.alias("text_evidence"))
+              .join(hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good")), "host", "left")
+              .join(sites.select("host", "path", F.col("n").alias("path_n"), F.col("good").alias("path_good")), ["host", "path"], "left")
+              .withColumn("host_share", host_share(*others("host"), other_prior))
+              .withColumn("path_share", (path_good + path_strength * F.col("host_share")) / (path_n + path_strength)))
     odds = F.col("text_evidence") + _log_odds(F.col("path_share"))
     return judged.select(F.col("id").alias(id_col), "text_evidence", "host_share", "path_share", (1 / (1 + F.exp(-odds))).alias("score"))
 

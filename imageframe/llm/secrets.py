@@ -5,6 +5,10 @@ secrets look like and what stands around them, and adds others.  It tags the
 words of each line as the begin, the inside or the outside of a secret, from
 their shape, the neighbouring words and features of the whole text; the best
 tags of a line are decoded with the Viterbi algorithm.
+
+So that the field does not just repeat the patterns, each line it learns from
+shows how irregular its words are, but only some of what tells the known kinds
+apart (keywords, prefixes, alphabets); the rest is hidden from it.
 """
 
 from __future__ import annotations
@@ -30,19 +34,28 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 MODEL_KIND = "crf"
 
 #: Texts the field is trained on, at most: those with the smallest hashes.  Of their lines without
-#: a secret, one in ``PLAIN_LINES`` is used.
+#: a secret, about one in ``PLAIN_LINES`` is used, chosen by a hash of the line.  Secrets thus weigh more than their
+#: share of the text: a missed one costs more than a false alarm.
 TRAINING_ROWS = 4_000
 PLAIN_LINES = 20
 
 OUT, BEGIN, INSIDE = range(3)
+N_FEATURES = 9
 _BITS = 15
+_HIDDEN = 1 << _BITS  # the feature without weight that stands for those not shown
+_OPEN = 1  # the first kind of feature is always shown
 _BARRED = -1e4  # an inside word cannot follow an outside word or start a line
 _LINE_ENDS = np.isin(np.arange(256), [10, 13])
-_KINDS = np.stack([np.isin(np.arange(256), list(c)) for c in (b"0123456789", bytes(range(65, 91)), bytes(range(97, 123)), b"+/_=-")])
+_SEPARATORS = np.array([c < 128 and not chr(c).isalnum() and chr(c) not in "+/_-" for c in range(256)])
+_KINDS = np.stack([np.isin(np.arange(256), list(c)) for c in (b"0123456789", bytes(range(65, 91)), bytes(range(97, 123)), b"+/_-")])
+_KIND_OF = np.where(_KINDS.any(0), _KINDS.argmax(0), 2)  # letters beyond ASCII count as lower-case
+
 
+def known_secrets(text: str, values: bool = False) -> list[tuple[int, int, str]]:
+    """Start, end and kind of all pattern matches, by start and then in the order of ``PATTERNS``.
 
-def known_secrets(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of all pattern matches, by start and then in the order of ``PATTERNS``."""
+    With ``values``, the places are those of the secrets alone, without the keywords before them.
+    """
     found = []
     lower = text.lower()
     for kind, (pattern, _, group, least) in PATTERNS.items():
@@ -50,7 +63,7 @@ def known_secrets(text: str) -> list[tuple[int, int, str]]:
             continue
         # A run of one character class is as long at its first character as it gets, so short ones can be passed over at once.
         matches = re.finditer(r"[0-9a-f]{16,}", text) if kind == "hex" else _COMPILED[kind].finditer(text)
-        found += [(*m.span(), kind) for m in matches if len(m[group]) >= least]
+        found += [(*m.span(group if values else 0), kind) for m in matches if len(m[group]) >= least]
     return sorted(found, key=lambda s: (s[0], _ORDER[s[2]]))
 
 
@@ -67,10 +80,11 @@ class _Words:
     row: np.ndarray
     features: np.ndarray  # words x kinds of feature
     lines: np.ndarray  # first word of each line, and the number of words
+    line_hash: np.ndarray  # of the text of each line
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> _Words:
-    start, end, first = T.word_spans(data, T.SPACES, offsets)
+    start, end, first = T.word_spans(data, _SEPARATORS, offsets)
     n = len(start)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     breaks = np.concatenate([[0], np.cumsum(_LINE_ENDS[data])])
@@ -84,12 +98,20 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> _Words:
     shape = np.minimum(np.log2(np.maximum(size, 1)).astype(np.int64), 7)
     for c in counts:  # none, some, half, all but little
         shape = shape * 4 + np.where(c == 0, 0, 1 + np.minimum(2, 2 * c // np.maximum(size, 1)))
+    # How often the kind of character changes within a word: seldom in language, often in random strings.
+    kind = _KIND_OF[data]
+    changes = np.concatenate([[0, 0], np.cumsum(kind[1:] != kind[:-1])])[: len(data) + 1]
+    noise = np.minimum(np.log2(np.maximum(size, 1)).astype(np.int64), 4) * 5 + np.minimum((changes[end] - changes[np.minimum(start + 1, end)]) // 2, 4)
+    noise = noise * 3 + (counts[0] > 0) + (counts[0] == size)
     # Features of the whole text: its length, and how common digits and signs are in it.
     length = np.diff(offsets)
     share = sum((totals[k][offsets[1:]] - totals[k][offsets[:-1]] for k in (0, 3))) / np.maximum(length, 1)
     file = np.minimum(np.log10(np.maximum(length, 1)).astype(np.int64), 6) * 4 + np.minimum(3, (share * 20).astype(np.int64))
 
-    word = T.span_hash(T.prefix_sums(T.lower_ascii(data)), start, end)
+    sums = T.prefix_sums(T.lower_ascii(data))
+    word = T.span_hash(sums, start, end)
+    line_hash = T.span_hash(sums, start[lines[:-1]], end[lines[1:] - 1]) if n else np.zeros(0, np.uint64)
+    noise = noise.astype(np.uint64) + np.uint64(1)
 
     def near(values, step):
         out = np.zeros(n, np.uint64)
@@ -102,9 +124,9 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> _Words:
         return out
 
     code = shape.astype(np.uint64) + np.uint64(1)
-    kinds = [code, near(word, -1), near(word, -2), near(word, 1), near(code, -1), code << np.uint64(8) | file[row].astype(np.uint64), word] if n else []
+    kinds = [noise, near(noise, -1), code, near(word, -1), near(word, -2), near(word, 1), near(code, -1), code << np.uint64(8) | file[row].astype(np.uint64), word] if n else []
     features = [(T.mix(T.mix(k) + np.uint64(i + 1)) >> np.uint64(64 - _BITS)).astype(np.int32) for i, k in enumerate(kinds)]
-    return _Words(start, end, row, np.stack(features, 1) if n else np.zeros((0, 7), np.int32), lines)
+    return _Words(start, end, row, np.stack(features, 1) if n else np.zeros((0, N_FEATURES), np.int32), lines, line_hash)
 
 
 def _by_step(lengths: np.ndarray):
@@ -150,7 +172,7 @@ class SecretTagger:
 
 def fit_tagger(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, steps: int = 60, ridge: float = 1e-4) -> SecretTagger:
     """Maximise the likelihood of the tags of whole lines (forward-backward, Adam steps)."""
-    weights, moves = np.zeros((1 << _BITS, 3)), np.zeros((3, 3))
+    weights, moves = np.zeros((_HIDDEN + 1, 3)), np.zeros((3, 3))
     barred = np.zeros((3, 3))
     barred[OUT, INSIDE] = _BARRED
     if not len(tags) or not tags.any():
@@ -161,9 +183,16 @@ def fit_tagger(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, step
     truth = np.eye(3)[tags]
     inner = np.ones(len(tags), bool)
     inner[np.cumsum(lengths) - 1] = False
+    inner = np.flatnonzero(inner)  # words that another one follows
     seen = np.zeros((3, 3))
-    np.add.at(seen, (tags[:-1][inner[:-1]], tags[1:][inner[:-1]]), 1)
-    total = lambda x: np.logaddexp.reduce(x, 1)
+    np.add.at(seen, (tags[inner], tags[inner + 1]), 1)
+
+    def total(x, axis=1):
+        top = x.max(axis)
+        return top + np.log(np.exp(x - np.expand_dims(top, axis)).sum(axis))
+
+    # Start from how often tags follow each other, so that common words need not learn to stand for "outside".
+    moves += np.log((seen + 0.1) / (seen + 0.1).sum(1, keepdims=True))
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (weights, moves)]
     for step in range(1, steps + 1):
         emitted, path = weights[features].sum(1), moves + barred
@@ -172,18 +201,16 @@ def fit_tagger(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, step
         for t, k in enumerate(active[1:].tolist(), 1):
             at = starts[:k] + t
             forward[at] = total(forward[at - 1][:, :, None] + path) + emitted[at]
-        expected = np.zeros((3, 3))
-        norm = total(forward[starts + lengths[order] - 1])
         for t in range(len(active) - 1, 0, -1):
             at = starts[: active[t]] + t
-            after = emitted[at] + backward[at]
-            joint = forward[at - 1][:, :, None] + path + after[:, None, :]
-            backward[at - 1] = np.logaddexp.reduce(path + after[:, None, :], 2)
-            expected += np.exp(joint - norm[: active[t], None, None]).sum(0)
+            backward[at - 1] = total(path + (emitted[at] + backward[at])[:, None, :], 2)
         chance = forward + backward
-        chance = np.exp(chance - total(chance)[:, None])
-        wrong = chance - truth
-        slope = np.stack([np.bincount(features.ravel(), np.repeat(wrong[:, k], features.shape[1]), 1 << _BITS) for k in range(3)], 1)
+        norm = total(chance)
+        joint = forward[inner][:, :, None] + path + (emitted + backward)[inner + 1][:, None, :] - norm[inner][:, None, None]
+        expected = np.exp(joint).sum(0)
+        wrong = np.exp(chance - norm[:, None]) - truth
+        slope = np.stack([np.bincount(features.ravel(), np.repeat(wrong[:, k], features.shape[1]), _HIDDEN + 1) for k in range(3)], 1)
+        slope[_HIDDEN] = 0
         for p, g, (m, v) in zip((weights, moves), (slope / len(lengths) + ridge * weights, (expected - seen) / len(lengths)), state):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
@@ -201,17 +228,21 @@ def _training_lines(batches):
             tags = np.zeros(len(words.start), np.int8)
             for i in range(first, end):
                 text = texts[i] or ""
-                for a, b, _ in known_secrets(text):
+                for a, b, _ in known_secrets(text, values=True):
                     a, b = (cuts[i - first] + len(text[:x].encode()) for x in (a, b))
                     inside = slice(np.searchsorted(words.end, a, "right"), np.searchsorted(words.start, b))
                     tags[inside] = np.where(tags[inside] == BEGIN, BEGIN, INSIDE)
                     if inside.start == 0 or tags[inside.start - 1] == OUT or tags[inside.start] == OUT:
                         tags[inside.start] = BEGIN
             tags[words.lines[:-1]] = np.where(tags[words.lines[:-1]] == INSIDE, BEGIN, tags[words.lines[:-1]])
-            for k, (a, b) in enumerate(zip(words.lines[:-1].tolist(), words.lines[1:].tolist())):
-                if tags[a:b].any() or (first + k) % PLAIN_LINES == 0:
+            features = words.features.copy()
+            for k in range(_OPEN, N_FEATURES):
+                features[np.repeat(words.line_hash >> np.uint64(63 - k) & np.uint64(1) == 1, np.diff(words.lines)), k] = _HIDDEN
+            plain = words.line_hash % np.uint64(PLAIN_LINES) == 0
+            for a, b, chosen in zip(words.lines[:-1].tolist(), words.lines[1:].tolist(), plain.tolist()):
+                if chosen or tags[a:b].any():
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([words.features[a:b].ravel()], pa.list_(pa.int32())), pa.array([tags[a:b].astype(np.int32)], pa.list_(pa.int32()))],
+                        [pa.array([features[a:b].ravel()], pa.list_(pa.int32())), pa.array([tags[a:b].astype(np.int32)], pa.list_(pa.int32()))],
                         ["features", "tags"])
 
 
@@ -223,7 +254,7 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     chosen = rows.select("id").where("id IS NOT NULL").distinct().orderBy(F.xxhash64("id"), "id").limit(max_rows)
     lines = rows.join(F.broadcast(chosen), "id", "left_semi").select("text").mapInArrow(_training_lines, "features array<int>, tags array<int>").toArrow()
     features, tags = (lines[c].combine_chunks() for c in ("features", "tags"))
-    return fit_tagger(features.flatten().to_numpy().reshape(-1, 7), tags.flatten().to_numpy().astype(np.int64), tags.value_lengths().to_numpy())
+    return fit_tagger(features.flatten().to_numpy().reshape(-1, N_FEATURES), tags.flatten().to_numpy().astype(np.int64), tags.value_lengths().to_numpy())
 
 
 def _spans(column: pa.Array, tagger: SecretTagger) -> list[list[tuple[int, int, str]]]:
