@@ -243,6 +243,64 @@ def explode_archives(
     return spread(df.select(*dict.fromkeys(keep + ["content"]))).mapInArrow(run, out)
 
 
+def gunzip_prefix(data: bytes) -> tuple[bytes, bool]:
+    """What can be decompressed before reading fails, and whether it never does."""
+    parts, rest = [], data
+    while rest:
+        if rest[:2] != GZIP_MAGIC:
+            return b"".join(parts), False
+        stream = zlib.decompressobj(wbits=31)
+        for at in range(0, len(rest), 1 << 16):
+            chunk, before = rest[at : at + (1 << 16)], stream.copy()
+            try:
+                parts.append(stream.decompress(chunk))
+            except zlib.error:
+                # The fault lies in this chunk; go up to it byte by byte.
+                try:
+                    for k in range(len(chunk)):
+                        parts.append(before.decompress(chunk[k : k + 1]))
+                except zlib.error:
+                    return b"".join(parts), False
+            if stream.eof:
+                rest = (stream.unused_data + rest[at + (1 << 16) :]).lstrip(b"\0")
+                break
+        else:
+            return b"".join(parts), False
+    return b"".join(parts), bool(data)
+
+
+def salvage_archives(df: DataFrame) -> DataFrame:
+    """Regular members of every archive row, also of those that can't be read to their end.
+
+    Returns ``archive_id``, ``member_index``, ``member_name`` and ``content``
+    of each member stored whole before reading fails.  One more row for each
+    archive, without a member, says whether it is ``readable`` to its end.
+    """
+    out = StructType([df.schema["archive_id"], *[f for f in MEMBER_FIELDS if f.name in ("member_index", "member_name")],
+                      StructField("content", BinaryType()), StructField("readable", BooleanType())])
+    schema = to_arrow_schema(out)
+
+    def run(batches: Iterable[pa.RecordBatch]):
+        for batch in batches:
+            for key, data in zip(batch.column("archive_id").to_pylist(), batch.column("content")):
+                data = data.as_py() or b""
+                plain, whole = gunzip_prefix(data) if data[:2] == GZIP_MAGIC else (data, bool(data))
+                rows, held, index, ended = [], 0, 0, False
+                for kind, name, at, size in tar_entries(io.BytesIO(plain), len(plain)):
+                    ended = kind == "end"
+                    if kind == "file":
+                        rows.append((key, index, name, plain[at : at + size], None))
+                        index, held = index + 1, held + size
+                    if held >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist([dict(zip(out.names, r)) for r in rows], schema)
+                        rows, held = [], 0
+                rows.append((key, None, None, None, whole and ended))
+                yield pa.RecordBatch.from_pylist([dict(zip(out.names, r)) for r in rows], schema)
+
+    ship_package(df.sparkSession)
+    return spread(df.select("archive_id", "content")).mapInArrow(run, out)
+
+
 #: Members are read in ranges of about this many bytes of an archive.
 RANGE_BYTES = 64 * 1024 * 1024
 _INDEX = "path string, member_index int, member_name string, offset bigint, size bigint"

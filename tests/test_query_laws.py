@@ -536,3 +536,17 @@ def test_late_arrival_boundary(spark, tmp_path):
     r = listing.late_arrival_report(spark, folder).first()
     assert (str(r.day), r.files, r.late, r.p99_over_day) == ("2026-03-01", 3, 2, True)
     assert abs(r.max_delay_hours - 78.0) < 1e-9
+
+
+def test_preprocessing_comparison_agrees_with_plain_scoring(spark, data_dir):
+    from imageframe.plans import models, training
+
+    rows = {(r["model"], r["recipe"]): r for r in models.preprocessing_skew(spark, data_dir).collect()}
+    assert len(rows) == 6
+    for name, scored in (("cnn", models.score_cnn(spark, data_dir)), ("resnet", training.score_resnet(spark, data_dir))):
+        preds = [r["pred"] for r in scored.collect()]
+        recipe = "archive_cnn" if name == "cnn" else "archive_resnet"
+        assert rows[name, recipe]["dogs"] == sum(preds) and rows[name, recipe]["changed"] == 0
+        for (model, _), r in rows.items():
+            # Every class that changed moves the number of dogs by one at most.
+            assert model != name or r["images"] == len(preds) and abs(r["dogs"] - sum(preds)) <= r["changed"]
