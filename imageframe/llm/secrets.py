@@ -140,10 +140,12 @@ def _by_step(lengths: np.ndarray):
 class SecretTagger:
     weights: np.ndarray  # features x tags
     moves: np.ndarray  # tag x next tag
+    shapes: np.ndarray  # whether a secret had a word of this irregularity (first kind of feature); others are outside
 
     def tag(self, words: _Words) -> np.ndarray:
         """The best tags of every line."""
         emitted = self.weights[words.features].sum(1)
+        emitted[~self.shapes[words.features[:, 0]], 1:] = _BARRED
         tags = np.zeros(len(emitted), np.int8)
         if not len(emitted):
             return tags
@@ -175,9 +177,11 @@ def fit_tagger(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, step
     weights, moves = np.zeros((_HIDDEN + 1, 3)), np.zeros((3, 3))
     barred = np.zeros((3, 3))
     barred[OUT, INSIDE] = _BARRED
+    shapes = np.zeros(_HIDDEN + 1, bool)
+    shapes[features[tags != OUT, 0]] = True
     if not len(tags) or not tags.any():
         weights[:, OUT] = 1.0  # nothing to learn from: everything is outside
-        return SecretTagger(weights, barred)
+        return SecretTagger(weights, barred, shapes)
     order, active = _by_step(lengths)
     starts = (np.cumsum(lengths) - lengths)[order]
     truth = np.eye(3)[tags]
@@ -215,7 +219,7 @@ def fit_tagger(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, step
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p -= 0.2 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    return SecretTagger(weights, moves + barred)
+    return SecretTagger(weights, moves + barred, shapes)
 
 
 def _training_lines(batches):
