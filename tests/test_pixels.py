@@ -124,3 +124,17 @@ def test_recipes_give_model_ready_tensors(recipe):
     assert t.shape == (3, 16, 16)
     if recipe != "archive_resnet":
         assert 0 <= t.min() and t.max() <= 1
+
+
+def test_resizing_for_training_is_the_antialiased_resize_within_one_level():
+    for height, width in ((5, 90), (70, 40), (16, 16), (1, 3)):
+        img = pattern(height, width, 3, seed=height)
+        for size in ((16, 16), (40, 75)):
+            plain, fast = K.resize_antialias(img, *size), K.resize_for_training(img, *size)
+            assert fast.shape == plain.shape and np.abs(fast.astype(int) - plain).max() <= 1 and (fast != plain).mean() < 0.01
+
+
+def test_a_third_of_the_colour_circle_turns_red_into_green():
+    img = np.array([[[200, 40, 40], [90, 90, 90], [0, 0, 0]]], np.uint8)
+    draws = {"brightness": 1.0, "contrast": 1.0, "saturation": 1.0, "hue": 1 / 3, "apply_order": list(K.JITTER_OPS)}
+    assert K.color_jitter(img, draws).tolist() == [[[40, 200, 40], [90, 90, 90], [0, 0, 0]]]
