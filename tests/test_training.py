@@ -90,3 +90,16 @@ def test_any_number_of_cores_trains_the_same_weights(spark, tmp_path, monkeypatc
         train_cnn_job(spark, str(tmp_path), epochs=1, batch_size=8, output=f"{tmp_path}/weights-{cores}").collect()
         weights.append({r["name"]: r["values"] for r in spark.read.parquet(f"{tmp_path}/weights-{cores}").collect()})
     assert weights[0] and weights[0] == weights[1]
+
+
+def test_many_rows_go_through_the_network_in_parts(spark):
+    parts = T._parts(np.zeros((10_000, 3, 8, 8), np.float32))
+    assert [i for p in parts for i in range(p.start, min(p.stop, 10_000))] == list(range(10_000))
+    assert max(p.stop - p.start for p in parts) * 192 <= T.PART
+    df, x, y = _image_rows(spark, 900, 8, seed=4)
+    w = nets.cnn_init(5, 8)
+    whole, loss = nets.cnn_grad_sums(w, x.astype(np.float64), y)
+    got, rows, loss_sum = T.gradient_sums(df.coalesce(1), w, 8)
+    assert rows == 900 and abs(loss_sum - loss) < 1e-6 and all(np.allclose(got[k], whole[k], rtol=1e-6, atol=1e-9) for k in whole)
+    classes = [r.pred for r in T.predict_inputs(df.coalesce(1), w, 8).collect()]
+    assert classes == nets.predict(nets.cnn_forward(w, x)).tolist()
