@@ -2,14 +2,14 @@
 
 Two plain rules reject a document: it is too short, or too many of its words
 stand in repeated passages.  An isolation forest judges the others.  Its trees
-split a small sample of documents at random values of random statistics; a
-document that soon stands alone is unusual.  How short the mean path to that
-point may be is calibrated on documents labelled good or bad.
+split all of them at random values of random statistics; a document that soon
+stands among few is unusual.  How short the mean path to that point may be is
+calibrated on all documents labelled good or bad.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from imageframe.llm import text as T
 from imageframe.llm.storage import store
+from imageframe.operators.ranking import group_scan
 from imageframe.session import read_table, ship_package
 
 #: A document with fewer words fails.
@@ -26,11 +27,8 @@ LEAST_WORDS = 20
 #: So do documents with a larger percentage of words in repeated runs of WINDOW words.
 MOST_REPEATED = 30
 WINDOW = 8
-#: Labelled documents used for fitting, at most: those whose ids have the smallest hashes.
-TRAINING_ROWS = 8_000
 TREES = 200
-#: Documents that each tree splits, and the depth at which the splitting ends.
-TREE_ROWS = 256
+#: The depth at which the splitting ends.
 DEPTH = 8
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_digits", "n_marks", "n_lines")
@@ -113,19 +111,19 @@ def breaks_rules() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
 
 
-def _excess(counts: np.ndarray) -> np.ndarray:
+def _excess() -> list[Column]:
     """What the trees split: how far each share is above USUAL.
 
     Ordinary documents all lie at zero, so only what is odd about a document can part it from them.
     """
-    counts = dict(zip(COUNTS, counts.T.astype(float)))
-    shares = [counts[part] / np.maximum(counts[whole], 1) for part, whole in USUAL]
-    return np.maximum(np.column_stack(shares) - list(USUAL.values()), 0)
+    return [F.greatest(F.col(part) / F.greatest(F.col(whole), F.lit(1)) - F.lit(float(most)), F.lit(0.0)).alias(f"excess_{i}")
+            for i, ((part, whole), most) in enumerate(USUAL.items())]
 
 
-def _usual_path(n: int) -> float:
+def _usual_path(n: np.ndarray) -> np.ndarray:
     """Mean path length of a search that fails among ``n`` rows: what a leaf of n rows adds."""
-    return 0.0 if n < 2 else 2 * (math.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
+    several = np.maximum(n, 2)
+    return np.where(n < 2, 0.0, 2 * (np.log(several - 1) + 0.5772156649) - 2 * (several - 1) / several)
 
 
 @dataclass(frozen=True)
@@ -135,86 +133,129 @@ class IsolationForest:
     feature: np.ndarray
     split: np.ndarray
     path: np.ndarray
-    shortest: float = -1.0
+
+    def node(self, tree: int, x: np.ndarray, depth: int = DEPTH) -> np.ndarray:
+        """The node of a tree that each row has reached after ``depth`` splits."""
+        feature, split, rows = self.feature[tree], self.split[tree], np.arange(len(x))
+        node = np.zeros(len(x), np.int64)
+        for _ in range(depth):
+            k = feature[node]
+            node = np.where(k < 0, node, 2 * node + 1 + (x[rows, k] >= split[node]))
+        return node
 
     def path_length(self, x: np.ndarray) -> np.ndarray:
         """Mean number of splits until a row stands alone."""
         total = np.zeros(len(x))
-        rows = np.arange(len(x))
-        for feature, split, path in zip(self.feature, self.split, self.path):
-            node = np.zeros(len(x), np.int64)
-            for _ in range(DEPTH):
-                k = feature[node]
-                node = np.where(k < 0, node, 2 * node + 1 + (x[rows, k] >= split[node]))
-            total += path[node]
-        return total / len(self.feature)
-
-
-def grow_forest(x: np.ndarray, trees: int = TREES, seed: int = 123) -> IsolationForest:
-    """Split samples of the rows at random values of random columns."""
-    rng = np.random.default_rng(seed)
-    size = 2 ** (DEPTH + 1)
-    feature, split, path = np.full((trees, size), -1), np.zeros((trees, size)), np.zeros((trees, size))
-    for t in range(trees):
-        waiting = [(0, 0, x[rng.permutation(len(x))[:TREE_ROWS]])]
-        while waiting:
-            node, depth, rows = waiting.pop()
-            low, high = (rows.min(0), rows.max(0)) if len(rows) else (np.zeros(0), np.zeros(0))
-            varied = np.flatnonzero(high > low)
-            if depth == DEPTH or not len(varied):
-                path[t, node] = depth + _usual_path(len(rows))
-                continue
-            k = rng.choice(varied)
-            feature[t, node], split[t, node] = k, rng.uniform(low[k], high[k])
-            right = rows[:, k] >= split[t, node]
-            waiting += [(2 * node + 1, depth + 1, rows[~right]), (2 * node + 2, depth + 1, rows[right])]
-    return IsolationForest(feature, split, path)
-
-
-def fit_forest(counts: np.ndarray, good: np.ndarray, seed: int = 123) -> IsolationForest:
-    """Grow a forest on labelled documents and set the shortest path of an acceptable one.
-
-    The limit separates the two classes best: the share of good documents above
-    it minus that of bad ones is greatest.  With one class only, nothing is
-    too unusual.
+        for tree, path in enumerate(self.path):
+            total += path[self.node(tree, x)]
+        return total / len(self.path)
+
+
+def _reached(forest: IsolationForest, depth: int, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Tree, node, number of rows, lowest and highest values for each node at ``depth`` that some of ``x`` reach.
+
+    ``rows`` says how many rows each line of ``x`` stands for.
+    """
+    found = []
+    for tree in range(len(forest.feature)):
+        node = forest.node(tree, x, depth)
+        at = np.flatnonzero(node >= 2**depth - 1)
+        at = at[np.argsort(node[at], kind="stable")]
+        if len(at):
+            begin = np.flatnonzero(np.diff(node[at], prepend=-1))
+            found.append(np.column_stack([np.full(len(begin), tree), node[at][begin], np.add.reduceat(rows[at], begin),
+                                          np.minimum.reduceat(x[at], begin), np.maximum.reduceat(x[at], begin)]))
+    return np.concatenate(found) if found else np.zeros((0, 3 + 2 * x.shape[1]))
+
+
+def grow_forest(x: np.ndarray | Callable, trees: int = TREES, seed: int = 123) -> IsolationForest:
+    """Split all rows at random values of random columns, level by level.
+
+    ``x`` holds the rows, or is a function of the forest so far and the depth
+    that returns what :func:`_reached` does, ordered by tree and node.
+    """
+    reached = x if callable(x) else lambda forest, depth: _reached(forest, depth, x, np.ones(len(x)))
+    rng, size = np.random.default_rng(seed), 2 ** (DEPTH + 1)
+    forest = IsolationForest(np.full((trees, size), -1), np.zeros((trees, size)), np.zeros((trees, size)))
+    for depth in range(DEPTH + 1):
+        found = reached(forest, depth)
+        tree, node = found[:, :2].astype(np.int64).T
+        low, high = np.split(found[:, 3:], 2, axis=1)
+        forest.path[tree, node] = depth + _usual_path(found[:, 2])
+        varied = high > low
+        parted = np.flatnonzero(varied.any(axis=1))
+        if depth == DEPTH or not len(parted):
+            break
+        draws = rng.random((len(parted), varied.shape[1] + 1))
+        k = np.argmax(np.where(varied[parted], draws[:, 1:], -1), axis=1)
+        tree, node, low, high = tree[parted], node[parted], low[parted, k], high[parted, k]
+        forest.feature[tree, node], forest.split[tree, node] = k, low + draws[:, 0] * (high - low)
+        for child in (1, 2):
+            forest.path[tree, 2 * node + child] = depth + 1
+    return forest
+
+
+def fit_forest(stats: DataFrame, seed: int = 123) -> IsolationForest:
+    """Grow a forest on all rows of ``stats`` in Spark: one job a level, which returns a row for each node."""
+    names = [f"excess_{i}" for i in range(len(USUAL))]
+    # Equal documents go the same way in every tree.
+    points = store(stats.select(*_excess()).groupBy(*names).agg(F.count("*").cast("double").alias("rows")), "rule-excesses")
+    bounds = [f"{end}_{i}" for end in ("low", "high") for i in range(len(names))]
+    columns = ["tree", "node", "rows", *bounds]
+
+    def reached(forest, depth):
+        def run(batches):
+            for batch in batches:
+                x = np.column_stack([batch.column(c).to_numpy() for c in names])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _reached(forest, depth, x, batch.column("rows").to_numpy()).T], columns)
+
+        parts = points.mapInArrow(run, ", ".join(f"{c} double" for c in columns))
+        ends = [(F.min if c.startswith("low") else F.max)(c).alias(c) for c in bounds]
+        nodes = parts.groupBy("tree", "node").agg(F.sum("rows").alias("rows"), *ends).toArrow()
+        return np.column_stack([c.to_numpy() for c in nodes.sort_by([("tree", "ascending"), ("node", "ascending")]).columns])
+
+    return grow_forest(reached, seed=seed)
+
+
+def shortest_path(labelled: DataFrame) -> float:
+    """The limit of ``path_length`` that separates rows with ``good`` 1 and 0 best, over all of them.
+
+    The share of bad rows up to it minus that of good ones is greatest.  With
+    one class only, or if no limit helps, it is -1: nothing is too unusual.
     """
-    x = _excess(counts)
-    forest = grow_forest(x, seed=seed)
-    if len(np.unique(good)) < 2:
-        return forest
-    paths = forest.path_length(x)
-    order = np.argsort(paths, kind="stable")
-    below = np.cumsum(np.where(good[order] == 1, -1 / (good == 1).sum(), 1 / (good == 0).sum()))
-    below[:-1][paths[order][1:] == paths[order][:-1]] = -1  # a limit can't part equal paths
-    best = int(np.argmax(below))
-    limit = -1.0 if below[best] <= 0 else paths[order][best : best + 2].mean()
-    return IsolationForest(forest.feature, forest.split, forest.path, float(limit))
-
-
-def judge_documents(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    paths = labelled.groupBy("path_length").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
+    paths = store(paths, "rule-paths")
+    good, bad = paths.agg(F.sum("good"), F.sum("bad")).first()
+    if not good or not bad:
+        return -1.0
+    up_to = group_scan(paths, [], ["path_length"], {"goods": ("good", "sum"), "bads": ("bad", "sum")})
+    gain, limit = up_to.select((F.col("bads") * good - F.col("goods") * bad).alias("gain"), "path_length").orderBy(F.desc("gain"), "path_length").first()
+    if gain <= 0:
+        return -1.0
+    return (limit + paths.where(F.col("path_length") > limit).agg(F.min("path_length")).first()[0]) / 2
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rule statistics of each document, ``broken`` (it breaks a rule), ``path_length`` and ``kept``.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad); other values
     and rows without an id are not used, and an id labelled more than once is
-    good only if all its labels are.  At most ``max_rows`` labelled documents
-    that break no rule are learnt from.  Without labels of both classes the
-    rules alone decide.  Null and empty texts break the first rule; repeated
-    rows are judged alike; no documents give no rows.
+    good only if all its labels are.  All documents that break no rule are
+    learnt from.  Without labels of both classes the rules alone decide.  Null
+    and empty texts break the first rule; repeated rows are judged alike; no
+    documents give no rows.
     """
     stats = store(rule_statistics(docs, id_col, text_col).withColumn("broken", breaks_rules()), "rule-statistics")
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
-    # Bounded by max_rows, so it fits the driver.
-    sample = (stats.where("NOT broken").join(known, F.col("id") == F.col("doc_id")).orderBy(F.xxhash64("id"), "id").limit(max_rows)
-              .select("good", *COUNTS).toArrow())
-    columns = [sample[c].to_numpy() for c in COUNTS]
-    forest = fit_forest(np.column_stack(columns), sample["good"].to_numpy())
+    forest = fit_forest(stats.where("NOT broken"))
 
     @F.arrow_udf("double")
-    def path_length(*counts: pa.Array) -> pa.Array:
-        return pa.array(forest.path_length(_excess(np.column_stack([c.to_numpy() for c in counts]))), pa.float64())
+    def path_length(*excess: pa.Array) -> pa.Array:
+        return pa.array(forest.path_length(np.column_stack([c.to_numpy() for c in excess])), pa.float64())
 
-    judged = stats.withColumn("path_length", path_length(*COUNTS))
-    return judged.select(F.col("id").alias(id_col), *COUNTS, "broken", "path_length", (~F.col("broken") & (F.col("path_length") > forest.shortest)).alias("kept"))
+    judged = store(stats.withColumn("path_length", path_length(*_excess())), "rule-paths")
+    shortest = shortest_path(judged.where("NOT broken").join(known, F.col("id") == F.col("doc_id")))
+    return judged.select(F.col("id").alias(id_col), *COUNTS, "broken", "path_length", (~F.col("broken") & (F.col("path_length") > shortest)).alias("kept"))
 
 
 def usual_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,20 @@ def test_a_row_far_from_the_others_has_a_short_path():
     x = np.random.default_rng(0).normal(size=(500, 2))
     forest = R.grow_forest(np.vstack([x, [[30, 30]]]))
     assert forest.path_length(np.array([[30.0, 30.0]]))[0] < forest.path_length(x).min()
+
+
+def test_trees_and_limit_are_learnt_from_every_row(spark):
+    r = np.random.default_rng(5)
+    counts = r.integers(0, 400, (12_000, len(R.COUNTS)))
+    stats = spark.createDataFrame(counts.tolist(), ", ".join(f"{c} bigint" for c in R.COUNTS)).repartition(5)
+    of = dict(zip(R.COUNTS, counts.T.astype(float)))
+    excess = np.column_stack([np.maximum(of[part] / np.maximum(of[whole], 1) - most, 0) for (part, whole), most in R.USUAL.items()])
+    forest, plain = R.fit_forest(stats), R.grow_forest(excess)
+    assert np.array_equal(forest.feature, plain.feature) and np.allclose(forest.split, plain.split) and np.allclose(forest.path, plain.path)
+
+    paths, good = r.integers(0, 900, 12_000) / 7, r.random(12_000)
+    good = (good < paths / 130).astype(int)
+    gains = {limit: ((paths <= limit) & (good == 0)).sum() * good.sum() - ((paths <= limit) & (good == 1)).sum() * (good == 0).sum() for limit in np.unique(paths)}
+    best = max(gains, key=lambda limit: (gains[limit], -limit))
+    labelled = spark.createDataFrame(list(zip(paths.tolist(), good.tolist())), "path_length double, good int")
+    assert R.shortest_path(labelled) == (best + paths[paths > best].min()) / 2
