@@ -22,7 +22,7 @@ from imageframe.operators import training as T
 from imageframe.operators.scoring import ModelSpec, score_images
 from imageframe.plans.common import current_images, image_bytes, labelled_images
 from imageframe.plans.evaluation import confusion, every_confusion
-from imageframe.plans.sampling import hash_key, split_by_hash
+from imageframe.plans.sampling import in_validation, split_by_hash
 from imageframe.session import cut_lineage, fresh_path, read_table
 from imageframe.sources import weights as W
 
@@ -105,10 +105,7 @@ def _epoch_loop(spark, data_dir, initial: dict, epochs: int, batch_size: int, lr
     n_train = split.where(F.col("split") == "train").count()
     n_val = split.where(F.col("split") == "val").count()
     val = split.where(F.col("split") == "val")
-    # The split takes the smallest hashes for validation, so the largest of them tells the two apart without a join.
-    draw = hash_key(seed, F.col("file_id"))
-    last = val.agg(F.max(F.struct(draw, "file_id"))).first()[0]
-    training_files = files if last is None else files.where((draw > last[0]) | ((draw == last[0]) & (F.col("file_id") > last[1])))
+    training_files = files.where(~in_validation(split, seed))
     target = output or fresh_path(spark, "cnn-checkpoints")
     weights, best, history = initial, 0.0, []
     for epoch in range(1, epochs + 1):
