@@ -168,6 +168,14 @@ def _reached(forest: IsolationForest, depth: int, x: np.ndarray, rows: np.ndarra
     return np.concatenate(found) if found else np.zeros((0, 3 + 2 * x.shape[1]))
 
 
+def _merged(found: np.ndarray) -> np.ndarray:
+    """One line for each tree and node, from lines of :func:`_reached` about different rows."""
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    begin = np.flatnonzero(np.diff(found[:, :2], axis=0, prepend=-1).any(axis=1))
+    low, high = np.split(found[:, 3:], 2, axis=1)
+    return np.column_stack([found[begin, :2], np.add.reduceat(found[:, 2], begin), np.minimum.reduceat(low, begin), np.maximum.reduceat(high, begin)])
+
+
 def grow_forest(x: np.ndarray | Callable, trees: int = TREES, seed: int = 123) -> IsolationForest:
     """Split all rows at random values of random columns, level by level.
 
@@ -200,14 +208,18 @@ def fit_forest(stats: DataFrame, seed: int = 123) -> IsolationForest:
     names = [f"excess_{i}" for i in range(len(USUAL))]
     # Equal documents go the same way in every tree.
     points = store(stats.select(*_excess()).groupBy(*names).agg(F.count("*").cast("double").alias("rows")), "rule-excesses")
+    # A task returns at most one row for each node. Few points to a task would mean a row for each point and tree.
+    points = points.coalesce(points.count() // (TREES * 2**DEPTH) + 1)
     bounds = [f"{end}_{i}" for end in ("low", "high") for i in range(len(names))]
     columns = ["tree", "node", "rows", *bounds]
 
     def reached(forest, depth):
         def run(batches):
+            found = np.zeros((0, len(columns)))
             for batch in batches:
                 x = np.column_stack([batch.column(c).to_numpy() for c in names])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _reached(forest, depth, x, batch.column("rows").to_numpy()).T], columns)
+                found = _merged(np.concatenate([found, _reached(forest, depth, x, batch.column("rows").to_numpy())]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T], columns)
 
         parts = points.mapInArrow(run, ", ".join(f"{c} double" for c in columns))
         ends = [(F.min if c.startswith("low") else F.max)(c).alias(c) for c in bounds]

@@ -82,3 +82,24 @@ def test_trees_and_limit_are_learnt_from_every_row(spark):
     best = max(gains, key=lambda limit: (gains[limit], -limit))
     labelled = spark.createDataFrame(list(zip(paths.tolist(), good.tolist())), "path_length double, good int")
     assert R.shortest_path(labelled) == (best + paths[paths > best].min()) / 2
+
+
+def test_growing_a_tree_level_makes_one_row_a_node_however_the_rows_are_spread(spark, monkeypatch):
+    r = np.random.default_rng(6)
+    stats = spark.createDataFrame(r.integers(0, 400, (300, len(R.COUNTS))).tolist(), ", ".join(f"{c} bigint" for c in R.COUNTS))
+    frame, steps = type(stats), []
+    map_in_arrow = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda *args: steps.append(map_in_arrow(*args)) or steps[-1])
+    spread = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.minPartitionNum": "12",
+              "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    before = {name: spark.conf.get(name, None) for name in spread}
+    try:
+        for name, value in spread.items():
+            spark.conf.set(name, value)
+        R.fit_forest(stats)
+        made = [step.select("tree", "node").toPandas() for step in steps[:4]]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert [len(nodes) for nodes in made] == [len(nodes.drop_duplicates()) for nodes in made]
+    assert len(made[0]) == R.TREES
